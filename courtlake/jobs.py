@@ -25,3 +25,100 @@ def top_scorers(spark: SparkSession, feed_dir: str, k: int = 20) -> DataFrame:
     """Season scoring leaders by total points, with full names."""
     f = Feeds(spark, feed_dir)
     return boxscores.top_scorers(_player_rows(f), _known(f), k)
+
+
+def _sides(f: Feeds) -> DataFrame:
+    return games.game_sides(games.league_final_rows(f.game_log, f.team_records))
+
+
+def _dates(f: Feeds) -> DataFrame:
+    return games.game_dates(f.game_log, f.team_records)
+
+
+def top_average_scorers(spark: SparkSession, feed_dir: str, k: int = 20,
+                        played_only: bool = True) -> DataFrame:
+    """Season leaders by points per game (games played unless ``played_only`` is false)."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.top_average_scorers(_player_rows(f), _known(f), k, played_only)
+
+
+def player_fg_percentages(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Shooting percentages per player per game and over the season, from boxscore counts."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.player_fg_percentages(_player_rows(f))
+
+
+def game_boxscore(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Readable boxscore lines: name, date and team of each known player's game."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.game_boxscore(_player_rows(f), _known(f), _sides(f))
+
+
+def player_stat_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Points, assists, rebounds and blocks per player game in long format."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.player_stat_lines(_player_rows(f))
+
+
+def season_player_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Season totals, minutes and per-game rates per player."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.season_player_totals(_player_rows(f))
+
+
+def player_rolling_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Points per played game with a five-game rolling mean."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.player_rolling_scoring(_player_rows(f), _dates(f))
+
+
+def absence_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Games missed per player and reason."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.absence_summary(_player_rows(f), _dates(f))
+
+
+def double_doubles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Double- and triple-double counts per player."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.double_doubles(_player_rows(f))
+
+
+def bench_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Starters' and bench points per team per game."""
+    return boxscores.bench_scoring(Feeds(spark, feed_dir).boxscore_docs)
+
+
+def scoring_sources(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Points by source per team per game."""
+    return boxscores.scoring_sources(Feeds(spark, feed_dir).boxscore_docs)
+
+
+def _known_lines(f: Feeds) -> DataFrame:
+    return boxscores.known_final_lines(f.boxscore_docs, f.player_index, f.team_records)
+
+
+def boxscores_computed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per-player game view with percentages, rebounds and points recomputed from counts."""
+    f = Feeds(spark, feed_dir)
+    out = boxscores.boxscores_computed(_known_lines(f))
+    out.createOrReplaceTempView("boxscores_computed")
+    return out
+
+
+def load_boxscores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Final boxscore lines of known players, statistics mapped by name."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.boxscore_lines(_known_lines(f))
+
+
+def load_injury_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Availability of every known listed player in each final boxscore."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.injury_lines(_known_lines(f))
+
+
+def player_team_spells(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Date ranges of the team each player actually played for."""
+    f = Feeds(spark, feed_dir)
+    return boxscores.player_team_spells(f.boxscore_docs, _dates(f))

@@ -350,3 +350,202 @@ FROM (SELECT r.player_id, CAST(sum(r.p.statistics.points) AS BIGINT) AS total_po
 JOIN known USING (player_id)
 ORDER BY total_points DESC, player_id LIMIT 20
 """
+
+_PCT = "CASE WHEN {a} <> 0 THEN (200 * CAST({m} AS BIGINT) + {a}) // (2 * CAST({a} AS BIGINT)) / 100.0 END"
+
+
+def pct_sql(m: str, a: str) -> str:
+    """SQL twin of functions.stats.pct."""
+    return _PCT.format(m=m, a=a)
+
+
+TOP_AVERAGE_SCORERS_SQL = PLAYER_GAME_ROWS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY avg_points DESC, player_id) AS INTEGER) AS rank,
+       player_id, full_name, games, avg_points
+FROM (SELECT r.player_id, count(*) AS games,
+             CAST(sum(r.p.statistics.points) AS DOUBLE) / count(*) AS avg_points
+      FROM rows r WHERE r.p.played = '1' GROUP BY r.player_id) t
+JOIN known USING (player_id)
+ORDER BY avg_points DESC, player_id LIMIT 20
+"""
+
+PLAYER_FG_PERCENTAGES_SQL = PLAYER_GAME_ROWS_CTE + """,
+c AS (
+  SELECT game_id, player_id, p.statistics.fieldGoalsMade AS fgm, p.statistics.fieldGoalsAttempted AS fga,
+         p.statistics.threePointersMade AS fg3m, p.statistics.threePointersAttempted AS fg3a,
+         p.statistics.freeThrowsMade AS ftm, p.statistics.freeThrowsAttempted AS fta FROM rows),
+s AS (
+  SELECT game_id, player_id, CAST(sum(fgm) AS BIGINT) AS fgm, CAST(sum(fga) AS BIGINT) AS fga,
+         CAST(sum(fg3m) AS BIGINT) AS fg3m, CAST(sum(fg3a) AS BIGINT) AS fg3a,
+         CAST(sum(ftm) AS BIGINT) AS ftm, CAST(sum(fta) AS BIGINT) AS fta
+  FROM c GROUP BY game_id, player_id
+  UNION ALL
+  SELECT 'ALL', player_id, CAST(sum(fgm) AS BIGINT), CAST(sum(fga) AS BIGINT),
+         CAST(sum(fg3m) AS BIGINT), CAST(sum(fg3a) AS BIGINT),
+         CAST(sum(ftm) AS BIGINT), CAST(sum(fta) AS BIGINT)
+  FROM c GROUP BY player_id)
+SELECT game_id, player_id, fgm, fga, fg3m, fg3a, ftm, fta,
+       """ + pct_sql("fgm", "fga") + """ AS fg_pct,
+       """ + pct_sql("fg3m", "fg3a") + """ AS fg3_pct,
+       """ + pct_sql("ftm", "fta") + """ AS ft_pct
+FROM s
+"""
+
+_SIDES_CTE = """,
+sides AS (
+  SELECT GAME_ID AS game_id, min(g_date) AS game_date,
+         max(CASE WHEN MATCHUP LIKE '%vs.%' THEN CAST(TEAM_ID AS VARCHAR) END) AS home_team_id,
+         max(CASE WHEN MATCHUP NOT LIKE '%vs.%' AND MATCHUP LIKE '%@%' THEN CAST(TEAM_ID AS VARCHAR) END)
+           AS visiting_team_id
+  FROM final_rows GROUP BY GAME_ID)
+"""
+
+GAME_BOXSCORE_SQL = PLAYER_GAME_ROWS_CTE + _SIDES_CTE + """
+SELECT r.game_id, s.game_date, r.player_id, k.full_name, r.homeoraway,
+       CASE WHEN r.homeoraway = 'Home' THEN s.home_team_id ELSE s.visiting_team_id END AS team_id,
+       r.p.statistics.minutes AS minutes, CAST(r.p.statistics.points AS INTEGER) AS pts,
+       CAST(r.p.statistics.reboundsTotal AS INTEGER) AS reb, CAST(r.p.statistics.assists AS INTEGER) AS ast,
+       CAST(r.p.statistics.steals AS INTEGER) AS stl, CAST(r.p.statistics.blocks AS INTEGER) AS blk,
+       CAST(r.p.statistics.plusMinusPoints AS DOUBLE) AS plus_minus
+FROM rows r JOIN known k USING (player_id) LEFT JOIN sides s ON s.game_id = r.game_id
+"""
+
+PLAYER_STAT_LINES_SQL = PLAYER_GAME_ROWS_CTE + """
+SELECT game_id, player_id, 'points' AS stat, CAST(p.statistics.points AS INTEGER) AS value FROM rows
+UNION ALL SELECT game_id, player_id, 'assists', CAST(p.statistics.assists AS INTEGER) FROM rows
+UNION ALL SELECT game_id, player_id, 'rebounds', CAST(p.statistics.reboundsTotal AS INTEGER) FROM rows
+UNION ALL SELECT game_id, player_id, 'blocks', CAST(p.statistics.blocks AS INTEGER) FROM rows
+"""
+
+_SECONDS_SQL = ("COALESCE(CAST(NULLIF(regexp_extract(p.statistics.minutes, '^PT(\\d+)M(\\d+)(\\.\\d+)?S$', 1), '') AS BIGINT) * 60"
+                " + CAST(NULLIF(regexp_extract(p.statistics.minutes, '^PT(\\d+)M(\\d+)(\\.\\d+)?S$', 2), '') AS BIGINT), 0)")
+
+SEASON_PLAYER_TOTALS_SQL = PLAYER_GAME_ROWS_CTE + """
+SELECT player_id, games, seconds, pts, reb, ast, stl, blk, tov, fgm, fga, fg3m, fg3a, ftm, fta,
+       CAST(pts AS DOUBLE) / games AS pts_per_game,
+       CASE WHEN 2 * (fga + 0.44 * fta) <> 0 THEN pts / (2 * (fga + 0.44 * fta)) END AS ts_pct
+FROM (
+  SELECT player_id, count(*) AS games, CAST(sum(""" + _SECONDS_SQL + """) AS BIGINT) AS seconds,
+         CAST(sum(p.statistics.points) AS BIGINT) AS pts, CAST(sum(p.statistics.reboundsTotal) AS BIGINT) AS reb,
+         CAST(sum(p.statistics.assists) AS BIGINT) AS ast, CAST(sum(p.statistics.steals) AS BIGINT) AS stl,
+         CAST(sum(p.statistics.blocks) AS BIGINT) AS blk, CAST(sum(p.statistics.turnovers) AS BIGINT) AS tov,
+         CAST(sum(p.statistics.fieldGoalsMade) AS BIGINT) AS fgm,
+         CAST(sum(p.statistics.fieldGoalsAttempted) AS BIGINT) AS fga,
+         CAST(sum(p.statistics.threePointersMade) AS BIGINT) AS fg3m,
+         CAST(sum(p.statistics.threePointersAttempted) AS BIGINT) AS fg3a,
+         CAST(sum(p.statistics.freeThrowsMade) AS BIGINT) AS ftm,
+         CAST(sum(p.statistics.freeThrowsAttempted) AS BIGINT) AS fta
+  FROM rows WHERE p.played = '1' GROUP BY player_id)
+"""
+
+PLAYER_ROLLING_SCORING_SQL = PLAYER_GAME_ROWS_CTE + _SIDES_CTE + """
+SELECT player_id, game_id, game_date, pts,
+       CAST(row_number() OVER w AS INTEGER) AS game_number,
+       avg(pts) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS rolling_avg_5
+FROM (SELECT r.player_id, r.game_id, s.game_date, CAST(r.p.statistics.points AS INTEGER) AS pts
+      FROM rows r JOIN sides s ON s.game_id = r.game_id WHERE r.p.played = '1')
+WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id)
+"""
+
+ABSENCE_SUMMARY_SQL = PLAYER_GAME_ROWS_CTE + _SIDES_CTE + """
+SELECT player_id, reason, count(*) AS games_missed,
+       arg_max_null(description, (game_date, game_id)) AS last_description
+FROM (SELECT r.player_id, r.game_id, s.game_date,
+             COALESCE(r.p.notPlayingReason, 'UNKNOWN') AS reason,
+             r.p.notPlayingDescription AS description
+      FROM rows r LEFT JOIN sides s ON s.game_id = r.game_id WHERE r.p.played = '0')
+GROUP BY player_id, reason
+"""
+
+DOUBLE_DOUBLES_SQL = PLAYER_GAME_ROWS_CTE + """,
+t AS (
+  SELECT player_id, game_id, p.statistics.points AS pts,
+         (CASE WHEN p.statistics.points >= 10 THEN 1 ELSE 0 END)
+       + (CASE WHEN p.statistics.reboundsTotal >= 10 THEN 1 ELSE 0 END)
+       + (CASE WHEN p.statistics.assists >= 10 THEN 1 ELSE 0 END)
+       + (CASE WHEN p.statistics.steals >= 10 THEN 1 ELSE 0 END)
+       + (CASE WHEN p.statistics.blocks >= 10 THEN 1 ELSE 0 END) AS tens
+  FROM rows)
+SELECT player_id,
+       CAST(sum(CASE WHEN tens >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS double_doubles,
+       CAST(sum(CASE WHEN tens >= 3 THEN 1 ELSE 0 END) AS BIGINT) AS triple_doubles,
+       arg_min(game_id, (-tens, -pts, game_id)) AS best_game_id
+FROM t GROUP BY player_id
+"""
+
+_ALL_LINES_CTE = "WITH " + FINAL_BOX_CTE.strip() + """,
+side_lines AS (SELECT game_id, CAST(side_team_id AS VARCHAR) AS team_id, p FROM lines)
+"""
+
+BENCH_SCORING_SQL = _ALL_LINES_CTE + """
+SELECT game_id, team_id, starter_points, bench_points,
+       CASE WHEN starter_points + bench_points <> 0
+            THEN CAST(bench_points AS DOUBLE) / (starter_points + bench_points) END AS bench_share
+FROM (SELECT game_id, team_id,
+             CAST(COALESCE(sum(CASE WHEN p.starter = '1' THEN p.statistics.points END), 0) AS BIGINT) AS starter_points,
+             CAST(COALESCE(sum(CASE WHEN p.starter IS DISTINCT FROM '1' THEN p.statistics.points END), 0) AS BIGINT)
+               AS bench_points
+      FROM side_lines GROUP BY game_id, team_id)
+"""
+
+SCORING_SOURCES_SQL = _ALL_LINES_CTE + """
+SELECT game_id, team_id, pts, fast_break, paint, second_chance, free_throws, threes,
+       CASE WHEN pts <> 0 THEN CAST(paint AS DOUBLE) / pts END AS paint_share
+FROM (SELECT game_id, team_id, CAST(sum(p.statistics.points) AS BIGINT) AS pts,
+             CAST(sum(p.statistics.pointsFastBreak) AS BIGINT) AS fast_break,
+             CAST(sum(p.statistics.pointsInThePaint) AS BIGINT) AS paint,
+             CAST(sum(p.statistics.pointsSecondChance) AS BIGINT) AS second_chance,
+             CAST(sum(p.statistics.freeThrowsMade) AS BIGINT) AS free_throws,
+             CAST(sum(3 * p.statistics.threePointersMade) AS BIGINT) AS threes
+      FROM side_lines GROUP BY game_id, team_id)
+"""
+
+_KNOWN_LINES_CTE = ("WITH " + dimensions.KNOWN_PLAYERS_CTE.strip() + ",\n" + FINAL_BOX_CTE.strip() + """,
+klines AS (SELECT l.*, CAST(l.p.personId AS VARCHAR) AS player_id FROM lines l
+           WHERE CAST(l.p.personId AS VARCHAR) IN (SELECT player_id FROM known))
+""")
+
+BOXSCORES_COMPUTED_SQL = _KNOWN_LINES_CTE + """
+SELECT game_id, player_id,
+       """ + pct_sql("p.statistics.fieldGoalsMade", "p.statistics.fieldGoalsAttempted") + """ AS fg_pct,
+       """ + pct_sql("p.statistics.threePointersMade", "p.statistics.threePointersAttempted") + """ AS fg3_pct,
+       """ + pct_sql("p.statistics.freeThrowsMade", "p.statistics.freeThrowsAttempted") + """ AS ft_pct,
+       CAST(p.statistics.reboundsOffensive + p.statistics.reboundsDefensive AS INTEGER) AS reb,
+       CAST(3 * p.statistics.threePointersMade + 2 * p.statistics.twoPointersMade
+            + p.statistics.freeThrowsMade AS INTEGER) AS pts
+FROM klines
+"""
+
+_STAT_SQL = ",\n       ".join(
+    f"CAST(p.statistics.{src} AS {'SMALLINT' if typ == 'smallint' else 'FLOAT'}) AS {dst}"
+    for src, dst, typ in STAT_COLUMNS)
+
+LOAD_BOXSCORES_SQL = _KNOWN_LINES_CTE + """
+SELECT game_id, player_id, homeoraway, TRY_CAST(p.starter AS SMALLINT) AS starter,
+       TRY_CAST(p.played AS SMALLINT) AS played, p.statistics.minutes AS minutes_played,
+       """ + _STAT_SQL + """
+FROM klines
+"""
+
+LOAD_INJURY_REPORT_SQL = _KNOWN_LINES_CTE + """
+SELECT game_id, player_id, p.notPlayingReason AS not_playing_reason,
+       p.notPlayingDescription AS not_playing_description
+FROM klines
+"""
+
+PLAYER_TEAM_SPELLS_SQL = ("WITH " + games.FINAL_ROWS_CTE.strip() + ",\n" + FINAL_BOX_CTE.strip() + """,
+dates AS (SELECT GAME_ID AS game_id, min(g_date) AS game_date FROM final_rows GROUP BY GAME_ID),
+g AS (
+  SELECT CAST(l.p.personId AS VARCHAR) AS player_id, CAST(l.side_team_id AS VARCHAR) AS team_id,
+         l.game_id, d.game_date
+  FROM lines l JOIN dates d ON d.game_id = l.game_id),
+m AS (
+  SELECT *, CASE WHEN lag(team_id) OVER w IS NOT DISTINCT FROM team_id
+                      AND row_number() OVER w > 1 THEN 0 ELSE 1 END AS new_spell
+  FROM g WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id)),
+s AS (SELECT *, sum(new_spell) OVER (PARTITION BY player_id ORDER BY game_date, game_id
+                                      ROWS UNBOUNDED PRECEDING) AS spell FROM m)
+SELECT player_id, any_value(team_id) AS team_id, min(game_date) AS first_date,
+       max(game_date) AS last_date, count(*) AS games
+FROM s GROUP BY player_id, spell
+""")
