@@ -8,6 +8,7 @@ them in a fresh folder under the session's checkpoint directory unless given one
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtlake.plans import boxscores, dimensions, games
 from courtlake.sources.feeds import Feeds
@@ -122,3 +123,66 @@ def player_team_spells(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Date ranges of the team each player actually played for."""
     f = Feeds(spark, feed_dir)
     return boxscores.player_team_spells(f.boxscore_docs, _dates(f))
+
+
+def _final_rows(f: Feeds) -> DataFrame:
+    return games.league_final_rows(f.game_log, f.team_records)
+
+
+def game_results(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Completed two-sided games with sides, points, winner, margin and overtimes."""
+    return games.game_results(_final_rows(Feeds(spark, feed_dir)))
+
+
+def team_standings(spark: SparkSession, feed_dir: str, season_id: str = "22024") -> DataFrame:
+    """Regular-season standings per league team."""
+    return games.team_standings(_final_rows(Feeds(spark, feed_dir)), season_id)
+
+
+def team_stats_computed(spark: SparkSession, feed_dir: str, legacy: bool = False) -> DataFrame:
+    """Per team game measures recomputed from counts, published as a view."""
+    out = games.team_stats_computed(_final_rows(Feeds(spark, feed_dir)), legacy)
+    out.createOrReplaceTempView("team_stats_computed")
+    return out
+
+
+def team_efficiency(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Possessions, ratings and pace per team game."""
+    return games.team_efficiency(_final_rows(Feeds(spark, feed_dir)))
+
+
+def back_to_back_splits(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Record on back-to-back second nights versus rested games."""
+    return games.back_to_back_splits(_final_rows(Feeds(spark, feed_dir)))
+
+
+def load_season_games(spark: SparkSession, feed_dir: str, start=games.SEASON_START,
+                      end=games.SEASON_END) -> DataFrame:
+    """Per-team game lines of the season window with home and visiting sides."""
+    return games.season_games(_final_rows(Feeds(spark, feed_dir)), start, end)
+
+
+def migrate_star_team_stats(spark: SparkSession, feed_dir: str, legacy: bool = False) -> DataFrame:
+    """Star team game stats: counts plus recomputed percentages, rebounds and points."""
+    return games.star_team_stats(_final_rows(Feeds(spark, feed_dir)), legacy=legacy)
+
+
+def reconcile_team_points(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Game-log team points against counts and boxscore sums."""
+    f = Feeds(spark, feed_dir)
+    return games.reconcile_team_points(_final_rows(f), boxscores.side_points(f.boxscore_docs))
+
+
+def null_violation_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Null counts in NOT NULL and key columns of the rows each load writes."""
+    f = Feeds(spark, feed_dir)
+    return games.null_violations(f.game_log, f.player_index,
+                                 games.games_with_sides(_final_rows(f)))
+
+
+def team_srs_ratings(spark: SparkSession, feed_dir: str, season_id: str = "22024") -> DataFrame:
+    """Margin-based ratings adjusted for opponent strength, per team."""
+    from courtlake.plans import ratings
+    rows = _final_rows(Feeds(spark, feed_dir)).filter(F.col("SEASON_ID") == season_id)
+    results = games.game_results(rows).withColumn("season", F.lit(season_id))
+    return ratings.team_srs_ratings(results).drop("season")

@@ -549,3 +549,19 @@ SELECT player_id, any_value(team_id) AS team_id, min(game_date) AS first_date,
        max(game_date) AS last_date, count(*) AS games
 FROM s GROUP BY player_id, spell
 """)
+
+
+def side_points(docs: DataFrame) -> DataFrame:
+    """(game_id, side_team_id, box_pts): points summed over each side of the final boxscore."""
+    return (final_player_lines(docs).groupBy("game_id", "side_team_id")
+            .agg(F.sum("p.statistics.points").cast("bigint").alias("box_pts")))
+
+
+RECONCILE_TEAM_POINTS_SQL = "WITH " + games.FINAL_ROWS_CTE.strip() + ",\n" + FINAL_BOX_CTE.strip() + """,
+sp AS (SELECT game_id, side_team_id, CAST(sum(p.statistics.points) AS BIGINT) AS box_pts
+       FROM lines GROUP BY game_id, side_team_id)
+SELECT r.GAME_ID AS game_id, CAST(r.TEAM_ID AS VARCHAR) AS team_id, r.PTS AS log_pts,
+       CAST(3 * r.FG3M + 2 * (r.FGM - r.FG3M) + r.FTM AS INTEGER) AS counted_pts, sp.box_pts,
+       COALESCE(r.PTS = 3 * r.FG3M + 2 * (r.FGM - r.FG3M) + r.FTM AND r.PTS = sp.box_pts, false) AS ok
+FROM final_rows r LEFT JOIN sp ON sp.game_id = r.GAME_ID AND sp.side_team_id = r.TEAM_ID
+"""
