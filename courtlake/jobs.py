@@ -186,3 +186,138 @@ def team_srs_ratings(spark: SparkSession, feed_dir: str, season_id: str = "22024
     rows = _final_rows(Feeds(spark, feed_dir)).filter(F.col("SEASON_ID") == season_id)
     results = games.game_results(rows).withColumn("season", F.lit(season_id))
     return ratings.team_srs_ratings(results).drop("season")
+
+
+def _shots(f: Feeds) -> DataFrame:
+    from courtlake.plans import shots
+    return shots.dedup_shots(f.shot_chart)
+
+
+def _known_shots(f: Feeds) -> DataFrame:
+    from courtlake.plans import shots
+    return shots.known_shots(_shots(f), _known(f))
+
+
+def _locations(f: Feeds) -> DataFrame:
+    from courtlake.plans import shots
+    return shots.location_dimension(f.shot_chart)
+
+
+def shooting_by_zone(spark: SparkSession, feed_dir: str, player_id: str | None = None) -> DataFrame:
+    """Attempts, makes and percentage per player by zone area and range."""
+    from courtlake.plans import shots
+    f = Feeds(spark, feed_dir)
+    return shots.shooting_by_zone(_known_shots(f), _locations(f), player_id)
+
+
+def shot_chart_detail(spark: SparkSession, feed_dir: str, game_id: str | None = None) -> DataFrame:
+    """Every shot of known players with name, position, zones and result."""
+    from courtlake.plans import shots
+    f = Feeds(spark, feed_dir)
+    return shots.shot_chart_detail(_known_shots(f), _locations(f), _known(f), game_id)
+
+
+def shot_density(spark: SparkSession, feed_dir: str, cell: int = 10) -> DataFrame:
+    """Shot counts per grid cell per game and player."""
+    from courtlake.plans import shots
+    return shots.shot_density(_known_shots(Feeds(spark, feed_dir)), cell)
+
+
+def team_fg_percentages(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Team shooting per game from the shot attempts."""
+    from courtlake.plans import shots
+    return shots.team_fg_percentages(_shots(Feeds(spark, feed_dir)))
+
+
+def court_region_tags(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every shot tagged with its drawn-court region."""
+    from courtlake.plans import shots
+    return shots.court_region_tags(_shots(Feeds(spark, feed_dir)))
+
+
+def player_zone_vs_league(spark: SparkSession, feed_dir: str, min_attempts: int = 1) -> DataFrame:
+    """Player against league percentage per basic zone."""
+    from courtlake.plans import shots
+    f = Feeds(spark, feed_dir)
+    return shots.player_zone_vs_league(_shots(f), _locations(f), _known(f), min_attempts)
+
+
+def shot_distance_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Attempts and makes per player by shot distance."""
+    from courtlake.plans import shots
+    return shots.shot_distance_profile(_known_shots(Feeds(spark, feed_dir)))
+
+
+def load_shot_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The shot-attempt fact for known shooters."""
+    from courtlake.plans import shots
+    f = Feeds(spark, feed_dir)
+    return shots.shot_events(f.shot_chart, _known(f))
+
+
+def load_shot_locations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The court-location dimension built from all shot rows."""
+    return _locations(Feeds(spark, feed_dir))
+
+
+def location_zone_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Locations with more than one zone attribute tuple."""
+    from courtlake.plans import shots
+    return shots.location_zone_conflicts(Feeds(spark, feed_dir).shot_chart)
+
+
+def make_streaks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Longest make and miss runs per player per game."""
+    from courtlake.plans import shots
+    return shots.make_streaks(_shots(Feeds(spark, feed_dir)))
+
+
+def player_shot_share(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each player's share of his team's attempts per game."""
+    from courtlake.plans import shots
+    return shots.player_shot_share(_shots(Feeds(spark, feed_dir)))
+
+
+def shot_distance_percentiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Approximate distance percentiles per basic zone."""
+    from courtlake.plans import shots
+    return shots.shot_distance_percentiles(_shots(Feeds(spark, feed_dir)))
+
+
+def approx_distinct_shooters(spark: SparkSession, feed_dir: str, approx: bool = False) -> DataFrame:
+    """Distinct shooters per team and league-wide."""
+    from courtlake.plans import shots
+    return shots.distinct_shooters(Feeds(spark, feed_dir).shot_chart, approx)
+
+
+def approx_top_locations(spark: SparkSession, feed_dir: str, k: int = 20) -> DataFrame:
+    """The k most-shot court locations."""
+    from courtlake.plans import shots
+    return shots.top_locations(_shots(Feeds(spark, feed_dir)), k)
+
+
+def reconcile_shots_boxscores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Shot-chart field goals against final boxscore lines, differences only."""
+    from courtlake.plans import shots
+    f = Feeds(spark, feed_dir)
+    return shots.reconcile_shots_boxscores(_shots(f), boxscores.final_player_lines(f.boxscore_docs))
+
+
+def shot_make_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Made-shot probability per shot from a model trained on games not held out."""
+    from courtlake.plans import models
+    return models.shot_make_model(_shots(Feeds(spark, feed_dir)))
+
+
+EXPORT_COLUMNS = ("GAME_ID", "GAME_EVENT_ID", "PLAYER_ID", "PLAYER_NAME", "TEAM_ID", "PERIOD",
+                  "LOC_X", "LOC_Y", "SHOT_ZONE_BASIC", "SHOT_MADE_FLAG", "fetched_at")
+
+
+def export_shots_csv(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every raw shot row to CSV with a header, then read it back with the feed schema."""
+    from courtlake import schemas
+    from courtlake.session import new_run_dir
+    from courtlake.sources import files
+    path = out_dir or new_run_dir(spark, "shots-csv")
+    files.write_csv(Feeds(spark, feed_dir).shot_chart, path)
+    return files.read_csv(spark, path, schemas.FEED_DDL["shot_chart"]).select(*EXPORT_COLUMNS)
