@@ -321,3 +321,69 @@ def export_shots_csv(spark: SparkSession, feed_dir: str, out_dir: str | None = N
     path = out_dir or new_run_dir(spark, "shots-csv")
     files.write_csv(Feeds(spark, feed_dir).shot_chart, path)
     return files.read_csv(spark, path, schemas.FEED_DDL["shot_chart"]).select(*EXPORT_COLUMNS)
+
+
+def _events(f: Feeds) -> DataFrame:
+    from courtlake.plans import playbyplay
+    return playbyplay.usable_events(f.pbp_payloads)
+
+
+def _timeline(f: Feeds) -> DataFrame:
+    from courtlake.plans import playbyplay
+    return playbyplay.score_timeline(_events(f))
+
+
+def decode_pbp_payloads(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every successful play-by-play fetch decoded into named-column event rows."""
+    from courtlake.plans import playbyplay
+    return playbyplay.decode_payloads(Feeds(spark, feed_dir).pbp_payloads)
+
+
+def quarantine_bad_payloads(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Failed or malformed play-by-play fetches and ragged rows, with reasons."""
+    from courtlake.plans import playbyplay
+    return playbyplay.quarantine(Feeds(spark, feed_dir).pbp_payloads)
+
+
+def load_score_timeline(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each game's score timeline from its usable play-by-play payload."""
+    return _timeline(Feeds(spark, feed_dir))
+
+
+def lead_tracker(spark: SparkSession, feed_dir: str, game_id: str | None = None) -> DataFrame:
+    """Margin and leader at each score change on a game-time axis."""
+    from courtlake.plans import playbyplay
+    return playbyplay.lead_tracker(_timeline(Feeds(spark, feed_dir)), game_id)
+
+
+def lead_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Lead changes, ties and largest leads per game."""
+    from courtlake.plans import playbyplay
+    return playbyplay.lead_changes(_timeline(Feeds(spark, feed_dir)))
+
+
+def period_line_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Points per side per period."""
+    from courtlake.plans import playbyplay
+    return playbyplay.period_line_scores(_events(Feeds(spark, feed_dir)))
+
+
+def reconcile_final_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Last play-by-play score against final game-log points."""
+    from courtlake.plans import playbyplay
+    f = Feeds(spark, feed_dir)
+    return playbyplay.reconcile_final_scores(_events(f), _final_rows(f))
+
+
+def load_home_visiting(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Home and visiting team per game inferred from the first-listed known players."""
+    from courtlake.plans import playbyplay
+    f = Feeds(spark, feed_dir)
+    return playbyplay.home_visiting(_known_lines(f), _known(f), _events(f))
+
+
+def clutch_shooting(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Field-goal shooting per player in clutch time."""
+    from courtlake.plans import playbyplay
+    f = Feeds(spark, feed_dir)
+    return playbyplay.clutch_shooting(_known_shots(f), _events(f))
