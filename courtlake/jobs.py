@@ -387,3 +387,66 @@ def clutch_shooting(spark: SparkSession, feed_dir: str) -> DataFrame:
     from courtlake.plans import playbyplay
     f = Feeds(spark, feed_dir)
     return playbyplay.clutch_shooting(_known_shots(f), _events(f))
+
+
+def _warehouse(spark: SparkSession, warehouse_dir: str | None):
+    from courtlake.session import new_run_dir
+    from courtlake.warehouse.store import Warehouse
+    return Warehouse(spark, warehouse_dir or new_run_dir(spark, "warehouse")).create()
+
+
+def load_team_dimension(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None,
+                        logo_template: str = dimensions.DEFAULT_LOGO_TEMPLATE) -> DataFrame:
+    """Normalize the team list into the warehouse and return the star team dimension."""
+    from courtlake.warehouse.tables import NORMALIZED, STAR
+    wh = _warehouse(spark, warehouse_dir)
+    teams, cities, states = dimensions.team_tables(Feeds(spark, feed_dir).team_records, logo_template)
+    wh.append_new(teams, NORMALIZED, "teams")
+    wh.append_new(cities, NORMALIZED, "team_cities")
+    wh.append_new(states, NORMALIZED, "team_states")
+    star = dimensions.star_teams(wh.read(NORMALIZED, "teams"), wh.read(NORMALIZED, "team_cities"),
+                                 wh.read(NORMALIZED, "team_states"))
+    wh.append_new(star, STAR, "teams")
+    return wh.read(STAR, "teams")
+
+
+def load_player_dimension(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None,
+                          season: str = dimensions.DEFAULT_SEASON,
+                          picture_template: str = dimensions.DEFAULT_PICTURE_TEMPLATE) -> DataFrame:
+    """Current players on league teams, written to both layers; violating rows go to a side table."""
+    from courtlake.plans import quality
+    from courtlake.warehouse.store import materialize
+    from courtlake.warehouse.tables import NORMALIZED, STAR
+    f = Feeds(spark, feed_dir)
+    wh = _warehouse(spark, warehouse_dir)
+    raw = materialize(dimensions.player_dimension_raw(f.player_index, f.team_records, season,
+                                                      picture_template))
+    good, bad = quality.split_conforming(raw)
+    bad.write.mode("append").parquet(f"{wh.root}/rejects/players")
+    wh.append_new(good, NORMALIZED, "players")
+    wh.append_new(good, STAR, "players")
+    return dimensions.player_dimension(f.player_index, f.team_records, season, picture_template)
+
+
+def conform_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Player dimension values that break the declared types or lengths."""
+    from courtlake.plans import quality
+    f = Feeds(spark, feed_dir)
+    return quality.conform_violations(dimensions.player_dimension_raw(f.player_index, f.team_records))
+
+
+def duplicate_key_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Natural-key values repeated in each landed feed."""
+    from courtlake.plans import quality
+    return quality.duplicate_key_report(Feeds(spark, feed_dir))
+
+
+def orphan_reference_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Child key values with no parent row between landed feeds."""
+    from courtlake.plans import quality
+    return quality.orphan_reference_report(Feeds(spark, feed_dir))
+
+
+def player_dimension_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Versions of each player's team and roster status across index snapshots."""
+    return dimensions.player_history(Feeds(spark, feed_dir).player_index)

@@ -144,3 +144,65 @@ known AS (
         FROM player_index)
   WHERE rn = 1 AND TEAM_ID IN (SELECT id FROM team_records))
 """
+
+
+def player_history(player_index: DataFrame) -> DataFrame:
+    """Slowly changing player dimension: one version per run of equal (team, roster status).
+
+    Runs are found per player with a window over his snapshot days (gaps and islands), so a
+    window partition holds one player's snapshots.
+    """
+    snaps = player_index.dropDuplicates(["PERSON_ID", "snapshot_date"]).select(
+        as_id("PERSON_ID").alias("player_id"), as_id("TEAM_ID").alias("team_id"),
+        F.col("ROSTER_STATUS").alias("roster_status"), "snapshot_date")
+    return versions_from_snapshots(snaps)
+
+
+def versions_from_snapshots(snaps: DataFrame) -> DataFrame:
+    """Collapse (player_id, team_id, roster_status, snapshot_date) rows into versions."""
+    from pyspark.sql import Window
+    w = Window.partitionBy("player_id").orderBy("snapshot_date")
+    same = (F.lag("team_id").over(w).eqNullSafe(F.col("team_id"))
+            & F.lag("roster_status").over(w).eqNullSafe(F.col("roster_status"))
+            & F.lag("snapshot_date").over(w).isNotNull())
+    starts = snaps.withColumn("_start", ~F.coalesce(same, F.lit(False))).filter("_start")
+    return starts.select(
+        "player_id", "team_id", F.col("roster_status").cast("int").alias("roster_status"),
+        F.col("snapshot_date").alias("valid_from"),
+        F.lead("snapshot_date").over(w).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def merge_player_history(history: DataFrame, new_index_rows: DataFrame) -> DataFrame:
+    """History after new snapshots arrive: affected players' versions are rebuilt, the open one closed.
+
+    Each stored version stands for its first snapshot, so versions and new snapshots are run
+    through the same run detection; untouched players keep their rows as they are.
+    """
+    new = new_index_rows.dropDuplicates(["PERSON_ID", "snapshot_date"]).select(
+        as_id("PERSON_ID").alias("player_id"), as_id("TEAM_ID").alias("team_id"),
+        F.col("ROSTER_STATUS").alias("roster_status"), "snapshot_date")
+    touched = new.select("player_id").distinct()
+    kept = history.join(touched, "player_id", "left_anti")
+    old = history.join(touched, "player_id", "left_semi").select(
+        "player_id", "team_id", "roster_status", F.col("valid_from").alias("snapshot_date"))
+    rebuilt = versions_from_snapshots(old.unionByName(new).dropDuplicates(["player_id", "snapshot_date"]))
+    return kept.unionByName(rebuilt)
+
+
+PLAYER_DIMENSION_HISTORY_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (PERSON_ID, snapshot_date) CAST(PERSON_ID AS VARCHAR) AS player_id,
+         CAST(TEAM_ID AS VARCHAR) AS team_id, ROSTER_STATUS AS roster_status, snapshot_date
+  FROM player_index),
+m AS (
+  SELECT *, CASE WHEN lag(snapshot_date) OVER w IS NOT NULL
+                  AND lag(team_id) OVER w IS NOT DISTINCT FROM team_id
+                  AND lag(roster_status) OVER w IS NOT DISTINCT FROM roster_status
+            THEN 0 ELSE 1 END AS is_start
+  FROM s WINDOW w AS (PARTITION BY player_id ORDER BY snapshot_date))
+SELECT player_id, team_id, CAST(roster_status AS INTEGER) AS roster_status, snapshot_date AS valid_from,
+       lead(snapshot_date) OVER (PARTITION BY player_id ORDER BY snapshot_date) AS valid_to,
+       lead(snapshot_date) OVER (PARTITION BY player_id ORDER BY snapshot_date) IS NULL AS is_current
+FROM m WHERE is_start = 1
+"""
