@@ -450,3 +450,82 @@ def orphan_reference_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 def player_dimension_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Versions of each player's team and roster status across index snapshots."""
     return dimensions.player_history(Feeds(spark, feed_dir).player_index)
+
+
+def _refreshed(spark: SparkSession, feed_dir: str, warehouse_dir: str | None, upto: str, **kw):
+    """A warehouse refreshed from empty through step ``upto``."""
+    import datetime as dt
+    from courtlake.warehouse import refresh
+    wh = _warehouse(spark, warehouse_dir)
+    f = Feeds(spark, feed_dir)
+    as_of = kw.get("as_of", refresh.DEFAULT_AS_OF)
+    if isinstance(as_of, str):
+        as_of = dt.date.fromisoformat(as_of)
+    refresh.refresh_games(wh, f, as_of, kw.get("lookback_days", 0))
+    if upto == "games":
+        return wh
+    refresh.refresh_boxscores(wh, f)
+    if upto == "boxscores":
+        return wh
+    refresh.refresh_game_players(wh, kw.get("exclude", refresh.DEFAULT_EXCLUDED_GAMES))
+    if upto == "game_players":
+        return wh
+    refresh.refresh_score_timeline(wh, f)
+    if upto == "score_timeline":
+        return wh
+    refresh.refresh_shot_events(wh, f, kw.get("max_games"))
+    return wh
+
+
+def refresh_games(spark: SparkSession, feed_dir: str, as_of=None, lookback_days: int = 0,
+                  warehouse_dir: str | None = None) -> DataFrame:
+    """New games after the latest loaded date, up to ``as_of`` (games table after the run)."""
+    from courtlake.warehouse import refresh
+    wh = _refreshed(spark, feed_dir, warehouse_dir, "games", as_of=as_of or refresh.DEFAULT_AS_OF,
+                    lookback_days=lookback_days)
+    return wh.read("star", "games")
+
+
+def refresh_boxscores(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Boxscores of loaded games that had none (boxscores table after the run)."""
+    wh = _refreshed(spark, feed_dir, warehouse_dir, "boxscores")
+    return wh.read("star", "boxscores").select(
+        "game_id", "player_id", "homeoraway", "starter", "played", "pts", "fgm", "fga", "fg3m",
+        "fg3a", "ftm", "fta", "reb", F.col("assists").alias("ast"), "minutes_played")
+
+
+def refresh_game_players(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The game-player bridge after a refresh."""
+    return _refreshed(spark, feed_dir, warehouse_dir, "game_players").read("star", "game_players")
+
+
+def refresh_score_timeline(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Score timelines of loaded games after a refresh."""
+    return _refreshed(spark, feed_dir, warehouse_dir, "score_timeline").read("star", "score_timeline")
+
+
+def refresh_shot_events(spark: SparkSession, feed_dir: str, max_games: int | None = None,
+                        warehouse_dir: str | None = None) -> DataFrame:
+    """Shot events of loaded games after a refresh (whole games, up to ``max_games``)."""
+    wh = _refreshed(spark, feed_dir, warehouse_dir, "game_events", max_games=max_games)
+    return wh.read("star", "game_events")
+
+
+def nightly_refresh(spark: SparkSession, feed_dir: str, as_of=None,
+                    warehouse_dir: str | None = None) -> DataFrame:
+    """Run the five refresh steps in order and report each target table's row count."""
+    from courtlake.warehouse import refresh
+    wh = _refreshed(spark, feed_dir, warehouse_dir, "game_events", as_of=as_of or refresh.DEFAULT_AS_OF)
+    return refresh.table_counts(wh)
+
+
+def backlog_report(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Loaded games still waiting in each step after a full refresh."""
+    from courtlake.warehouse import refresh
+    return refresh.backlog(_refreshed(spark, feed_dir, warehouse_dir, "game_events"))
+
+
+def shot_worklist(spark: SparkSession, feed_dir: str, max_games: int | None = None) -> DataFrame:
+    """Shot requests (game, player, team) still needed, capped to whole games."""
+    from courtlake.warehouse import refresh
+    return refresh.shot_worklist(Feeds(spark, feed_dir), max_games=max_games)
