@@ -529,3 +529,64 @@ def shot_worklist(spark: SparkSession, feed_dir: str, max_games: int | None = No
     """Shot requests (game, player, team) still needed, capped to whole games."""
     from courtlake.warehouse import refresh
     return refresh.shot_worklist(Feeds(spark, feed_dir), max_games=max_games)
+
+
+def _stream_dirs(spark: SparkSession, warehouse_dir: str | None, checkpoint_dir: str | None):
+    from courtlake.session import new_run_dir
+    root = warehouse_dir or new_run_dir(spark, "stream")
+    return root, checkpoint_dir or f"{root}/_checkpoints"
+
+
+def stream_shot_events(spark: SparkSession, feed_dir: str, landing_dir: str | None = None,
+                       warehouse_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Shot attempts loaded by a file stream over the landed shot chart (events table after it)."""
+    from courtlake.streaming import feeds as streams
+    root, ck = _stream_dirs(spark, warehouse_dir, checkpoint_dir)
+    wh = _warehouse(spark, root)
+    known = _known(Feeds(spark, feed_dir))
+    streams.run_stream(streams.feed_stream(spark, landing_dir or feed_dir, "shot_chart", landing_dir is not None),
+                       streams.shot_events_handler(wh, known), f"{ck}/shot_chart")
+    return wh.read("star", "game_events")
+
+
+def stream_score_timeline(spark: SparkSession, feed_dir: str, landing_dir: str | None = None,
+                          warehouse_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Score timelines kept current by a stream over landed play-by-play payloads."""
+    from courtlake.streaming import feeds as streams
+    root, ck = _stream_dirs(spark, warehouse_dir, checkpoint_dir)
+    streams.run_stream(streams.feed_stream(spark, landing_dir or feed_dir, "pbp_payloads", landing_dir is not None),
+                       streams.score_timeline_handler(spark, root), f"{ck}/pbp_payloads")
+    return streams.timeline_table(spark, root).current().drop("fetched_at")
+
+
+def stream_boxscores(spark: SparkSession, feed_dir: str, landing_dir: str | None = None,
+                     warehouse_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Final boxscore lines upserted by a stream over landed boxscore documents."""
+    from courtlake.streaming import feeds as streams
+    root, ck = _stream_dirs(spark, warehouse_dir, checkpoint_dir)
+    known = _known(Feeds(spark, feed_dir))
+    streams.run_stream(streams.feed_stream(spark, landing_dir or feed_dir, "boxscore_docs", landing_dir is not None),
+                       streams.boxscores_handler(spark, root, known), f"{ck}/boxscore_docs")
+    return streams.boxscore_tables(spark, root)[0].current().drop("fetched_at")
+
+
+def stream_live_leads(spark: SparkSession, feed_dir: str, landing_dir: str | None = None,
+                      warehouse_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Per-game lead state kept current by a stream over landed play-by-play payloads."""
+    from courtlake.streaming import feeds as streams
+    root, ck = _stream_dirs(spark, warehouse_dir, checkpoint_dir)
+    streams.run_stream(streams.feed_stream(spark, landing_dir or feed_dir, "pbp_payloads", landing_dir is not None),
+                       streams.live_leads_handler(spark, root), f"{ck}/pbp_payloads")
+    return streams.leads_table(spark, root).current().drop("fetched_at")
+
+
+def stream_refresh(spark: SparkSession, feed_dir: str, landing_dir: str | None = None, as_of=None,
+                   warehouse_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """The star layer kept current by streams over the landed feeds; row count per table."""
+    from courtlake.streaming import feeds as streams
+    from courtlake.warehouse import refresh
+    root, ck = _stream_dirs(spark, warehouse_dir, checkpoint_dir)
+    wh = _warehouse(spark, root)
+    streams.stream_refresh(spark, landing_dir or feed_dir, wh, ck, as_of or refresh.DEFAULT_AS_OF,
+                           per_feed_folder=landing_dir is not None)
+    return refresh.table_counts(wh)

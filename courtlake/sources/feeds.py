@@ -20,8 +20,12 @@ def feed_path(feed_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    """Read one landed feed with its declared schema (ids never go through inference)."""
-    return spark.read.schema(schemas.FEED_DDL[name]).parquet(feed_path(feed_dir, name))
+    """Read one landed feed with its declared schema (ids never go through inference).
+
+    ``<name>.parquet`` may be one file or a folder of files in any nesting (landed batches).
+    """
+    return (spark.read.schema(schemas.FEED_DDL[name]).option("recursiveFileLookup", "true")
+            .parquet(feed_path(feed_dir, name)))
 
 
 @dataclass

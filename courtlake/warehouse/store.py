@@ -82,3 +82,45 @@ def materialize(df: DataFrame) -> DataFrame:
     from courtlake.session import checkpoint_root
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class VersionedTable:
+    """A table whose rows are replaced a group at a time (for example all lines of a game).
+
+    Each write appends a whole group version tagged by ``version_col`` (such as the fetch
+    time); the current view keeps, per group, only the newest version's rows.  Replaying a
+    version, or merging one older than the stored one, changes nothing, and no file is ever
+    rewritten in place, so a retried or restarted writer cannot lose or duplicate rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str, group: Sequence[str],
+                 version_col: str = "fetched_at"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.ddl = ddl
+        self.group = list(group)
+        self.version_col = version_col
+        spark.createDataFrame([], ddl).write.mode("ignore").parquet(self.path)
+
+    def log(self) -> DataFrame:
+        return self.spark.read.schema(self.ddl).parquet(self.path)
+
+    def marks(self) -> DataFrame:
+        """Newest stored version per group."""
+        return self.log().groupBy(*self.group).agg(F.max(self.version_col).alias("_stored"))
+
+    def merge(self, rows: DataFrame) -> None:
+        """Append each group's newest version in ``rows`` when it is newer than the stored one."""
+        cols = [c.split(" ")[0] for c in self.spark.createDataFrame([], self.ddl).columns]
+        rows = rows.select(*cols)
+        newest = rows.groupBy(*self.group).agg(F.max(self.version_col).alias("_v"))
+        newer = (newest.join(self.marks(), self.group, "left")
+                 .filter(F.col("_stored").isNull() | (F.col("_v") > F.col("_stored")))
+                 .select(*self.group, F.col("_v").alias(self.version_col)))
+        rows.join(newer, [*self.group, self.version_col], "left_semi") \
+            .dropDuplicates().write.mode("append").parquet(self.path)
+
+    def current(self) -> DataFrame:
+        """Rows of each group's newest version."""
+        latest = self.marks().withColumnRenamed("_stored", self.version_col)
+        return self.log().join(latest, [*self.group, self.version_col], "left_semi")
