@@ -590,3 +590,52 @@ def stream_refresh(spark: SparkSession, feed_dir: str, landing_dir: str | None =
     streams.stream_refresh(spark, landing_dir or feed_dir, wh, ck, as_of or refresh.DEFAULT_AS_OF,
                            per_feed_folder=landing_dir is not None)
     return refresh.table_counts(wh)
+
+
+def adhoc_sql(spark: SparkSession, feed_dir: str, sql: str | None = None) -> DataFrame:
+    """Answer a SQL question over the star tables (published as views over the feeds)."""
+    from courtlake.plans import star
+    star.register_star_views(spark, feed_dir)
+    return spark.sql(sql or star.DEFAULT_QUESTION)
+
+
+def create_warehouse_schema(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Create every declared table of both layers, load the team and player dimensions into
+    them, and return the catalog: one row per column with its type, rules and table row count."""
+    from courtlake.warehouse.tables import TABLES
+    root = warehouse_dir
+    if root is None:
+        from courtlake.session import new_run_dir
+        root = new_run_dir(spark, "warehouse")
+    _warehouse(spark, root).create(eager=True)
+    load_team_dimension(spark, feed_dir, root)
+    load_player_dimension(spark, feed_dir, root)
+    from courtlake.warehouse.store import Warehouse
+    wh = Warehouse(spark, root)
+    rows = []
+    for t in TABLES:
+        schema = spark.createDataFrame([], t.ddl).schema
+        refs = {c: f"{tbl}.{pc[0]}" for cols, tbl, pc in t.references for c in cols}
+        for f_ in schema.fields:
+            rows.append((t.layer, t.name, f_.name, f_.dataType.simpleString(),
+                         f_.name not in t.not_null, f_.name in t.keys, t.lengths.get(f_.name),
+                         refs.get(f_.name)))
+    catalog = spark.createDataFrame(rows, "layer string, table_name string, column_name string, "
+                                          "data_type string, nullable boolean, is_key boolean, "
+                                          "max_length int, references string")
+    counts = None
+    for t in TABLES:
+        c = wh.read(t.layer, t.name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t.layer).alias("layer"), F.lit(t.name).alias("table_name"), "row_count")
+        counts = c if counts is None else counts.unionByName(c)
+    return catalog.join(counts, ["layer", "table_name"], "left")
+
+
+def merge_boxscore_refetches(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Boxscore lines upserted so each game holds its newest final fetch (table after merging)."""
+    from courtlake.plans import merges
+    from courtlake.session import new_run_dir
+    root = warehouse_dir or new_run_dir(spark, "merge")
+    table = merges.boxscore_line_table(spark, root)
+    merges.merge_boxscore_fetches(table, Feeds(spark, feed_dir).boxscore_docs)
+    return table.current().select("game_id", "player_id", "fetched_at", "pts", "reb", "ast")

@@ -22,20 +22,31 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._ensured: set[tuple[str, str]] = set()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def create(self, layers: Sequence[str] = LAYERS) -> "Warehouse":
-        """Create every declared table of ``layers`` that does not exist yet (empty, typed)."""
-        for t in TABLES:
-            if t.layer in layers:
-                empty = self.spark.createDataFrame([], t.ddl)
-                empty.write.mode("ignore").parquet(self.path(t.layer, t.name))
+    def create(self, layers: Sequence[str] = LAYERS, eager: bool = False) -> "Warehouse":
+        """Declare the layers; each table is created (empty, typed) before its first use.
+
+        ``eager=True`` creates every table of ``layers`` now.
+        """
+        if eager:
+            for t in TABLES:
+                if t.layer in layers:
+                    self._ensure(t.layer, t.name)
         return self
 
+    def _ensure(self, layer: str, name: str) -> None:
+        if (layer, name) not in self._ensured:
+            empty = self.spark.createDataFrame([], table(layer, name).ddl)
+            empty.write.mode("ignore").parquet(self.path(layer, name))
+            self._ensured.add((layer, name))
+
     def read(self, layer: str, name: str) -> DataFrame:
         t = table(layer, name)
+        self._ensure(layer, name)
         return self.spark.read.schema(t.ddl).parquet(self.path(layer, name))
 
     @staticmethod
@@ -49,6 +60,7 @@ class Warehouse:
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows by column name (conformed to the declared types)."""
+        self._ensure(layer, name)
         self.conform(df, table(layer, name)).write.mode("append").parquet(self.path(layer, name))
 
     def append_new(self, df: DataFrame, layer: str, name: str,
@@ -123,4 +135,5 @@ class VersionedTable:
     def current(self) -> DataFrame:
         """Rows of each group's newest version."""
         latest = self.marks().withColumnRenamed("_stored", self.version_col)
-        return self.log().join(latest, [*self.group, self.version_col], "left_semi")
+        log = self.log()
+        return log.join(latest, [*self.group, self.version_col], "left_semi").select(*log.columns)
