@@ -639,3 +639,26 @@ def merge_boxscore_refetches(spark: SparkSession, feed_dir: str, warehouse_dir:
     table = merges.boxscore_line_table(spark, root)
     merges.merge_boxscore_fetches(table, Feeds(spark, feed_dir).boxscore_docs)
     return table.current().select("game_id", "player_id", "fetched_at", "pts", "reb", "ast")
+
+
+def win_probability_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Home win probability at each score change, trained on finished games."""
+    from courtlake.plans import models, playbyplay
+    f = Feeds(spark, feed_dir)
+    tracker = playbyplay.lead_tracker(_timeline(f))
+    return models.win_probability_model(tracker, games.game_results(_final_rows(f)))
+
+
+def player_similarity(spark: SparkSession, feed_dir: str, k: int = 5) -> DataFrame:
+    """Each known player's k most similar players by zone mix and per-game production."""
+    from courtlake.plans import shots, similarity
+    f = Feeds(spark, feed_dir)
+    zoned = shots.with_zones(_known_shots(f), _locations(f))
+    played = _player_rows(f).filter(F.col("p.played") == "1")
+    return similarity.nearest_players(similarity.player_features(zoned, played, _known(f)), k)
+
+
+def shot_location_clusters(spark: SparkSession, feed_dir: str, k: int = 5) -> DataFrame:
+    """Up to k shot hot spots per known player: centre and shots of each."""
+    from courtlake.plans import clusters
+    return clusters.shot_clusters(_known_shots(Feeds(spark, feed_dir)), k)

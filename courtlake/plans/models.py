@@ -65,3 +65,43 @@ def shot_make_model(shots: DataFrame, reg_param: float = 1e-4) -> DataFrame:
     scored = model.transform(data)
     return scored.select("game_id", "event_id", "in_test",
                          _clip(vector_to_array("probability")[1]).alias("p_made"))
+
+
+# ---------------------------------------------------------------------------------------
+# Win probability from the score timeline.
+
+REGULATION_SECONDS = 2880
+
+
+def win_features(tracker: DataFrame) -> DataFrame:
+    """Numeric features of a game state: margin, time left, and margin scaled by time left."""
+    left = F.greatest(F.lit(REGULATION_SECONDS) - F.col("elapsed_seconds"), F.lit(0)).cast("double")
+    return tracker.select(
+        "*",
+        F.col("margin").cast("double").alias("f_margin"),
+        (left / 60.0).alias("f_minutes_left"),
+        (F.col("margin") / F.sqrt(left / 60.0 + 1.0)).alias("f_scaled_margin"),
+        (F.col("current_period") > 4).cast("double").alias("f_overtime"))
+
+
+def win_probability_model(tracker: DataFrame, results: DataFrame, reg_param: float = 1e-3) -> DataFrame:
+    """Home win probability at each score change; games whose id ends in 0 are held out.
+
+    ``tracker`` holds lead-tracker rows (margin and elapsed seconds per score change);
+    ``results`` holds game_id, home_pts and visitor_pts of finished games.
+    """
+    labels = results.select("game_id", (F.col("home_pts") > F.col("visitor_pts")).cast("double").alias("label"))
+    data = win_features(tracker.filter(F.col("elapsed_seconds").isNotNull())) \
+        .join(labels, "game_id", "left") \
+        .withColumn("in_test", F.col("game_id").endswith("0"))
+    vec = VectorAssembler(inputCols=["f_margin", "f_minutes_left", "f_scaled_margin", "f_overtime"],
+                          outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
+    train = data.filter(~F.col("in_test") & F.col("label").isNotNull()).persist()
+    try:
+        model = Pipeline(stages=[vec, lr]).fit(train)
+    finally:
+        train.unpersist()
+    scored = model.transform(data)
+    return scored.select("game_id", "current_period", "time_left", "htm_pts", "vtm_pts", "margin",
+                         "elapsed_seconds", "in_test", _clip(vector_to_array("probability")[1]).alias("p_home_win"))

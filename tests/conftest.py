@@ -22,7 +22,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("courtlake-tests", master="local[4]", shuffle_partitions=8)
+    session = build_session("courtlake-tests", master="local[4]", shuffle_partitions=8,
+                            conf={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
