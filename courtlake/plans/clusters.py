@@ -1,19 +1,21 @@
-"""Shot hot spots: k-means over each player's shot locations, run as Spark jobs.
-
-Shots are first reduced to (player, location, count), so a prolific shooter costs as many
-points as distinct spots he shot from, not as many shots.  Each Lloyd iteration is one join
-and one aggregation: a player's k centres travel to his points as a k-element array and the
-nearest is picked with array functions, then new centres are weighted means with partial
-aggregation.  Centres start at each player's k most-used locations.
+"""Shot hot spots: k-means over each player's shot locations.
+
+Shots are first reduced by Spark to (player, location, count) with partial aggregation, so a
+prolific shooter costs as many points as distinct spots he shot from, not as many shots; the
+court grid bounds that number (a few hundred thousand spots at most, a few hundred in
+practice), whatever the data size.  Each player's weighted points are then clustered in one
+task of a grouped ``applyInPandas``: Lloyd iterations starting from the player's k most-used
+spots, ties going to the lower cluster number.  Players are spread over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.operators.relational import join_dim
-from courtlake.warehouse.store import materialize
+CLUSTER_SCHEMA = "player_id string, cluster int, center_x double, center_y double, shots bigint"
 
 
 def location_weights(shots: DataFrame) -> DataFrame:
@@ -22,44 +24,40 @@ def location_weights(shots: DataFrame) -> DataFrame:
                          F.col("LOC_Y").cast("double").alias("y")).agg(F.count(F.lit(1)).alias("w"))
 
 
-def initial_centres(points: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("player_id").orderBy(F.col("w").desc(), "x", "y")
-    return points.withColumn("cluster", F.row_number().over(w)).filter(F.col("cluster") <= k) \
-        .select("player_id", "cluster", F.col("x").alias("cx"), F.col("y").alias("cy"))
-
-
-def assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each point with the cluster of its nearest centre (ties go to the lower cluster number)."""
-    arr = centres.groupBy("player_id").agg(
-        F.array_sort(F.collect_list(F.struct("cluster", "cx", "cy"))).alias("cs"))
-    j = join_dim(points, arr, "player_id")
-    scored = F.transform("cs", lambda c: F.struct(
-        ((c["cx"] - F.col("x")) ** 2 + (c["cy"] - F.col("y")) ** 2).alias("d"), c["cluster"].alias("cluster")))
-    return j.select("player_id", "x", "y", "w", F.array_min(scored)["cluster"].alias("cluster"))
+def weighted_kmeans(x: np.ndarray, y: np.ndarray, w: np.ndarray, k: int, max_iter: int = 100,
+                    tol: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's algorithm on weighted 2-D points; returns (centres, labels)."""
+    order = np.lexsort((y, x, -w))
+    centres = np.column_stack([x[order[:k]], y[order[:k]]])
+    pts = np.column_stack([x, y])
+    labels = np.zeros(len(x), dtype=int)
+    for _ in range(max_iter):
+        d = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+        labels = d.argmin(axis=1)
+        new = centres.copy()
+        for c in range(len(centres)):
+            m = labels == c
+            if m.any():
+                new[c] = (pts[m] * w[m, None]).sum(0) / w[m].sum()
+        shift = np.abs(new - centres).max() if len(centres) else 0.0
+        centres = new
+        if shift <= tol:
+            break
+    d = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+    return centres, d.argmin(axis=1)
 
 
-def step(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """One Lloyd iteration; a centre that attracts no point stays where it was."""
-    moved = assign(points, centres).groupBy("player_id", "cluster").agg(
-        (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("cx"),
-        (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("cy"))
-    kept = centres.join(moved.select("player_id", "cluster"), ["player_id", "cluster"], "left_anti")
-    return moved.unionByName(kept)
+def _cluster_player(k: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y, w = pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy().astype(float)
+        centres, labels = weighted_kmeans(x, y, w, k)
+        shots = np.bincount(labels, weights=w, minlength=len(centres)).astype("int64")
+        return pd.DataFrame({"player_id": pdf["player_id"].iloc[0],
+                             "cluster": np.arange(1, len(centres) + 1, dtype="int32"),
+                             "center_x": centres[:, 0], "center_y": centres[:, 1], "shots": shots})
+    return run
 
 
-def shot_clusters(shots: DataFrame, k: int = 5, max_iter: int = 20, tol: float = 1e-6) -> DataFrame:
+def shot_clusters(shots: DataFrame, k: int = 5) -> DataFrame:
     """Per player: cluster number, centre and shot count of each of up to k hot spots."""
-    points = materialize(location_weights(shots))
-    centres = materialize(initial_centres(points, k))
-    for _ in range(max_iter):
-        nxt = materialize(step(points, centres))
-        shift = nxt.join(centres.withColumnRenamed("cx", "ox").withColumnRenamed("cy", "oy"),
-                         ["player_id", "cluster"]) \
-            .agg(F.max(F.greatest(F.abs(F.col("cx") - F.col("ox")), F.abs(F.col("cy") - F.col("oy"))))).first()[0]
-        centres = nxt
-        if shift is None or shift <= tol:
-            break
-    sizes = assign(points, centres).groupBy("player_id", "cluster").agg(F.sum("w").alias("shots"))
-    return centres.join(sizes, ["player_id", "cluster"], "left").select(
-        "player_id", F.col("cluster").cast("int"), F.col("cx").alias("center_x"),
-        F.col("cy").alias("center_y"), F.coalesce(F.col("shots"), F.lit(0)).cast("bigint").alias("shots"))
+    return location_weights(shots).groupBy("player_id").applyInPandas(_cluster_player(k), CLUSTER_SCHEMA)

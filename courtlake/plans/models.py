@@ -33,7 +33,8 @@ def shot_features(shots: DataFrame) -> DataFrame:
 
 
 def shot_make_pipeline(reg_param: float = 1e-4) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in SHOT_CATEGORIES]
+    idx = [StringIndexer(inputCols=list(SHOT_CATEGORIES), outputCols=[f"{c}_i" for c in SHOT_CATEGORIES],
+                         handleInvalid="keep")]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in SHOT_CATEGORIES],
                         outputCols=[f"{c}_v" for c in SHOT_CATEGORIES], handleInvalid="keep")
     vec = VectorAssembler(
@@ -41,7 +42,7 @@ def shot_make_pipeline(reg_param: float = 1e-4) -> Pipeline:
         + ["f_distance", "f_x", "f_abs_x", "f_y", "f_period", "f_clock"],
         outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                            maxIter=200, tol=1e-8)
+                            maxIter=60, tol=1e-6)
     return Pipeline(stages=[*idx, enc, vec, lr])
 
 
@@ -96,7 +97,7 @@ def win_probability_model(tracker: DataFrame, results: DataFrame, reg_param: flo
         .withColumn("in_test", F.col("game_id").endswith("0"))
     vec = VectorAssembler(inputCols=["f_margin", "f_minutes_left", "f_scaled_margin", "f_overtime"],
                           outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
     train = data.filter(~F.col("in_test") & F.col("label").isNotNull()).persist()
     try:
         model = Pipeline(stages=[vec, lr]).fit(train)
