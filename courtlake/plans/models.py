@@ -32,7 +32,7 @@ def shot_features(shots: DataFrame) -> DataFrame:
         (F.col("MINUTES_REMAINING") * 60 + F.col("SECONDS_REMAINING")).cast("double").alias("f_clock"))
 
 
-def shot_make_pipeline(reg_param: float = 1e-4) -> Pipeline:
+def shot_make_pipeline(reg_param: float = 1e-3) -> Pipeline:
     idx = [StringIndexer(inputCols=list(SHOT_CATEGORIES), outputCols=[f"{c}_i" for c in SHOT_CATEGORIES],
                          handleInvalid="keep")]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in SHOT_CATEGORIES],
@@ -42,11 +42,11 @@ def shot_make_pipeline(reg_param: float = 1e-4) -> Pipeline:
         + ["f_distance", "f_x", "f_abs_x", "f_y", "f_period", "f_clock"],
         outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                            maxIter=60, tol=1e-6)
+                            maxIter=40, tol=1e-5)
     return Pipeline(stages=[*idx, enc, vec, lr])
 
 
-def shot_make_model(shots: DataFrame, reg_param: float = 1e-4) -> DataFrame:
+def shot_make_model(shots: DataFrame, reg_param: float = 1e-3) -> DataFrame:
     """Expected field-goal probability per shot; games whose id ends in 0 are held out.
 
     A logistic model over one-hot zones, shot type and action plus location, period and clock.
@@ -98,11 +98,8 @@ def win_probability_model(tracker: DataFrame, results: DataFrame, reg_param: flo
     vec = VectorAssembler(inputCols=["f_margin", "f_minutes_left", "f_scaled_margin", "f_overtime"],
                           outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
-    train = data.filter(~F.col("in_test") & F.col("label").isNotNull()).persist()
-    try:
-        model = Pipeline(stages=[vec, lr]).fit(train)
-    finally:
-        train.unpersist()
+    data = vec.transform(data).persist()
+    model = lr.fit(data.filter(~F.col("in_test") & F.col("label").isNotNull()))
     scored = model.transform(data)
     return scored.select("game_id", "current_period", "time_left", "htm_pts", "vtm_pts", "margin",
                          "elapsed_seconds", "in_test", _clip(vector_to_array("probability")[1]).alias("p_home_win"))

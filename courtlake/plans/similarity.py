@@ -85,10 +85,11 @@ def nearest_players(features: DataFrame, k: int = 5) -> DataFrame:
         kth = top.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("dk"))
         covers_all = radius >= max_radius
         ok = kth.filter((F.col("n") >= want) & ((F.col("dk") <= radius * cell) | F.lit(covers_all)))
-        top = materialize(top)
-        ok = materialize(ok.select("a"))
+        # A round's results are kept in memory; the rounds are at most log2(grid span).
+        top = top.persist()
+        ok = ok.select("a").persist()
         found.append(top.join(ok, "a", "left_semi"))
-        pending = materialize(pending.join(ok.select(F.col("a").alias("player_id")), "player_id", "left_anti"))
+        pending = pending.join(ok.select(F.col("a").alias("player_id")), "player_id", "left_anti").persist()
         if covers_all or pending.limit(1).count() == 0:
             break
         radius *= 2
