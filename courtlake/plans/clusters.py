@@ -10,11 +10,18 @@ spots, ties going to the lower cluster number.  Players are spread over all task
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside executors' Python workers; they are shipped with the
+# plan by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CLUSTER_SCHEMA = "player_id string, cluster int, center_x double, center_y double, shots bigint"
 
 

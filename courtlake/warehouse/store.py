@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +46,14 @@ class Warehouse:
             self._ensured.add((layer, name))
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """The table's rows; a table never written yet reads as empty (with its declared schema)."""
         t = table(layer, name)
-        self._ensure(layer, name)
-        return self.spark.read.schema(t.ddl).parquet(self.path(layer, name))
+        try:
+            return self.spark.read.schema(t.ddl).parquet(self.path(layer, name))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], t.ddl)
 
     @staticmethod
     def conform(df: DataFrame, t: Table) -> DataFrame:
@@ -60,7 +66,6 @@ class Warehouse:
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows by column name (conformed to the declared types)."""
-        self._ensure(layer, name)
         self.conform(df, table(layer, name)).write.mode("append").parquet(self.path(layer, name))
 
     def append_new(self, df: DataFrame, layer: str, name: str,
