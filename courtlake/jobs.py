@@ -14,8 +14,10 @@ from courtlake.plans import boxscores, dimensions, games
 from courtlake.sources.feeds import Feeds
 
 
-def _player_rows(f: Feeds) -> DataFrame:
-    return boxscores.player_game_rows(f.boxscore_docs, f.game_log, f.player_index, f.team_records)
+def _player_rows(f: Feeds, full: bool = False) -> DataFrame:
+    """Season player game rows; ``full`` keeps every player field (names, descriptions)."""
+    docs = f.boxscore_docs if full else f.boxscore_stats
+    return boxscores.player_game_rows(docs, f.game_log, f.player_index, f.team_records)
 
 
 def _known(f: Feeds) -> DataFrame:
@@ -76,7 +78,7 @@ def player_rolling_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
 def absence_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Games missed per player and reason."""
     f = Feeds(spark, feed_dir)
-    return boxscores.absence_summary(_player_rows(f), _dates(f))
+    return boxscores.absence_summary(_player_rows(f, full=True), _dates(f))
 
 
 def double_doubles(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -87,16 +89,17 @@ def double_doubles(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def bench_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Starters' and bench points per team per game."""
-    return boxscores.bench_scoring(Feeds(spark, feed_dir).boxscore_docs)
+    return boxscores.bench_scoring(Feeds(spark, feed_dir).boxscore_stats)
 
 
 def scoring_sources(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Points by source per team per game."""
-    return boxscores.scoring_sources(Feeds(spark, feed_dir).boxscore_docs)
+    return boxscores.scoring_sources(Feeds(spark, feed_dir).boxscore_stats)
 
 
-def _known_lines(f: Feeds) -> DataFrame:
-    return boxscores.known_final_lines(f.boxscore_docs, f.player_index, f.team_records)
+def _known_lines(f: Feeds, full: bool = False) -> DataFrame:
+    docs = f.boxscore_docs if full else f.boxscore_stats
+    return boxscores.known_final_lines(docs, f.player_index, f.team_records)
 
 
 def boxscores_computed(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -116,13 +119,13 @@ def load_boxscores(spark: SparkSession, feed_dir: str) -> DataFrame:
 def load_injury_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Availability of every known listed player in each final boxscore."""
     f = Feeds(spark, feed_dir)
-    return boxscores.injury_lines(_known_lines(f))
+    return boxscores.injury_lines(_known_lines(f, full=True))
 
 
 def player_team_spells(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Date ranges of the team each player actually played for."""
     f = Feeds(spark, feed_dir)
-    return boxscores.player_team_spells(f.boxscore_docs, _dates(f))
+    return boxscores.player_team_spells(f.boxscore_stats, _dates(f))
 
 
 def _final_rows(f: Feeds) -> DataFrame:
@@ -170,7 +173,7 @@ def migrate_star_team_stats(spark: SparkSession, feed_dir: str, legacy: bool = F
 def reconcile_team_points(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Game-log team points against counts and boxscore sums."""
     f = Feeds(spark, feed_dir)
-    return games.reconcile_team_points(_final_rows(f), boxscores.side_points(f.boxscore_docs))
+    return games.reconcile_team_points(_final_rows(f), boxscores.side_points(f.boxscore_stats))
 
 
 def null_violation_report(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -300,7 +303,7 @@ def reconcile_shots_boxscores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Shot-chart field goals against final boxscore lines, differences only."""
     from courtlake.plans import shots
     f = Feeds(spark, feed_dir)
-    return shots.reconcile_shots_boxscores(_shots(f), boxscores.final_player_lines(f.boxscore_docs))
+    return shots.reconcile_shots_boxscores(_shots(f), boxscores.final_player_lines(f.boxscore_stats))
 
 
 def shot_make_model(spark: SparkSession, feed_dir: str) -> DataFrame:

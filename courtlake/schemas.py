@@ -24,6 +24,15 @@ _PLAYER = (
     f"notPlayingDescription STRING, `order` INT, statistics STRUCT<{_STATISTICS}>"
 )
 _TEAM_SIDE = f"STRUCT<teamId BIGINT, teamTricode STRING, teamName STRING, players ARRAY<STRUCT<{_PLAYER}>>>"
+# The same documents reduced to what statistics jobs use: Parquet then reads only these nested
+# columns (names and the long free-text descriptions stay on disk).
+_STATS_PLAYER = (
+    "personId BIGINT, starter STRING, played STRING, notPlayingReason STRING, "
+    f"statistics STRUCT<{_STATISTICS}>"
+)
+_STATS_SIDE = f"STRUCT<teamId BIGINT, players ARRAY<STRUCT<{_STATS_PLAYER}>>>"
+BOXSCORE_STATS_DDL = (f"game_id STRING, fetched_at TIMESTAMP, gameStatus INT, homeTeam {_STATS_SIDE}, "
+                      f"awayTeam {_STATS_SIDE}")
 
 FEED_DDL = {
     "team_records": (

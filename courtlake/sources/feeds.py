@@ -37,8 +37,18 @@ class Feeds:
     _cache: dict = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "boxscore_stats":
+            return self._read_box_stats()
         if name not in FEEDS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_feed(self.spark, self.feed_dir, name)
         return self._cache[name]
+
+    def _read_box_stats(self) -> DataFrame:
+        """Boxscore documents with only ids, flags, reasons and statistics of each player."""
+        if "boxscore_stats" not in self._cache:
+            self._cache["boxscore_stats"] = (
+                self.spark.read.schema(schemas.BOXSCORE_STATS_DDL).option("recursiveFileLookup", "true")
+                .parquet(feed_path(self.feed_dir, "boxscore_docs")))
+        return self._cache["boxscore_stats"]
