@@ -665,3 +665,8 @@ def shot_location_clusters(spark: SparkSession, feed_dir: str, k: int = 5) -> Da
     """Up to k shot hot spots per known player: centre and shots of each."""
     from courtlake.plans import clusters
     return clusters.shot_clusters(_known_shots(Feeds(spark, feed_dir)), k)
+
+
+def team_four_factors(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Effective shooting, turnover, offensive-rebound and free-throw rates per team game."""
+    return games.team_four_factors(_final_rows(Feeds(spark, feed_dir)))

@@ -375,3 +375,43 @@ UNION ALL SELECT 'player_index', 'team_id', count(*) FILTER (WHERE TEAM_ID IS NU
 UNION ALL SELECT 'games', 'home_team_id', count(*) FILTER (WHERE home_team_id IS NULL) FROM g
 UNION ALL SELECT 'games', 'visiting_team_id', count(*) FILTER (WHERE visiting_team_id IS NULL) FROM g
 """
+
+
+def team_four_factors(rows: DataFrame) -> DataFrame:
+    """The four factors per team game: shooting, turnovers, offensive rebounding, free throws.
+
+    efg_pct = (FGM + 0.5*FG3M) / FGA; tov_rate = TOV / (FGA + 0.44*FTA + TOV);
+    orb_rate = OREB / (OREB + opponent DREB); ft_rate = FTM / FGA.  Two-sided games only
+    (the rebounding rate needs the opponent's line); a zero denominator gives null.
+    """
+    from courtlake.functions.stats import ratio
+    g = _paired_games(rows)
+
+    def line(me, other):
+        return F.struct(
+            as_id(f"{me}.TEAM_ID").alias("team_id"),
+            ratio(F.col(f"{me}.FGM") + F.col(f"{me}.FG3M") * 0.5, F.col(f"{me}.FGA")).alias("efg_pct"),
+            ratio(F.col(f"{me}.TOV"), F.col(f"{me}.FGA") + F.col(f"{me}.FTA") * 0.44 + F.col(f"{me}.TOV"))
+             .alias("tov_rate"),
+            ratio(F.col(f"{me}.OREB"), F.col(f"{me}.OREB") + F.col(f"{other}.DREB")).alias("orb_rate"),
+            ratio(F.col(f"{me}.FTM"), F.col(f"{me}.FGA")).alias("ft_rate"))
+
+    return g.select(F.col("GAME_ID").alias("game_id"),
+                    F.explode(F.array(line("h", "v"), line("v", "h"))).alias("t")).select("game_id", "t.*")
+
+
+TEAM_FOUR_FACTORS_SQL = _PAIRED_CTE + """,
+t AS (
+  SELECT h.GAME_ID AS game_id, CAST(h.TEAM_ID AS VARCHAR) AS team_id, h.FGM AS fgm, h.FG3M AS fg3m,
+         h.FGA AS fga, h.TOV AS tov, h.FTA AS fta, h.FTM AS ftm, h.OREB AS oreb, v.DREB AS opp_dreb
+  FROM h JOIN v USING (GAME_ID)
+  UNION ALL
+  SELECT v.GAME_ID, CAST(v.TEAM_ID AS VARCHAR), v.FGM, v.FG3M, v.FGA, v.TOV, v.FTA, v.FTM, v.OREB, h.DREB
+  FROM h JOIN v USING (GAME_ID))
+SELECT game_id, team_id,
+       CASE WHEN fga <> 0 THEN (fgm + 0.5 * fg3m) / fga END AS efg_pct,
+       CASE WHEN fga + 0.44 * fta + tov <> 0 THEN tov / (fga + 0.44 * fta + tov) END AS tov_rate,
+       CASE WHEN oreb + opp_dreb <> 0 THEN CAST(oreb AS DOUBLE) / (oreb + opp_dreb) END AS orb_rate,
+       CASE WHEN fga <> 0 THEN CAST(ftm AS DOUBLE) / fga END AS ft_rate
+FROM t
+"""

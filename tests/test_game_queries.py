@@ -15,6 +15,7 @@ CASES = [
     ("migrate_star_team_stats", games.MIGRATE_STAR_TEAM_STATS_SQL),
     ("null_violation_report", games.NULL_VIOLATION_REPORT_SQL),
     ("reconcile_team_points", boxscores.RECONCILE_TEAM_POINTS_SQL),
+    ("team_four_factors", games.TEAM_FOUR_FACTORS_SQL),
 ]
 
 
