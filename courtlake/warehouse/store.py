@@ -66,7 +66,8 @@ class Warehouse:
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows by column name (conformed to the declared types)."""
-        self.conform(df, table(layer, name)).write.mode("append").parquet(self.path(layer, name))
+        t = table(layer, name)
+        self.conform(df, t).sortWithinPartitions(*t.keys).write.mode("append").parquet(self.path(layer, name))
 
     def append_new(self, df: DataFrame, layer: str, name: str,
                    keys: Sequence[str] | None = None) -> None:
@@ -75,7 +76,8 @@ class Warehouse:
         keys = list(keys or t.keys)
         incoming = self.conform(df, t).dropDuplicates(keys)
         fresh = incoming.join(self.read(layer, name).select(*keys), keys, "left_anti")
-        fresh.write.mode("append").parquet(self.path(layer, name))
+        # Files sorted by key keep row-group statistics tight, so reads filtered on a game skip the rest.
+        fresh.select(*t.columns).sortWithinPartitions(*t.keys).write.mode("append").parquet(self.path(layer, name))
 
     def count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
