@@ -110,16 +110,20 @@ def boxscores_computed(spark: SparkSession, feed_dir: str) -> DataFrame:
     return out
 
 
-def load_boxscores(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Final boxscore lines of known players, statistics mapped by name."""
-    f = Feeds(spark, feed_dir)
-    return boxscores.boxscore_lines(_known_lines(f))
+def load_boxscores(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Final boxscore lines of known players, mapped by name and written to both layers."""
+    from courtlake.warehouse import loads
+    wh = _warehouse(spark, warehouse_dir)
+    loads.load_both(wh, boxscores.boxscore_lines(_known_lines(Feeds(spark, feed_dir))), "boxscores")
+    return wh.read("star", "boxscores")
 
 
-def load_injury_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Availability of every known listed player in each final boxscore."""
-    f = Feeds(spark, feed_dir)
-    return boxscores.injury_lines(_known_lines(f, full=True))
+def load_injury_report(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Availability of every known listed player in each final boxscore, written to both layers."""
+    from courtlake.warehouse import loads
+    wh = _warehouse(spark, warehouse_dir)
+    loads.load_both(wh, boxscores.injury_lines(_known_lines(Feeds(spark, feed_dir), full=True)), "injury_report")
+    return wh.read("star", "injury_report")
 
 
 def player_team_spells(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -160,14 +164,31 @@ def back_to_back_splits(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def load_season_games(spark: SparkSession, feed_dir: str, start=games.SEASON_START,
-                      end=games.SEASON_END) -> DataFrame:
-    """Per-team game lines of the season window with home and visiting sides."""
-    return games.season_games(_final_rows(Feeds(spark, feed_dir)), start, end)
+                      end=games.SEASON_END, warehouse_dir: str | None = None) -> DataFrame:
+    """Per-team game lines of the season window with home and visiting sides.
+
+    Writes the normalized games, home_visiting_team and team game stats tables; games lacking
+    a side are set aside with a reason instead of entering the games table.
+    """
+    from courtlake.warehouse import loads
+    lines = games.season_games(_final_rows(Feeds(spark, feed_dir)), start, end)
+    loads.load_season_games(_warehouse(spark, warehouse_dir), lines)
+    return lines
 
 
-def migrate_star_team_stats(spark: SparkSession, feed_dir: str, legacy: bool = False) -> DataFrame:
-    """Star team game stats: counts plus recomputed percentages, rebounds and points."""
-    return games.star_team_stats(_final_rows(Feeds(spark, feed_dir)), legacy=legacy)
+def migrate_star_team_stats(spark: SparkSession, feed_dir: str, legacy: bool = False,
+                            warehouse_dir: str | None = None) -> DataFrame:
+    """Initial normalized load, then migration of teams, games, players and team stats to the star.
+
+    Returns the migrated team game stats: counts plus recomputed percentages, rebounds, points.
+    """
+    from courtlake.warehouse import loads
+    f = Feeds(spark, feed_dir)
+    wh = _warehouse(spark, warehouse_dir)
+    loads.load_teams(wh, f.team_records)
+    loads.load_players(wh, dimensions.player_dimension_raw(f.player_index, f.team_records))
+    loads.load_season_games(wh, games.season_games(_final_rows(f)))
+    return loads.migrate_to_star(wh, legacy)
 
 
 def reconcile_team_points(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -251,16 +272,25 @@ def shot_distance_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     return shots.shot_distance_profile(_known_shots(Feeds(spark, feed_dir)))
 
 
-def load_shot_events(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The shot-attempt fact for known shooters."""
+def load_shot_events(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The shot-attempt fact for known shooters, written to both layers."""
     from courtlake.plans import shots
+    from courtlake.warehouse import loads
     f = Feeds(spark, feed_dir)
-    return shots.shot_events(f.shot_chart, _known(f))
+    wh = _warehouse(spark, warehouse_dir)
+    loads.load_both(wh, shots.shot_events(f.shot_chart, _known(f)), "game_events")
+    return wh.read("star", "game_events")
 
 
-def load_shot_locations(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The court-location dimension built from all shot rows."""
-    return _locations(Feeds(spark, feed_dir))
+def load_shot_locations(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The court-location dimension from all shot rows: the star table, the five normalized
+    attribute tables, and a report of locations with conflicting zone labels."""
+    from courtlake.plans import shots
+    from courtlake.warehouse import loads
+    f = Feeds(spark, feed_dir)
+    wh = _warehouse(spark, warehouse_dir)
+    loads.load_shot_locations(wh, _locations(f), shots.location_zone_conflicts(f.shot_chart))
+    return wh.read("star", "shot_locations")
 
 
 def location_zone_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -348,9 +378,12 @@ def quarantine_bad_payloads(spark: SparkSession, feed_dir: str) -> DataFrame:
     return playbyplay.quarantine(Feeds(spark, feed_dir).pbp_payloads)
 
 
-def load_score_timeline(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Each game's score timeline from its usable play-by-play payload."""
-    return _timeline(Feeds(spark, feed_dir))
+def load_score_timeline(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each game's score timeline from its usable play-by-play payload, written to both layers."""
+    from courtlake.warehouse import loads
+    wh = _warehouse(spark, warehouse_dir)
+    loads.load_both(wh, _timeline(Feeds(spark, feed_dir)), "score_timeline")
+    return wh.read("star", "score_timeline")
 
 
 def lead_tracker(spark: SparkSession, feed_dir: str, game_id: str | None = None) -> DataFrame:
@@ -378,11 +411,18 @@ def reconcile_final_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     return playbyplay.reconcile_final_scores(_events(f), _final_rows(f))
 
 
-def load_home_visiting(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Home and visiting team per game inferred from the first-listed known players."""
+def load_home_visiting(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Home and visiting team per game inferred from the first-listed known players.
+
+    Written to the normalized home_visiting_team table.
+    """
     from courtlake.plans import playbyplay
+    from courtlake.warehouse.store import materialize
     f = Feeds(spark, feed_dir)
-    return playbyplay.home_visiting(_known_lines(f), _known(f), _events(f))
+    wh = _warehouse(spark, warehouse_dir)
+    sides = materialize(playbyplay.home_visiting(_known_lines(f), _known(f), _events(f)))
+    wh.append_new(sides, "normalized", "home_visiting_team")
+    return sides
 
 
 def clutch_shooting(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -401,12 +441,10 @@ def _warehouse(spark: SparkSession, warehouse_dir: str | None):
 def load_team_dimension(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None,
                         logo_template: str = dimensions.DEFAULT_LOGO_TEMPLATE) -> DataFrame:
     """Normalize the team list into the warehouse and return the star team dimension."""
+    from courtlake.warehouse import loads
     from courtlake.warehouse.tables import NORMALIZED, STAR
     wh = _warehouse(spark, warehouse_dir)
-    teams, cities, states = dimensions.team_tables(Feeds(spark, feed_dir).team_records, logo_template)
-    wh.append_new(teams, NORMALIZED, "teams")
-    wh.append_new(cities, NORMALIZED, "team_cities")
-    wh.append_new(states, NORMALIZED, "team_states")
+    loads.load_teams(wh, Feeds(spark, feed_dir).team_records, logo_template)
     star = dimensions.star_teams(wh.read(NORMALIZED, "teams"), wh.read(NORMALIZED, "team_cities"),
                                  wh.read(NORMALIZED, "team_states"))
     wh.append_new(star, STAR, "teams")
@@ -417,17 +455,11 @@ def load_player_dimension(spark: SparkSession, feed_dir: str, warehouse_dir: str
                           season: str = dimensions.DEFAULT_SEASON,
                           picture_template: str = dimensions.DEFAULT_PICTURE_TEMPLATE) -> DataFrame:
     """Current players on league teams, written to both layers; violating rows go to a side table."""
-    from courtlake.plans import quality
-    from courtlake.warehouse.store import materialize
-    from courtlake.warehouse.tables import NORMALIZED, STAR
+    from courtlake.warehouse import loads
     f = Feeds(spark, feed_dir)
     wh = _warehouse(spark, warehouse_dir)
-    raw = materialize(dimensions.player_dimension_raw(f.player_index, f.team_records, season,
-                                                      picture_template))
-    good, bad = quality.split_conforming(raw)
-    bad.write.mode("append").parquet(f"{wh.root}/rejects/players")
-    wh.append_new(good, NORMALIZED, "players")
-    wh.append_new(good, STAR, "players")
+    loads.load_players(wh, dimensions.player_dimension_raw(f.player_index, f.team_records, season,
+                                                           picture_template))
     return dimensions.player_dimension(f.player_index, f.team_records, season, picture_template)
 
 

@@ -42,3 +42,36 @@ def test_create_warehouse_schema_declares_every_table(spark, sf_dir, tmp_path):
     assert teams.row_count == 30
     keys = {r.column_name for r in cat.filter("layer = 'star' AND table_name = 'boxscores' AND is_key").collect()}
     assert keys == {"game_id", "player_id"}
+
+
+def test_initial_load_and_migration_write_both_layers(spark, sf_dir, tmp_path):
+    from courtlake.plans import games
+    from courtlake.warehouse.store import Warehouse
+    root = str(tmp_path / "wh")
+    stats = jobs.migrate_star_team_stats(spark, sf_dir, warehouse_dir=root)
+    assert_matches_sql(stats, sf_dir, games.MIGRATE_STAR_TEAM_STATS_SQL)
+    wh = Warehouse(spark, root)
+    assert wh.count("star", "teams") == 30
+    assert wh.count("star", "team_game_stats") == stats.count()
+    star_games = wh.read("star", "games")
+    assert star_games.filter("home_team_id IS NULL OR visiting_team_id IS NULL").count() == 0
+    assert star_games.count() == wh.count("normalized", "home_visiting_team")
+    rejected = spark.read.parquet(f"{root}/rejects/games")
+    assert rejected.count() + wh.count("normalized", "games") == \
+        stats.select("game_id").distinct().count()
+    assert wh.count("star", "players") == wh.count("normalized", "players")
+
+
+def test_location_load_writes_five_normalized_tables(spark, sf_dir, tmp_path):
+    from courtlake.warehouse.loads import LOCATION_ATTRIBUTES
+    from courtlake.warehouse.store import Warehouse
+    root = str(tmp_path / "wh")
+    star = jobs.load_shot_locations(spark, sf_dir, root)
+    wh = Warehouse(spark, root)
+    n = star.count()
+    for attribute in LOCATION_ATTRIBUTES:
+        t = wh.read("normalized", attribute)
+        assert t.count() == n
+        assert t.select("loc_x", "loc_y").distinct().count() == n
+    assert spark.read.parquet(f"{root}/reports/location_zone_conflicts").count() == \
+        jobs.location_zone_conflicts(spark, sf_dir).count()
