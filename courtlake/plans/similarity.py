@@ -4,10 +4,9 @@ Each player is a vector: his share of shots in each basic zone, then his per-gam
 rebounds, assists, steals and blocks as z-scores.  Vectors are projected onto their first two
 principal components and binned in a square grid.  A projection never lengthens a distance,
 so every player within distance R of a player lies in the grid cells within R of his cell.
-Round r compares each unresolved player only with players in the cells around his own; a
-player is resolved once his k-th nearest distance is at most the radius searched, and the
-rest search a doubled radius, until everyone is resolved.  The answer is exact, and pairs are
-formed only between nearby players.
+Each player is compared only with players in the cells around his own, first the adjacent
+ones, then (if needed) exactly as far as his k-th distance found so far requires.  The answer
+is exact, and pairs are formed only between players near each other on the grid.
 """
 
 from __future__ import annotations
@@ -52,8 +51,31 @@ def _distance(a, b):
     return F.sqrt(sq)
 
 
+def _top_k(probes: DataFrame, grid: DataFrame, want: int) -> DataFrame:
+    """Exact distances from each probing player to every player in the probed cells; best ``want``."""
+    pairs = probes.join(grid, ["cx", "cy"]).filter(F.col("a") != F.col("player_id")).select(
+        "a", F.col("player_id").alias("b"), _distance(F.col("fa"), F.col("features")).alias("distance"))
+    w = Window.partitionBy("a").orderBy("distance", "b")
+    return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= want)
+
+
+def _probe(players: DataFrame, radius, bounds) -> DataFrame:
+    """Each player with every grid cell within ``radius`` cells of his own, clamped to the grid."""
+    lo_x, hi_x, lo_y, hi_y = bounds
+    xs = F.sequence(F.greatest(F.col("cx") - radius, F.lit(lo_x)), F.least(F.col("cx") + radius, F.lit(hi_x)))
+    ys = F.sequence(F.greatest(F.col("cy") - radius, F.lit(lo_y)), F.least(F.col("cy") + radius, F.lit(hi_y)))
+    return players.select(F.col("player_id").alias("a"), F.col("features").alias("fa"),
+                          F.explode(xs).alias("cx"), ys.alias("_ys")) \
+        .select("a", "fa", "cx", F.explode("_ys").alias("cy"))
+
+
 def nearest_players(features: DataFrame, k: int = 5) -> DataFrame:
-    """Exact k nearest players of every player (Euclidean), via the pruned grid search."""
+    """Exact k nearest players of every player (Euclidean), via the pruned grid search.
+
+    Round one searches each player's own and neighbouring cells.  The k-th distance found there
+    bounds the true one from above, so a player not yet resolved is searched once more, within
+    exactly the radius that bound needs; two rounds always suffice.
+    """
     vec = features.withColumn("v", array_to_vector("features"))
     pca = PCA(k=2, inputCol="v", outputCol="pc").fit(vec)
     proj = materialize(pca.transform(vec).select("player_id", "features", vector_to_array("pc").alias("pc"))
@@ -65,37 +87,24 @@ def nearest_players(features: DataFrame, k: int = 5) -> DataFrame:
             [], "player_id string, rank int, similar_player_id string, distance double, similarity double")
     span_x, span_y = max(b[1] - b[0], 1e-9), max(b[3] - b[2], 1e-9)
     cell = max(math.sqrt(span_x * span_y * PLAYERS_PER_CELL / n), 1e-9)
-    max_radius = int(math.ceil(max(span_x, span_y) / cell)) + 1
+    bounds = (math.floor(b[0] / cell), math.floor(b[1] / cell), math.floor(b[2] / cell), math.floor(b[3] / cell))
+    grid_radius = max(bounds[1] - bounds[0], bounds[3] - bounds[2])
     grid = materialize(proj.select("player_id", "features", F.floor(F.col("px") / cell).alias("cx"),
                                    F.floor(F.col("py") / cell).alias("cy")))
     want = min(k, n - 1)
-    pending = grid
-    found = []
-    radius = 1
-    while True:
-        offsets = F.sequence(F.lit(-radius), F.lit(radius))
-        probes = pending.select(F.col("player_id").alias("a"), F.col("features").alias("fa"),
-                                "cx", "cy", F.explode(offsets).alias("dx")) \
-            .select("a", "fa", "cx", "cy", "dx", F.explode(offsets).alias("dy")) \
-            .select("a", "fa", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
-        pairs = probes.join(grid, ["cx", "cy"]).filter(F.col("a") != F.col("player_id")).select(
-            "a", F.col("player_id").alias("b"), _distance(F.col("fa"), F.col("features")).alias("distance"))
-        w = Window.partitionBy("a").orderBy("distance", "b")
-        top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= want)
-        kth = top.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("dk"))
-        covers_all = radius >= max_radius
-        ok = kth.filter((F.col("n") >= want) & ((F.col("dk") <= radius * cell) | F.lit(covers_all)))
-        # A round's results are kept in memory; the rounds are at most log2(grid span).
-        top = top.persist()
-        ok = ok.select("a").persist()
-        found.append(top.join(ok, "a", "left_semi"))
-        pending = pending.join(ok.select(F.col("a").alias("player_id")), "player_id", "left_anti").persist()
-        if covers_all or pending.limit(1).count() == 0:
-            break
-        radius *= 2
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
+    first = materialize(_top_k(_probe(grid, F.lit(1), bounds), grid, want))
+    kth = first.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("dk"))
+    resolved = kth.filter((F.col("n") >= want) & (F.col("dk") <= cell)).select("a")
+    # The radius that the k-th distance found so far needs (the whole grid if fewer were found).
+    # Everyone else, including players with nobody in the adjacent cells, searches again.
+    need = grid.select("player_id").join(kth.withColumnRenamed("a", "player_id"), "player_id", "left") \
+        .join(resolved.withColumnRenamed("a", "player_id"), "player_id", "left_anti").select(
+            "player_id",
+            F.when(F.col("n").isNull() | (F.col("n") < want), F.lit(grid_radius))
+             .otherwise(F.least(F.ceil(F.col("dk") / cell), F.lit(grid_radius))).cast("int").alias("r"))
+    again = grid.join(need, "player_id")
+    second = _top_k(_probe(again, F.col("r"), bounds), grid, want)
+    out = first.join(resolved, "a", "left_semi").unionByName(second)
     return out.select(F.col("a").alias("player_id"), F.col("rank").cast("int"),
                       F.col("b").alias("similar_player_id"), "distance",
                       (1.0 / (1.0 + F.col("distance"))).alias("similarity"))
