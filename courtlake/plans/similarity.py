@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.operators.relational import keep_known
-from courtlake.warehouse.store import materialize
 
 PRODUCTION = (("pts", "points"), ("reb", "reboundsTotal"), ("ast", "assists"), ("stl", "steals"),
               ("blk", "blocks"))
@@ -78,8 +77,9 @@ def nearest_players(features: DataFrame, k: int = 5) -> DataFrame:
     """
     vec = features.withColumn("v", array_to_vector("features"))
     pca = PCA(k=2, inputCol="v", outputCol="pc").fit(vec)
-    proj = materialize(pca.transform(vec).select("player_id", "features", vector_to_array("pc").alias("pc"))
-                       .select("player_id", "features", F.col("pc")[0].alias("px"), F.col("pc")[1].alias("py")))
+    # One vector per player: the projection, grid and first round are small and kept in memory.
+    proj = pca.transform(vec).select("player_id", "features", vector_to_array("pc").alias("pc")) \
+        .select("player_id", "features", F.col("pc")[0].alias("px"), F.col("pc")[1].alias("py")).persist()
     b = proj.agg(F.min("px"), F.max("px"), F.min("py"), F.max("py"), F.count(F.lit(1))).first()
     n = b[4]
     if n < 2:
@@ -89,10 +89,10 @@ def nearest_players(features: DataFrame, k: int = 5) -> DataFrame:
     cell = max(math.sqrt(span_x * span_y * PLAYERS_PER_CELL / n), 1e-9)
     bounds = (math.floor(b[0] / cell), math.floor(b[1] / cell), math.floor(b[2] / cell), math.floor(b[3] / cell))
     grid_radius = max(bounds[1] - bounds[0], bounds[3] - bounds[2])
-    grid = materialize(proj.select("player_id", "features", F.floor(F.col("px") / cell).alias("cx"),
-                                   F.floor(F.col("py") / cell).alias("cy")))
+    grid = proj.select("player_id", "features", F.floor(F.col("px") / cell).alias("cx"),
+                       F.floor(F.col("py") / cell).alias("cy")).persist()
     want = min(k, n - 1)
-    first = materialize(_top_k(_probe(grid, F.lit(1), bounds), grid, want))
+    first = _top_k(_probe(grid, F.lit(1), bounds), grid, want).persist()
     kth = first.groupBy("a").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("dk"))
     resolved = kth.filter((F.col("n") >= want) & (F.col("dk") <= cell)).select("a")
     # The radius that the k-th distance found so far needs (the whole grid if fewer were found).
