@@ -702,3 +702,8 @@ def shot_location_clusters(spark: SparkSession, feed_dir: str, k: int = 5) -> Da
 def team_four_factors(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Effective shooting, turnover, offensive-rebound and free-throw rates per team game."""
     return games.team_four_factors(_final_rows(Feeds(spark, feed_dir)))
+
+
+def player_game_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Game score of each played player game and its rank within the game."""
+    return boxscores.player_game_scores(_player_rows(Feeds(spark, feed_dir)))

@@ -565,3 +565,44 @@ SELECT r.GAME_ID AS game_id, CAST(r.TEAM_ID AS VARCHAR) AS team_id, r.PTS AS log
        COALESCE(r.PTS = 3 * r.FG3M + 2 * (r.FGM - r.FG3M) + r.FTM AND r.PTS = sp.box_pts, false) AS ok
 FROM final_rows r LEFT JOIN sp ON sp.game_id = r.GAME_ID AND sp.side_team_id = r.TEAM_ID
 """
+
+
+# Game score weights (Hollinger's published formula), in tenths so the sum is exact:
+# points, field goals made and attempted, offensive and defensive rebounds, steals, assists,
+# blocks, personal fouls, turnovers; missed free throws weigh -4.
+GAME_SCORE_TENTHS = (
+    ("points", 10), ("fieldGoalsMade", 4), ("fieldGoalsAttempted", -7),
+    ("reboundsOffensive", 7), ("reboundsDefensive", 3), ("steals", 10), ("assists", 7),
+    ("blocks", 7), ("foulsPersonal", -4), ("turnovers", -10),
+)
+MISSED_FREE_THROW_TENTHS = -4
+
+
+def player_game_scores(rows: DataFrame) -> DataFrame:
+    """Game score of every played player game, and its rank among that game's players.
+
+    The score is summed in integer tenths, so it is exact; the rank window holds one game.
+    """
+    s = "p.statistics."
+    tenths = sum((F.col(s + field).cast("bigint") * weight for field, weight in GAME_SCORE_TENTHS), F.lit(0)) \
+        + (F.col(s + "freeThrowsAttempted") - F.col(s + "freeThrowsMade")) * MISSED_FREE_THROW_TENTHS
+    played = rows.filter(F.col("p.played") == "1").select(
+        "game_id", "player_id", F.col(s + "points").cast("int").alias("pts"), tenths.alias("_t"))
+    w = Window.partitionBy("game_id").orderBy(F.col("_t").desc(), "player_id")
+    return played.select("game_id", "player_id", "pts", (F.col("_t") / 10.0).alias("game_score"),
+                         F.row_number().over(w).cast("int").alias("game_rank"))
+
+
+PLAYER_GAME_SCORES_SQL = PLAYER_GAME_ROWS_CTE + """,
+g AS (
+  SELECT game_id, player_id, CAST(p.statistics.points AS INTEGER) AS pts,
+         CAST(10 * p.statistics.points + 4 * p.statistics.fieldGoalsMade - 7 * p.statistics.fieldGoalsAttempted
+              - 4 * (p.statistics.freeThrowsAttempted - p.statistics.freeThrowsMade)
+              + 7 * p.statistics.reboundsOffensive + 3 * p.statistics.reboundsDefensive
+              + 10 * p.statistics.steals + 7 * p.statistics.assists + 7 * p.statistics.blocks
+              - 4 * p.statistics.foulsPersonal - 10 * p.statistics.turnovers AS BIGINT) AS t
+  FROM rows WHERE p.played = '1')
+SELECT game_id, player_id, pts, t / 10.0 AS game_score,
+       CAST(row_number() OVER (PARTITION BY game_id ORDER BY t DESC, player_id) AS INTEGER) AS game_rank
+FROM g
+"""

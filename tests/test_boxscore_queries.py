@@ -20,6 +20,7 @@ CASES = [
     ("load_boxscores", boxscores.LOAD_BOXSCORES_SQL),
     ("load_injury_report", boxscores.LOAD_INJURY_REPORT_SQL),
     ("player_team_spells", boxscores.PLAYER_TEAM_SPELLS_SQL),
+    ("player_game_scores", boxscores.PLAYER_GAME_SCORES_SQL),
 ]
 
 
