@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.functions.stats import as_id, home_marker
+from courtlake.functions.stats import as_id, home_marker, pct, ratio, rebounds, team_points
 from courtlake.operators.relational import keep_known, latest_per_key
 from courtlake.plans.dimensions import league_abbreviations
 
@@ -128,7 +128,6 @@ def team_standings(rows: DataFrame, season_id: str = "22024") -> DataFrame:
 
 def team_stats_computed(rows: DataFrame, legacy: bool = False) -> DataFrame:
     """Per team game: percentages, rebounds and points recomputed from counts."""
-    from courtlake.functions.stats import pct, rebounds, team_points
     return rows.select(
         F.col("GAME_ID").alias("game_id"), as_id("TEAM_ID").alias("team_id"),
         pct("FGM", "FGA").alias("fg_pct"), pct("FG3M", "FG3A").alias("fg3_pct"),
@@ -138,7 +137,6 @@ def team_stats_computed(rows: DataFrame, legacy: bool = False) -> DataFrame:
 
 def team_efficiency(rows: DataFrame) -> DataFrame:
     """Possessions, offensive and defensive rating and pace per team game."""
-    from courtlake.functions.stats import ratio
     g = _paired_games(rows)
 
     def poss(side):
@@ -200,7 +198,6 @@ def season_games(rows: DataFrame, start=SEASON_START, end=SEASON_END) -> DataFra
 def star_team_stats(rows: DataFrame, start=SEASON_START, end=SEASON_END,
                     legacy: bool = False) -> DataFrame:
     """Star-layer team game stats: copied counts plus measures recomputed from them."""
-    from courtlake.functions.stats import pct, rebounds, team_points
     kept = in_dates(rows, start, end)
     small = [("FGM", "fgm"), ("FGA", "fga"), ("FG3M", "fg3m"), ("FG3A", "fg3a"), ("FTM", "ftm"),
              ("FTA", "fta"), ("OREB", "oreb"), ("DREB", "dreb"), ("AST", "ast"), ("STL", "stl"),
@@ -222,7 +219,6 @@ def games_with_sides(rows: DataFrame) -> DataFrame:
 
 def reconcile_team_points(rows: DataFrame, side_points: DataFrame) -> DataFrame:
     """Game-log points against points recomputed from counts and the boxscore side's sum."""
-    from courtlake.functions.stats import team_points
     sp = side_points.select(F.col("game_id").alias("_sp_game"),
                             F.col("side_team_id").alias("_sp_team"), "box_pts")
     j = rows.join(sp, (F.col("GAME_ID") == F.col("_sp_game"))
@@ -384,7 +380,6 @@ def team_four_factors(rows: DataFrame) -> DataFrame:
     orb_rate = OREB / (OREB + opponent DREB); ft_rate = FTM / FGA.  Two-sided games only
     (the rebounding rate needs the opponent's line); a zero denominator gives null.
     """
-    from courtlake.functions.stats import ratio
     g = _paired_games(rows)
 
     def line(me, other):

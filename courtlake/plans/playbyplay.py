@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.functions.stats import as_id, elapsed_seconds, split_score
+from courtlake.operators.payloads import decode_rows, first_result_set
 from courtlake.operators.relational import join_dim
 from courtlake.schemas import PBP_FIELDS
 
@@ -32,17 +33,9 @@ def _first_set(pbp: DataFrame) -> DataFrame:
 
 def _explode_rows(payloads: DataFrame, keep: str) -> DataFrame:
     """One row per payload row with the fields by name; ``keep`` is 'equal' or 'long_enough'."""
-    with_pos = payloads.select(
-        "game_id", "fetched_at", F.col("_rs.headers").alias("_h"),
-        *[F.array_position(F.col("_rs.headers"), name).cast("int").alias(f"_p_{name}") for name in PBP_FIELDS],
-        F.posexplode("_rs.rowSet").alias("_i", "_row"))
-    n, size = F.size("_h"), F.size("_row")
-    ok = (size == n) if keep == "equal" else (size >= n)
-    rows = with_pos.filter(ok)
-    return rows.select(
-        "game_id", "fetched_at", (F.col("_i") + 1).cast("int").alias("row_ord"),
-        *[F.when(F.col(f"_p_{name}") > 0, F.element_at("_row", F.col(f"_p_{name}"))).alias(_field_name(name))
-          for name in PBP_FIELDS])
+    headers, rows = first_result_set()
+    return decode_rows(payloads, headers, rows, PBP_FIELDS, ["game_id", "fetched_at"],
+                       {"GAME_ID": PAYLOAD_GAME_ID}, min_length_only=(keep != "equal"))
 
 
 def decode_payloads(pbp: DataFrame) -> DataFrame:

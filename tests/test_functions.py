@@ -85,3 +85,17 @@ def test_leading_zero_game_ids_survive_csv(spark, tmp_path):
     path = files.write_csv(df, str(tmp_path / "c"))
     back = files.read_csv(spark, path, "GAME_ID string, PLAYER_NAME string").collect()
     assert [tuple(r) for r in back] == [("0000000007", 'a, "quoted" name')]
+
+
+def test_decode_rows_reads_both_envelopes_by_name(spark):
+    from courtlake.operators.payloads import decode_rows, first_result_set, flat_envelope
+    # Made-up payloads: the same two rows under two header orders, one ragged row.
+    flat = spark.createDataFrame(
+        [("a", ["X", "Y"], [["1", "2"], ["3", "4"], ["5"]]), ("b", ["Y", "X"], [["2", "1"]])],
+        "k string, headers array<string>, data array<array<string>>")
+    h, r = flat_envelope()
+    got = sorted(tuple(x) for x in decode_rows(flat, h, r, ["X", "Y", "Z"], ["k"]).collect())
+    assert got == [("a", 1, "1", "2", None), ("a", 2, "3", "4", None), ("b", 1, "1", "2", None)]
+    nested = flat.select("k", F.array(F.struct(F.col("headers"), F.col("data").alias("rowSet"))).alias("resultSets"))
+    h2, r2 = first_result_set()
+    assert sorted(tuple(x) for x in decode_rows(nested, h2, r2, ["X", "Y", "Z"], ["k"]).collect()) == got
