@@ -7,11 +7,33 @@ them in a fresh folder under the session's checkpoint directory unless given one
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlake.plans import boxscores, dimensions, games
+from courtlake import schemas
+from courtlake.plans import (
+    boxscores,
+    clusters,
+    dimensions,
+    games,
+    merges,
+    models,
+    playbyplay,
+    quality,
+    ratings,
+    shots,
+    similarity,
+    star,
+)
+from courtlake.session import new_run_dir
+from courtlake.sources import files
 from courtlake.sources.feeds import Feeds
+from courtlake.streaming import feeds as streams
+from courtlake.warehouse import loads, refresh
+from courtlake.warehouse.store import Warehouse, materialize
+from courtlake.warehouse.tables import NORMALIZED, STAR, TABLES
 
 
 def _player_rows(f: Feeds, full: bool = False) -> DataFrame:
@@ -112,7 +134,6 @@ def boxscores_computed(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def load_boxscores(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Final boxscore lines of known players, mapped by name and written to both layers."""
-    from courtlake.warehouse import loads
     wh = _warehouse(spark, warehouse_dir)
     loads.load_both(wh, boxscores.boxscore_lines(_known_lines(Feeds(spark, feed_dir))), "boxscores")
     return wh.read("star", "boxscores")
@@ -120,7 +141,6 @@ def load_boxscores(spark: SparkSession, feed_dir: str, warehouse_dir: str | None
 
 def load_injury_report(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Availability of every known listed player in each final boxscore, written to both layers."""
-    from courtlake.warehouse import loads
     wh = _warehouse(spark, warehouse_dir)
     loads.load_both(wh, boxscores.injury_lines(_known_lines(Feeds(spark, feed_dir), full=True)), "injury_report")
     return wh.read("star", "injury_report")
@@ -170,7 +190,6 @@ def load_season_games(spark: SparkSession, feed_dir: str, start=games.SEASON_STA
     Writes the normalized games, home_visiting_team and team game stats tables; games lacking
     a side are set aside with a reason instead of entering the games table.
     """
-    from courtlake.warehouse import loads
     lines = games.season_games(_final_rows(Feeds(spark, feed_dir)), start, end)
     loads.load_season_games(_warehouse(spark, warehouse_dir), lines)
     return lines
@@ -182,7 +201,6 @@ def migrate_star_team_stats(spark: SparkSession, feed_dir: str, legacy: bool = F
 
     Returns the migrated team game stats: counts plus recomputed percentages, rebounds, points.
     """
-    from courtlake.warehouse import loads
     f = Feeds(spark, feed_dir)
     wh = _warehouse(spark, warehouse_dir)
     loads.load_teams(wh, f.team_records)
@@ -206,76 +224,63 @@ def null_violation_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def team_srs_ratings(spark: SparkSession, feed_dir: str, season_id: str = "22024") -> DataFrame:
     """Margin-based ratings adjusted for opponent strength, per team."""
-    from courtlake.plans import ratings
     rows = _final_rows(Feeds(spark, feed_dir)).filter(F.col("SEASON_ID") == season_id)
     results = games.game_results(rows).withColumn("season", F.lit(season_id))
     return ratings.team_srs_ratings(results).drop("season")
 
 
 def _shots(f: Feeds) -> DataFrame:
-    from courtlake.plans import shots
     return shots.dedup_shots(f.shot_chart)
 
 
 def _known_shots(f: Feeds) -> DataFrame:
-    from courtlake.plans import shots
     return shots.known_shots(_shots(f), _known(f))
 
 
 def _locations(f: Feeds) -> DataFrame:
-    from courtlake.plans import shots
     return shots.location_dimension(f.shot_chart)
 
 
 def shooting_by_zone(spark: SparkSession, feed_dir: str, player_id: str | None = None) -> DataFrame:
     """Attempts, makes and percentage per player by zone area and range."""
-    from courtlake.plans import shots
     f = Feeds(spark, feed_dir)
     return shots.shooting_by_zone(_known_shots(f), _locations(f), player_id)
 
 
 def shot_chart_detail(spark: SparkSession, feed_dir: str, game_id: str | None = None) -> DataFrame:
     """Every shot of known players with name, position, zones and result."""
-    from courtlake.plans import shots
     f = Feeds(spark, feed_dir)
     return shots.shot_chart_detail(_known_shots(f), _locations(f), _known(f), game_id)
 
 
 def shot_density(spark: SparkSession, feed_dir: str, cell: int = 10) -> DataFrame:
     """Shot counts per grid cell per game and player."""
-    from courtlake.plans import shots
     return shots.shot_density(_known_shots(Feeds(spark, feed_dir)), cell)
 
 
 def team_fg_percentages(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Team shooting per game from the shot attempts."""
-    from courtlake.plans import shots
     return shots.team_fg_percentages(_shots(Feeds(spark, feed_dir)))
 
 
 def court_region_tags(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every shot tagged with its drawn-court region."""
-    from courtlake.plans import shots
     return shots.court_region_tags(_shots(Feeds(spark, feed_dir)))
 
 
 def player_zone_vs_league(spark: SparkSession, feed_dir: str, min_attempts: int = 1) -> DataFrame:
     """Player against league percentage per basic zone."""
-    from courtlake.plans import shots
     f = Feeds(spark, feed_dir)
     return shots.player_zone_vs_league(_shots(f), _locations(f), _known(f), min_attempts)
 
 
 def shot_distance_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Attempts and makes per player by shot distance."""
-    from courtlake.plans import shots
     return shots.shot_distance_profile(_known_shots(Feeds(spark, feed_dir)))
 
 
 def load_shot_events(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The shot-attempt fact for known shooters, written to both layers."""
-    from courtlake.plans import shots
-    from courtlake.warehouse import loads
     f = Feeds(spark, feed_dir)
     wh = _warehouse(spark, warehouse_dir)
     loads.load_both(wh, shots.shot_events(f.shot_chart, _known(f)), "game_events")
@@ -285,8 +290,6 @@ def load_shot_events(spark: SparkSession, feed_dir: str, warehouse_dir: str | No
 def load_shot_locations(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The court-location dimension from all shot rows: the star table, the five normalized
     attribute tables, and a report of locations with conflicting zone labels."""
-    from courtlake.plans import shots
-    from courtlake.warehouse import loads
     f = Feeds(spark, feed_dir)
     wh = _warehouse(spark, warehouse_dir)
     loads.load_shot_locations(wh, _locations(f), shots.location_zone_conflicts(f.shot_chart))
@@ -295,50 +298,42 @@ def load_shot_locations(spark: SparkSession, feed_dir: str, warehouse_dir: str |
 
 def location_zone_conflicts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Locations with more than one zone attribute tuple."""
-    from courtlake.plans import shots
     return shots.location_zone_conflicts(Feeds(spark, feed_dir).shot_chart)
 
 
 def make_streaks(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Longest make and miss runs per player per game."""
-    from courtlake.plans import shots
     return shots.make_streaks(_shots(Feeds(spark, feed_dir)))
 
 
 def player_shot_share(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each player's share of his team's attempts per game."""
-    from courtlake.plans import shots
     return shots.player_shot_share(_shots(Feeds(spark, feed_dir)))
 
 
 def shot_distance_percentiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Approximate distance percentiles per basic zone."""
-    from courtlake.plans import shots
     return shots.shot_distance_percentiles(_shots(Feeds(spark, feed_dir)))
 
 
 def approx_distinct_shooters(spark: SparkSession, feed_dir: str, approx: bool = False) -> DataFrame:
     """Distinct shooters per team and league-wide."""
-    from courtlake.plans import shots
     return shots.distinct_shooters(Feeds(spark, feed_dir).shot_chart, approx)
 
 
 def approx_top_locations(spark: SparkSession, feed_dir: str, k: int = 20) -> DataFrame:
     """The k most-shot court locations."""
-    from courtlake.plans import shots
     return shots.top_locations(_shots(Feeds(spark, feed_dir)), k)
 
 
 def reconcile_shots_boxscores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Shot-chart field goals against final boxscore lines, differences only."""
-    from courtlake.plans import shots
     f = Feeds(spark, feed_dir)
     return shots.reconcile_shots_boxscores(_shots(f), boxscores.final_player_lines(f.boxscore_stats))
 
 
 def shot_make_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Made-shot probability per shot from a model trained on games not held out."""
-    from courtlake.plans import models
     return models.shot_make_model(_shots(Feeds(spark, feed_dir)))
 
 
@@ -348,39 +343,31 @@ EXPORT_COLUMNS = ("GAME_ID", "GAME_EVENT_ID", "PLAYER_ID", "PLAYER_NAME", "TEAM_
 
 def export_shots_csv(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every raw shot row to CSV with a header, then read it back with the feed schema."""
-    from courtlake import schemas
-    from courtlake.session import new_run_dir
-    from courtlake.sources import files
     path = out_dir or new_run_dir(spark, "shots-csv")
     files.write_csv(Feeds(spark, feed_dir).shot_chart, path)
     return files.read_csv(spark, path, schemas.FEED_DDL["shot_chart"]).select(*EXPORT_COLUMNS)
 
 
 def _events(f: Feeds) -> DataFrame:
-    from courtlake.plans import playbyplay
     return playbyplay.usable_events(f.pbp_payloads)
 
 
 def _timeline(f: Feeds) -> DataFrame:
-    from courtlake.plans import playbyplay
     return playbyplay.score_timeline(_events(f))
 
 
 def decode_pbp_payloads(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every successful play-by-play fetch decoded into named-column event rows."""
-    from courtlake.plans import playbyplay
     return playbyplay.decode_payloads(Feeds(spark, feed_dir).pbp_payloads)
 
 
 def quarantine_bad_payloads(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Failed or malformed play-by-play fetches and ragged rows, with reasons."""
-    from courtlake.plans import playbyplay
     return playbyplay.quarantine(Feeds(spark, feed_dir).pbp_payloads)
 
 
 def load_score_timeline(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each game's score timeline from its usable play-by-play payload, written to both layers."""
-    from courtlake.warehouse import loads
     wh = _warehouse(spark, warehouse_dir)
     loads.load_both(wh, _timeline(Feeds(spark, feed_dir)), "score_timeline")
     return wh.read("star", "score_timeline")
@@ -388,25 +375,21 @@ def load_score_timeline(spark: SparkSession, feed_dir: str, warehouse_dir: str |
 
 def lead_tracker(spark: SparkSession, feed_dir: str, game_id: str | None = None) -> DataFrame:
     """Margin and leader at each score change on a game-time axis."""
-    from courtlake.plans import playbyplay
     return playbyplay.lead_tracker(_timeline(Feeds(spark, feed_dir)), game_id)
 
 
 def lead_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Lead changes, ties and largest leads per game."""
-    from courtlake.plans import playbyplay
     return playbyplay.lead_changes(_timeline(Feeds(spark, feed_dir)))
 
 
 def period_line_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Points per side per period."""
-    from courtlake.plans import playbyplay
     return playbyplay.period_line_scores(_events(Feeds(spark, feed_dir)))
 
 
 def reconcile_final_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Last play-by-play score against final game-log points."""
-    from courtlake.plans import playbyplay
     f = Feeds(spark, feed_dir)
     return playbyplay.reconcile_final_scores(_events(f), _final_rows(f))
 
@@ -416,8 +399,6 @@ def load_home_visiting(spark: SparkSession, feed_dir: str, warehouse_dir: str |
 
     Written to the normalized home_visiting_team table.
     """
-    from courtlake.plans import playbyplay
-    from courtlake.warehouse.store import materialize
     f = Feeds(spark, feed_dir)
     wh = _warehouse(spark, warehouse_dir)
     sides = materialize(playbyplay.home_visiting(_known_lines(f), _known(f), _events(f)))
@@ -427,22 +408,17 @@ def load_home_visiting(spark: SparkSession, feed_dir: str, warehouse_dir: str |
 
 def clutch_shooting(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Field-goal shooting per player in clutch time."""
-    from courtlake.plans import playbyplay
     f = Feeds(spark, feed_dir)
     return playbyplay.clutch_shooting(_known_shots(f), _events(f))
 
 
 def _warehouse(spark: SparkSession, warehouse_dir: str | None):
-    from courtlake.session import new_run_dir
-    from courtlake.warehouse.store import Warehouse
     return Warehouse(spark, warehouse_dir or new_run_dir(spark, "warehouse")).create()
 
 
 def load_team_dimension(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None,
                         logo_template: str = dimensions.DEFAULT_LOGO_TEMPLATE) -> DataFrame:
     """Normalize the team list into the warehouse and return the star team dimension."""
-    from courtlake.warehouse import loads
-    from courtlake.warehouse.tables import NORMALIZED, STAR
     wh = _warehouse(spark, warehouse_dir)
     loads.load_teams(wh, Feeds(spark, feed_dir).team_records, logo_template)
     star = dimensions.star_teams(wh.read(NORMALIZED, "teams"), wh.read(NORMALIZED, "team_cities"),
@@ -455,7 +431,6 @@ def load_player_dimension(spark: SparkSession, feed_dir: str, warehouse_dir: str
                           season: str = dimensions.DEFAULT_SEASON,
                           picture_template: str = dimensions.DEFAULT_PICTURE_TEMPLATE) -> DataFrame:
     """Current players on league teams, written to both layers; violating rows go to a side table."""
-    from courtlake.warehouse import loads
     f = Feeds(spark, feed_dir)
     wh = _warehouse(spark, warehouse_dir)
     loads.load_players(wh, dimensions.player_dimension_raw(f.player_index, f.team_records, season,
@@ -465,20 +440,17 @@ def load_player_dimension(spark: SparkSession, feed_dir: str, warehouse_dir: str
 
 def conform_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Player dimension values that break the declared types or lengths."""
-    from courtlake.plans import quality
     f = Feeds(spark, feed_dir)
     return quality.conform_violations(dimensions.player_dimension_raw(f.player_index, f.team_records))
 
 
 def duplicate_key_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Natural-key values repeated in each landed feed."""
-    from courtlake.plans import quality
     return quality.duplicate_key_report(Feeds(spark, feed_dir))
 
 
 def orphan_reference_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Child key values with no parent row between landed feeds."""
-    from courtlake.plans import quality
     return quality.orphan_reference_report(Feeds(spark, feed_dir))
 
 
@@ -489,8 +461,6 @@ def player_dimension_history(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def _refreshed(spark: SparkSession, feed_dir: str, warehouse_dir: str | None, upto: str, **kw):
     """A warehouse refreshed from empty through step ``upto``."""
-    import datetime as dt
-    from courtlake.warehouse import refresh
     wh = _warehouse(spark, warehouse_dir)
     f = Feeds(spark, feed_dir)
     as_of = kw.get("as_of", refresh.DEFAULT_AS_OF)
@@ -515,7 +485,6 @@ def _refreshed(spark: SparkSession, feed_dir: str, warehouse_dir: str | None, up
 def refresh_games(spark: SparkSession, feed_dir: str, as_of=None, lookback_days: int = 0,
                   warehouse_dir: str | None = None) -> DataFrame:
     """New games after the latest loaded date, up to ``as_of`` (games table after the run)."""
-    from courtlake.warehouse import refresh
     wh = _refreshed(spark, feed_dir, warehouse_dir, "games", as_of=as_of or refresh.DEFAULT_AS_OF,
                     lookback_days=lookback_days)
     return wh.read("star", "games")
@@ -549,25 +518,21 @@ def refresh_shot_events(spark: SparkSession, feed_dir: str, max_games: int | Non
 def nightly_refresh(spark: SparkSession, feed_dir: str, as_of=None,
                     warehouse_dir: str | None = None) -> DataFrame:
     """Run the five refresh steps in order and report each target table's row count."""
-    from courtlake.warehouse import refresh
     wh = _refreshed(spark, feed_dir, warehouse_dir, "game_events", as_of=as_of or refresh.DEFAULT_AS_OF)
     return refresh.table_counts(wh)
 
 
 def backlog_report(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Loaded games still waiting in each step after a full refresh."""
-    from courtlake.warehouse import refresh
     return refresh.backlog(_refreshed(spark, feed_dir, warehouse_dir, "game_events"))
 
 
 def shot_worklist(spark: SparkSession, feed_dir: str, max_games: int | None = None) -> DataFrame:
     """Shot requests (game, player, team) still needed, capped to whole games."""
-    from courtlake.warehouse import refresh
     return refresh.shot_worklist(Feeds(spark, feed_dir), max_games=max_games)
 
 
 def _stream_dirs(spark: SparkSession, warehouse_dir: str | None, checkpoint_dir: str | None):
-    from courtlake.session import new_run_dir
     root = warehouse_dir or new_run_dir(spark, "stream")
     return root, checkpoint_dir or f"{root}/_checkpoints"
 
@@ -575,7 +540,6 @@ def _stream_dirs(spark: SparkSession, warehouse_dir: str | None, checkpoint_dir:
 def stream_shot_events(spark: SparkSession, feed_dir: str, landing_dir: str | None = None,
                        warehouse_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Shot attempts loaded by a file stream over the landed shot chart (events table after it)."""
-    from courtlake.streaming import feeds as streams
     root, ck = _stream_dirs(spark, warehouse_dir, checkpoint_dir)
     wh = _warehouse(spark, root)
     known = _known(Feeds(spark, feed_dir))
@@ -587,7 +551,6 @@ def stream_shot_events(spark: SparkSession, feed_dir: str, landing_dir: str | No
 def stream_score_timeline(spark: SparkSession, feed_dir: str, landing_dir: str | None = None,
                           warehouse_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Score timelines kept current by a stream over landed play-by-play payloads."""
-    from courtlake.streaming import feeds as streams
     root, ck = _stream_dirs(spark, warehouse_dir, checkpoint_dir)
     streams.run_stream(streams.feed_stream(spark, landing_dir or feed_dir, "pbp_payloads", landing_dir is not None),
                        streams.score_timeline_handler(spark, root), f"{ck}/pbp_payloads")
@@ -597,7 +560,6 @@ def stream_score_timeline(spark: SparkSession, feed_dir: str, landing_dir: str |
 def stream_boxscores(spark: SparkSession, feed_dir: str, landing_dir: str | None = None,
                      warehouse_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Final boxscore lines upserted by a stream over landed boxscore documents."""
-    from courtlake.streaming import feeds as streams
     root, ck = _stream_dirs(spark, warehouse_dir, checkpoint_dir)
     known = _known(Feeds(spark, feed_dir))
     streams.run_stream(streams.feed_stream(spark, landing_dir or feed_dir, "boxscore_docs", landing_dir is not None),
@@ -608,7 +570,6 @@ def stream_boxscores(spark: SparkSession, feed_dir: str, landing_dir: str | None
 def stream_live_leads(spark: SparkSession, feed_dir: str, landing_dir: str | None = None,
                       warehouse_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Per-game lead state kept current by a stream over landed play-by-play payloads."""
-    from courtlake.streaming import feeds as streams
     root, ck = _stream_dirs(spark, warehouse_dir, checkpoint_dir)
     streams.run_stream(streams.feed_stream(spark, landing_dir or feed_dir, "pbp_payloads", landing_dir is not None),
                        streams.live_leads_handler(spark, root), f"{ck}/pbp_payloads")
@@ -618,8 +579,6 @@ def stream_live_leads(spark: SparkSession, feed_dir: str, landing_dir: str | Non
 def stream_refresh(spark: SparkSession, feed_dir: str, landing_dir: str | None = None, as_of=None,
                    warehouse_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """The star layer kept current by streams over the landed feeds; row count per table."""
-    from courtlake.streaming import feeds as streams
-    from courtlake.warehouse import refresh
     root, ck = _stream_dirs(spark, warehouse_dir, checkpoint_dir)
     wh = _warehouse(spark, root)
     streams.stream_refresh(spark, landing_dir or feed_dir, wh, ck, as_of or refresh.DEFAULT_AS_OF,
@@ -629,7 +588,6 @@ def stream_refresh(spark: SparkSession, feed_dir: str, landing_dir: str | None =
 
 def adhoc_sql(spark: SparkSession, feed_dir: str, sql: str | None = None) -> DataFrame:
     """Answer a SQL question over the star tables (published as views over the feeds)."""
-    from courtlake.plans import star
     star.register_star_views(spark, feed_dir)
     return spark.sql(sql or star.DEFAULT_QUESTION)
 
@@ -637,15 +595,12 @@ def adhoc_sql(spark: SparkSession, feed_dir: str, sql: str | None = None) -> Dat
 def create_warehouse_schema(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Create every declared table of both layers, load the team and player dimensions into
     them, and return the catalog: one row per column with its type, rules and table row count."""
-    from courtlake.warehouse.tables import TABLES
     root = warehouse_dir
     if root is None:
-        from courtlake.session import new_run_dir
         root = new_run_dir(spark, "warehouse")
     _warehouse(spark, root).create(eager=True)
     load_team_dimension(spark, feed_dir, root)
     load_player_dimension(spark, feed_dir, root)
-    from courtlake.warehouse.store import Warehouse
     wh = Warehouse(spark, root)
     rows = []
     for t in TABLES:
@@ -668,8 +623,6 @@ def create_warehouse_schema(spark: SparkSession, feed_dir: str, warehouse_dir: s
 
 def merge_boxscore_refetches(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Boxscore lines upserted so each game holds its newest final fetch (table after merging)."""
-    from courtlake.plans import merges
-    from courtlake.session import new_run_dir
     root = warehouse_dir or new_run_dir(spark, "merge")
     table = merges.boxscore_line_table(spark, root)
     merges.merge_boxscore_fetches(table, Feeds(spark, feed_dir).boxscore_docs)
@@ -678,7 +631,6 @@ def merge_boxscore_refetches(spark: SparkSession, feed_dir: str, warehouse_dir:
 
 def win_probability_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Home win probability at each score change, trained on finished games."""
-    from courtlake.plans import models, playbyplay
     f = Feeds(spark, feed_dir)
     tracker = playbyplay.lead_tracker(_timeline(f))
     return models.win_probability_model(tracker, games.game_results(_final_rows(f)))
@@ -686,7 +638,6 @@ def win_probability_model(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def player_similarity(spark: SparkSession, feed_dir: str, k: int = 5) -> DataFrame:
     """Each known player's k most similar players by zone mix and per-game production."""
-    from courtlake.plans import shots, similarity
     f = Feeds(spark, feed_dir)
     zoned = shots.with_zones(_known_shots(f), _locations(f))
     played = _player_rows(f).filter(F.col("p.played") == "1")
@@ -695,7 +646,6 @@ def player_similarity(spark: SparkSession, feed_dir: str, k: int = 5) -> DataFra
 
 def shot_location_clusters(spark: SparkSession, feed_dir: str, k: int = 5) -> DataFrame:
     """Up to k shot hot spots per known player: centre and shots of each."""
-    from courtlake.plans import clusters
     return clusters.shot_clusters(_known_shots(Feeds(spark, feed_dir)), k)
 
 
