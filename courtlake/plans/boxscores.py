@@ -317,7 +317,7 @@ def player_team_spells(docs: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect over the landed feeds registered as views).
+# Result SQL: the same results stated in plain SQL (DuckDB dialect, landed feeds as views), used by the tests.
 
 FINAL_BOX_CTE = """
 final_docs AS (

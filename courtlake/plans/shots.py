@@ -265,7 +265,7 @@ def reconcile_shots_boxscores(shots: DataFrame, box_lines: DataFrame) -> DataFra
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect over the landed feeds registered as views).
+# Result SQL: the same results stated in plain SQL (DuckDB dialect, landed feeds as views), used by the tests.
 
 SHOTS_CTE = """
 shots AS (

@@ -65,7 +65,7 @@ def rows_of(df) -> list[tuple]:
 
 
 def assert_matches_sql(df, feed_dir: str, sql: str):
-    """The DataFrame equals the reference SQL's result as a multiset, columns in order."""
+    """The DataFrame equals the SQL statement's result as a multiset, columns in order."""
     con = duck(feed_dir)
     res = con.execute(sql)
     cols = [d[0] for d in res.description]

@@ -25,5 +25,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, name, sql):
+def test_matches_result_sql(spark, sf_dir, name, sql):
     assert_matches_sql(getattr(jobs, name)(spark, sf_dir), sf_dir, sql)
