@@ -317,7 +317,7 @@ def player_team_spells(docs: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Result SQL: the same results stated in plain SQL (DuckDB dialect, landed feeds as views), used by the tests.
+# Result SQL, used by the tests (DuckDB dialect, landed feeds as views).
 
 FINAL_BOX_CTE = """
 final_docs AS (

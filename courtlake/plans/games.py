@@ -244,7 +244,7 @@ def null_violations(game_log: DataFrame, player_index: DataFrame, derived_games:
 
 
 # ---------------------------------------------------------------------------------------
-# Result SQL: the same results stated in plain SQL (DuckDB dialect, landed feeds as views), used by the tests.
+# Result SQL, used by the tests (DuckDB dialect, landed feeds as views).
 
 _PAIRED_CTE = "WITH " + FINAL_ROWS_CTE.strip() + """,
 paired AS (

@@ -228,7 +228,7 @@ def clutch_shooting(shots: DataFrame, events: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Result SQL: the same results stated in plain SQL (DuckDB dialect, landed feeds as views), used by the tests.
+# Result SQL, used by the tests (DuckDB dialect, landed feeds as views).
 
 _FIELDS_SQL = ",\n         ".join(
     f"CASE WHEN list_position(h, '{n}') IS NOT NULL THEN r[list_position(h, '{n}')] END AS {n}"

@@ -101,7 +101,7 @@ def split_conforming(raw: DataFrame, key: str = "player_id") -> tuple[DataFrame,
 
 
 # ---------------------------------------------------------------------------------------
-# Result SQL: the same results stated in plain SQL (DuckDB dialect, landed feeds as views), used by the tests.
+# Result SQL, used by the tests (DuckDB dialect, landed feeds as views).
 
 DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, concat_ws('|', {', '.join(f'CAST({c} AS VARCHAR)' for c in k)}) AS key_value, "

@@ -265,7 +265,7 @@ def reconcile_shots_boxscores(shots: DataFrame, box_lines: DataFrame) -> DataFra
 
 
 # ---------------------------------------------------------------------------------------
-# Result SQL: the same results stated in plain SQL (DuckDB dialect, landed feeds as views), used by the tests.
+# Result SQL, used by the tests (DuckDB dialect, landed feeds as views).
 
 SHOTS_CTE = """
 shots AS (
