@@ -99,3 +99,25 @@ def test_decode_rows_reads_both_envelopes_by_name(spark):
     nested = flat.select("k", F.array(F.struct(F.col("headers"), F.col("data").alias("rowSet"))).alias("resultSets"))
     h2, r2 = first_result_set()
     assert sorted(tuple(x) for x in decode_rows(nested, h2, r2, ["X", "Y", "Z"], ["k"]).collect()) == got
+
+
+def test_pct_equals_exact_rational_half_up_on_generated_pairs(spark):
+    from fractions import Fraction
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.tuples(st.integers(0, 5000), st.integers(0, 5000)), min_size=1, max_size=300))
+    def check(pairs):
+        pairs = [(min(m, a), a) for m, a in pairs]
+        df = spark.createDataFrame(pairs, "m int, a int")
+        got = [r.x for r in df.select(stats.pct("m", "a").alias("x")).collect()]
+        for (m, a), x in zip(pairs, got):
+            if a == 0:
+                assert x is None
+            else:
+                exact = Fraction(m, a) * 100 + Fraction(1, 2)
+                assert x == (exact.numerator // exact.denominator) / 100.0
+
+    check()
