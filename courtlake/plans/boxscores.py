@@ -88,10 +88,12 @@ def final_player_lines(docs: DataFrame) -> DataFrame:
     return flatten_players(final_boxscores(docs))
 
 
-def known_final_lines(docs: DataFrame, player_index: DataFrame, team_records: DataFrame) -> DataFrame:
-    """Final-boxscore lines of known players, any game."""
-    known = dimensions.known_players(player_index, team_records).select("player_id")
-    return keep_known(final_player_lines(docs), known, "player_id")
+def known_final_lines(docs: DataFrame, player_index: DataFrame, team_records: DataFrame,
+                      known: DataFrame | None = None) -> DataFrame:
+    """Final-boxscore lines of known players, any game (``known`` may be passed in precomputed)."""
+    if known is None:
+        known = dimensions.known_players(player_index, team_records)
+    return keep_known(final_player_lines(docs), known.select("player_id"), "player_id")
 
 
 def player_game_rows(docs: DataFrame, game_log: DataFrame, player_index: DataFrame,
