@@ -1,0 +1 @@
+"""Column expressions for basketball statistics."""

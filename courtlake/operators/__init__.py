@@ -1,0 +1 @@
+"""Relational and payload-decoding building blocks shared by the plans."""

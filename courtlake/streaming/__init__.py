@@ -1,0 +1 @@
+"""Structured Streaming loads from landed feed folders."""

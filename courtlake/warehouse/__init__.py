@@ -1,0 +1 @@
+"""Declared warehouse tables, the Parquet store, initial loads and incremental refresh."""
