@@ -72,3 +72,35 @@ def test_stream_refresh_equals_nightly(spark, sf_dir, tmp_path):
         spark.read.parquet(f"{sf_dir}/{name}.parquet").write.parquet(f"{landing}/{name}.parquet")
     out = jobs.stream_refresh(spark, sf_dir, landing_dir=landing, warehouse_dir=str(tmp_path / "wh"))
     assert_matches_sql(out, sf_dir, refresh.NIGHTLY_REFRESH_SQL)
+
+
+def _payload_rows(fetch_hour, scores):
+    import datetime as dt
+    from courtlake import schemas
+    names = list(schemas.PBP_FIELDS)
+    rows = []
+    for i, score in enumerate(scores, start=1):
+        r = {"GAME_ID": "0000000009", "EVENTNUM": str(i), "PERIOD": "1", "PCTIMESTRING": f"11:{59 - i:02d}",
+             "SCORE": score}
+        rows.append([r.get(n) for n in names])
+    return ("0000000009", dt.datetime(2025, 1, 1, fetch_hour), 200, "playbyplay", [("PlayByPlay", names, rows)])
+
+
+def test_newer_payload_replaces_a_game_and_older_one_changes_nothing(spark, tmp_path):
+    from courtlake import schemas
+    ddl = schemas.FEED_DDL["pbp_payloads"]
+    landing = str(tmp_path / "landing")
+    wh, ck = str(tmp_path / "wh"), str(tmp_path / "ck")
+    # Made-up fetches of one game: a live one with two scores, then a fuller one that revised them.
+    live = _payload_rows(1, ["0 - 2", "0 - 4"])
+    full = _payload_rows(3, ["0 - 2", "3 - 2", "3 - 4"])
+    stale = _payload_rows(2, ["0 - 2", "2 - 2"])
+    spark.createDataFrame([live], ddl).write.parquet(f"{landing}/pbp_payloads.parquet/b0")
+    first = jobs.stream_score_timeline(spark, "unused", landing, wh, ck)
+    assert sorted((r.htm_pts, r.vtm_pts) for r in first.collect()) == [(2, 0), (4, 0)]
+    spark.createDataFrame([full], ddl).write.parquet(f"{landing}/pbp_payloads.parquet/b1")
+    second = jobs.stream_score_timeline(spark, "unused", landing, wh, ck)
+    assert sorted((r.htm_pts, r.vtm_pts) for r in second.collect()) == [(2, 0), (2, 3), (4, 3)]
+    spark.createDataFrame([stale], ddl).write.parquet(f"{landing}/pbp_payloads.parquet/b2")
+    third = jobs.stream_score_timeline(spark, "unused", landing, wh, ck)
+    assert sorted((r.htm_pts, r.vtm_pts) for r in third.collect()) == [(2, 0), (2, 3), (4, 3)]
