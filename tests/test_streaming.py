@@ -104,3 +104,33 @@ def test_newer_payload_replaces_a_game_and_older_one_changes_nothing(spark, tmp_
     spark.createDataFrame([stale], ddl).write.parquet(f"{landing}/pbp_payloads.parquet/b2")
     third = jobs.stream_score_timeline(spark, "unused", landing, wh, ck)
     assert sorted((r.htm_pts, r.vtm_pts) for r in third.collect()) == [(2, 0), (2, 3), (4, 3)]
+
+
+def test_streamed_boxscores_take_the_newest_final_fetch(spark, sf_dir, tmp_path):
+    import datetime as dt
+    from courtlake import schemas
+    ddl = schemas.FEED_DDL["boxscore_docs"]
+    known = spark.read.parquet(f"{sf_dir}/player_index.parquet").orderBy("snapshot_date", ascending=False) \
+        .filter("TEAM_ID IS NOT NULL").select("PERSON_ID", "TEAM_ID").first()
+    team_ids = {r.id for r in spark.read.parquet(f"{sf_dir}/team_records.parquet").collect()}
+    assert known.TEAM_ID in team_ids
+
+    def doc(hour, status, points):
+        stat_type = schemas.feed_schema("boxscore_docs")["homeTeam"].dataType["players"].dataType \
+            .elementType["statistics"].dataType
+        zero = {"IntegerType": 0, "DoubleType": 0.0, "StringType": ""}
+        stats = {f.name: zero[type(f.dataType).__name__] for f in stat_type.fields}
+        stats.update(points=points, minutes="PT30M00.00S", minutesCalculated="PT30M")
+        player = {"personId": known.PERSON_ID, "starter": "1", "played": "1", "statistics": stats}
+        side = {"teamId": known.TEAM_ID, "players": [player]}
+        return {"game_id": "0000000011", "fetched_at": dt.datetime(2025, 1, 1, hour), "gameStatus": status,
+                "homeTeam": side, "awayTeam": None}
+
+    # Made-up fetches of one game: live, final, corrected final, then a late-landing older final.
+    landing = str(tmp_path / "landing")
+    wh, ck = str(tmp_path / "wh"), str(tmp_path / "ck")
+    for i, d in enumerate([doc(1, 2, 5), doc(2, 3, 20), doc(4, 3, 22), doc(3, 3, 21)]):
+        spark.createDataFrame([d], ddl).write.parquet(f"{landing}/boxscore_docs.parquet/b{i}")
+        out = jobs.stream_boxscores(spark, sf_dir, landing, wh, ck).collect()
+        expected = {0: [], 1: [20], 2: [22], 3: [22]}[i]
+        assert [r.pts for r in out] == expected
