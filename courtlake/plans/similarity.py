@@ -34,11 +34,17 @@ def player_features(zoned_shots: DataFrame, played_rows: DataFrame, known: DataF
                                                for i, z in enumerate(zones)])
     per_game = played_rows.groupBy("player_id").agg(
         *[F.avg(f"p.statistics.{src}").alias(dst) for dst, src in PRODUCTION])
+    # League mean and spread of each production figure: ten scalars, used as literals.
     stats = per_game.agg(*[F.avg(d).alias(f"m_{d}") for d, _ in PRODUCTION],
-                         *[F.stddev_pop(d).alias(f"s_{d}") for d, _ in PRODUCTION])
-    zscored = per_game.crossJoin(F.broadcast(stats)).select(
-        "player_id", *[F.coalesce((F.col(d) - F.col(f"m_{d}")) / F.when(F.col(f"s_{d}") > 0, F.col(f"s_{d}")),
-                                  F.lit(0.0)).alias(d) for d, _ in PRODUCTION])
+                         *[F.stddev_pop(d).alias(f"s_{d}") for d, _ in PRODUCTION]).first()
+
+    def z(d):
+        mean, spread = stats[f"m_{d}"], stats[f"s_{d}"]
+        if mean is None or not spread:
+            return F.lit(0.0)
+        return F.coalesce((F.col(d) - F.lit(mean)) / F.lit(spread), F.lit(0.0))
+
+    zscored = per_game.select("player_id", *[z(d).alias(d) for d, _ in PRODUCTION])
     both = shares.join(zscored, "player_id", "full_outer").na.fill(0.0)
     cols = [f"z{i}" for i in range(len(zones))] + [d for d, _ in PRODUCTION]
     out = both.select("player_id", F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
