@@ -40,16 +40,16 @@ def digest(words: np.ndarray) -> bytes:
     return hashlib.blake2b(words.tobytes(), digest_size=16).digest()
 
 
-def anchor_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and number of windows of each run of windows with the same anchor."""
+def anchor_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Anchor hash and number of windows of each run of windows with the same anchor, in order."""
     hashes = window_hashes(words, ANCHOR_WORDS)
     count = len(words) - WINDOW_WORDS + 1
     if count < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     choices = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW_WORDS - ANCHOR_WORDS + 1)
     at = choices.argmin(axis=1) + np.arange(count)
     starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return hashes[at[starts]], starts, np.diff(np.append(starts, count))
+    return hashes[at[starts]], np.diff(np.append(starts, count))
 
 
 def batches_of(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
@@ -64,26 +64,28 @@ def split_words(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def text_anchors(docs: DataFrame) -> DataFrame:
-    """doc_id, n_words, words_digest and the anchors of every document."""
+    """row, doc_id, n_words, words_digest and the anchors of every document."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("words_digest", pa.binary()),
-                        ("anchors", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
+                        ("anchors", pa.list_(pa.int64()))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches):
             texts = list(split_words(batch.column(1)))
-            anchors, starts, counts = zip(*map(anchor_runs, texts))
+            anchors = [anchor_runs(words)[0].view(np.int64) for words in texts]
             yield pa.record_batch([
                 batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(map(digest, texts), pa.binary()),
-                pa.array([x.view(np.int64) for x in anchors], schema.field(3).type),
-                pa.array([x.astype(np.int32) for x in starts], schema.field(4).type),
-                pa.array([x.astype(np.int32) for x in counts], schema.field(5).type)], schema=schema)
+                pa.array(anchors, schema.field(3).type)], schema=schema)
 
-    return written(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
-        find, "doc_id long, n_words long, words_digest binary, anchors array<long>, starts array<int>, counts array<int>"), "text-anchors")
+    found = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
+        find, "doc_id long, n_words long, words_digest binary, anchors array<long>")
+    return written(found.withColumn("row", F.monotonically_increasing_id()), "text-anchors")
 
 
 def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The words around each shared anchor: anchor, doc_id, start, count, passage (text) of ``runs``."""
+    """The words around each shared anchor: anchor, doc_id, start, count, passage (text).
+
+    ``runs`` says which of a document's anchors, counted from 0, are meant.
+    """
     schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("count", pa.int32()), ("passage", pa.string())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,13 +93,14 @@ def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
             rows = []
             for doc_id, known, found, text, hashes in zip(*(batch.column(k).to_pylist() for k in range(4)), split_words(batch.column(3))):
                 if digest(hashes) == known:
-                    words = words_of(text)
-                    rows += [(run["anchor"], doc_id, run["start"], run["count"],
-                              " ".join(words[run["start"]:run["start"] + run["count"] + WINDOW_WORDS - 1])) for run in found]
+                    words, (anchors, counts) = words_of(text), anchor_runs(hashes)
+                    anchors, starts, counts = anchors.view(np.int64).tolist(), (np.cumsum(counts) - counts).tolist(), counts.tolist()
+                    rows += [(anchors[at], doc_id, starts[at], counts[at],
+                              " ".join(words[starts[at]:starts[at] + counts[at] + WINDOW_WORDS - 1])) for at in found]
             if rows:
                 yield pa.record_batch([pa.array(x, field.type) for x, field in zip(zip(*rows), schema)], schema=schema)
 
-    by_text = runs.groupBy("doc_id", "words_digest").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
+    by_text = runs.groupBy("doc_id", "words_digest").agg(F.collect_list("at").alias("runs"))
     texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), text_or_empty().alias("text"))
     return (by_text.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("doc_id", "words_digest", "runs", "text")
             .mapInArrow(cut, "anchor long, doc_id long, start int, count int, passage string"))
@@ -120,13 +123,12 @@ def shard_repeats(shard: pd.DataFrame) -> pd.DataFrame:
 def repeated_windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     """Runs of windows (doc_id, start, count) that also start earlier, in documents that aren't whole copies.
 
-    ``anchors`` are the first documents of each word sequence.
+    ``anchors`` has the first document of each word sequence.
     """
-    occurrences = anchors.select("doc_id", "words_digest", F.inline(F.arrays_zip("anchors", "starts", "counts"))).toDF(
-        "doc_id", "words_digest", "anchor", "start", "count")
-    same_anchor = Window.partitionBy("anchor").orderBy("doc_id", "start")
-    shared = occurrences.withColumn("other", F.coalesce(F.lag("start").over(same_anchor), F.lead("start").over(same_anchor)))
-    found = passages(docs, shared.where("other is not null").drop("other"))
+    occurrences = anchors.select("doc_id", "words_digest", F.posexplode("anchors").alias("at", "anchor"))
+    same_anchor = Window.partitionBy("anchor").orderBy("doc_id", "at")
+    shared = occurrences.withColumn("other", F.coalesce(F.lag("at").over(same_anchor), F.lead("at").over(same_anchor)))
+    found = passages(docs, shared.where("other is not null").select("doc_id", "words_digest", "at"))
     same_passage = Window.partitionBy("anchor", F.xxhash64("passage"), "passage").orderBy(F.col("doc_id").asc_nulls_last(), "start")
     ranked = written(found.withColumn("place", F.row_number().over(same_passage))
                      .withColumn("passage", F.when(F.col("place") == 1, F.col("passage"))), "passages")
@@ -143,9 +145,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null or blank text has no words.  Rows with the same doc_id and words count as one document.
     """
     anchors = text_anchors(docs)
-    firsts = anchors.groupBy("words_digest").agg(F.min("doc_id").alias("first_id"))
-    summaries = anchors.join(firsts, "words_digest").withColumn("copy", F.coalesce(F.col("doc_id") != F.col("first_id"), F.lit(False)))
-    windows = repeated_windows(docs, written(summaries.where("not copy").dropDuplicates(["doc_id", "words_digest"]), "first-texts"))
+    firsts = written(anchors.groupBy("words_digest").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("words_digest", "first.doc_id", "first.row"), "first-texts")
+    summaries = (anchors.select("doc_id", "n_words", "words_digest").join(firsts.withColumnRenamed("doc_id", "first_id"), "words_digest")
+                 .withColumn("copy", ~F.col("doc_id").eqNullSafe(F.col("first_id"))))
+    windows = repeated_windows(docs, anchors.join(firsts.select("row"), "row", "left_semi"))
     spans = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
     copies = (summaries.where(f"copy and n_words >= {WINDOW_WORDS}").groupBy("doc_id")
               .agg(F.collect_set("words_digest").alias("copies")).withColumnRenamed("doc_id", "copy_id"))
