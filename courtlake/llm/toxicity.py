@@ -150,9 +150,13 @@ def held_out() -> F.Column:
 
 def fit_on_corpus(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
     """Fit on the labelled documents outside the held-out third; a document labelled twice counts
-    as toxic if any of its labels says so."""
-    marks = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit(docs.select("doc_id", "text").join(marks, "doc_id"))
+    as toxic if any of its labels says so.
+
+    The sample is drawn from the labels, so only its texts are moved.
+    """
+    marks = (labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("toxic is not null")
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS))
+    return fit(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id"))
 
 
 def drop_toxic(docs: DataFrame, model: pd.DataFrame) -> DataFrame:
