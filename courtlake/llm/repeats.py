@@ -108,7 +108,7 @@ def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def shard_repeats(shard: pd.DataFrame) -> pd.DataFrame:
     """Windows of one shard's passages that start earlier in it, as doc_id, start and count."""
-    shard = shard.sort_values(["doc_id", "start"], ignore_index=True)
+    shard = shard.drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"], ignore_index=True)
     split = [passage.split(" ") for passage in shard["passage"]]
     lengths = np.array([len(words) for words in split]) + 1
     codes = pd.factorize(np.array([word for words in split for word in (*words, "")], dtype=object))[0] + 1
@@ -130,7 +130,7 @@ def repeated_windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     shared = occurrences.withColumn("other", F.coalesce(F.lag("at").over(same_anchor), F.lead("at").over(same_anchor)))
     found = passages(docs, shared.where("other is not null").select("doc_id", "words_digest", "at"))
     same_passage = Window.partitionBy("anchor", F.xxhash64("passage"), "passage").orderBy(F.col("doc_id").asc_nulls_last(), "start")
-    ranked = written(found.withColumn("place", F.row_number().over(same_passage))
+    ranked = written(found.withColumn("place", F.rank().over(same_passage))
                      .withColumn("passage", F.when(F.col("place") == 1, F.col("passage"))), "passages")
     firsts = ranked.where("place = 1").drop("place")
     shards = -(-firsts.count() // SHARD_PASSAGES) or 1
