@@ -45,7 +45,7 @@ def decode_payloads(pbp: DataFrame) -> DataFrame:
         & F.col("_rs.rowSet").isNotNull())
     rows = _explode_rows(good, "equal")
     return rows.select("game_id", "fetched_at", "row_ord",
-                       *[F.col(_field_name(n)).alias(n) for n in PBP_FIELDS])
+                       *[_field_name(n) for n in PBP_FIELDS])
 
 
 def quarantine(pbp: DataFrame) -> DataFrame:
@@ -231,7 +231,7 @@ def clutch_shooting(shots: DataFrame, events: DataFrame) -> DataFrame:
 # Result SQL, used by the tests (DuckDB dialect, landed feeds as views).
 
 _FIELDS_SQL = ",\n         ".join(
-    f"CASE WHEN list_position(h, '{n}') IS NOT NULL THEN r[list_position(h, '{n}')] END AS {n}"
+    f"CASE WHEN list_position(h, '{n}') IS NOT NULL THEN r[list_position(h, '{n}')] END AS {_field_name(n)}"
     for n in PBP_FIELDS)
 
 DECODE_PBP_PAYLOADS_SQL = f"""
