@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the first in ``order`` (for example newest fetch first)."""
@@ -23,21 +20,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when its counted size is within ``max_rows``.
+def join_dim(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a fact to a dimension.
 
-    Counting is one cheap job over a small table; beyond the bound the dimension is joined
-    by a regular shuffle, so no task ever receives an unbounded broadcast.
+    Spark picks the strategy by size in bytes, at planning time or from the shuffled size: building
+    the plan starts no job, and a dimension is broadcast only while it is small.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def join_dim(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-             max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension only when it is small."""
-    return fact.join(sized_broadcast(dim, max_rows), on, how)
+    return fact.join(dim, on, how)
 
 
 def keep_known(df: DataFrame, known: DataFrame, on) -> DataFrame:

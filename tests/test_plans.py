@@ -39,3 +39,14 @@ def test_plan_has_no_cross_product_or_row_udf(spark, small_dir, name):
     assert "BatchEvalPython" not in plan
     if name not in PANDAS_ALLOWED:
         assert "FlatMapGroupsInPandas" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_building_a_dimension_join_starts_no_job(spark, small_dir):
+    from courtlake import jobs
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("dimension-join", "plan only")
+    try:
+        jobs.top_scorers(spark, small_dir)
+        assert len(tracker.getJobIdsForGroup("dimension-join")) == 0
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
