@@ -2,13 +2,14 @@
 
 A document's shingle hashes are dealt over the parts of a sketch by their value and combined with XOR in
 each part.  Each shingle that only one of two documents has changes one part at most, so the number of
-parts that differ is a lower bound of the symmetric difference.  Similar documents of sizes a <= b differ in
-at most a / 3 shingles.  All but a / 3 parts therefore agree, and by the pigeonhole principle any
-a / 3 + 1 of them contain one that does.  Each document is looked up by its rarest parts, within a band of
-sizes; pairs that meet are verified on their shingle sets.
-
-Documents with equal sets count as one.  Links are sought first between each document and the first one
-that shares a part with it.  Then only documents that are still in different groups are compared, so a group of
+parts that differ is a lower bound of the symmetric difference.  Similar documents of sizes a and b differ in
+at most (a + b) / 7 shingles, which is a / 3 or less.  All but that many parts therefore agree, and by the
+pigeonhole principle any a / 3 + 1 of them contain one that does.  Each document is looked up by its rarest parts,
+within a band of sizes; pairs that meet are verified on their whole shingle sets.  In bands of large sets, the
+sketch covers the shingles in a fixed fraction of the hash space, with wider bounds.
+
+Documents with equal sets count as one.  Links are sought first between each document and those that it
+shares most parts with.  Then only documents that are still in different groups are compared, so a group of
 thousands of near copies never becomes all its pairs.
 """
 
@@ -32,8 +33,18 @@ SHINGLE_WORDS = 5
 #: of them others must share.  A similar document shares each with a chance of 0.75 or more; that fewer than 8
 #: of 32 are shared has a chance below 1e-8.
 SAMPLED, SHARED = 32, 8
-#: Parts of the sketch for small sets; larger ones get half as many parts as their band has shingles at most.
-SMALL_PARTS, SMALL_SET = 4096, 256
+#: Each band spans this many steps of 4 / 3 in size, and one more that it shares with the next band.
+BAND_STEPS = 3
+#: Parts of the sketch in bands of small sets.  In other bands it has half as many parts as the largest set has shingles.
+SMALL_PARTS, SMALL_SET = 65536, 256
+#: Small sets hardly ever share a part by chance, so a shingle of one document alone changes a part of that document only.
+#: Two similar ones have more than this many parts in which that fails with a chance below 1e-7.
+SHARED_BY_CHANCE = 4
+#: Shingles that the smallest set of a sampled band keeps on average, at least.  Two similar samples differ in
+#: a seventh of their joint size on average, and in over two ninths with a chance below 1e-7.
+SAMPLE_LEAST = 256
+#: Turns in which each document is first compared with its likeliest partners, and how many these are.
+TURNS, LEADERS = 3, 2
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -97,23 +108,33 @@ def shingles_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return written(matched.mapInArrow(collect, "row long, shingles array<long>"), "shingle-sets")
 
 
-def sketch_parts(hashes: np.ndarray, band: int) -> np.ndarray:
-    """A key for each part of the sketch that has shingles: its XOR, its place and the band."""
-    most = (4 / 3) ** (band + 2)
-    parts = SMALL_PARTS if most < SMALL_SET else math.ceil(most / 2)
+def bands_of(size: int) -> list[int]:
+    """The bands in which a set takes part: similar sets have one in common."""
+    step = int(math.log(size) / math.log(4 / 3) + 1e-9)
+    band = step // BAND_STEPS
+    return [band] if step % BAND_STEPS else [band, band - 1]
+
+
+def sketch_parts(hashes: np.ndarray, band: int) -> tuple[np.ndarray, int]:
+    """A key for each part of the sketch that has shingles (its XOR, its place and the band), and how many shingles it covers."""
+    least, most = (4 / 3) ** (BAND_STEPS * band), (4 / 3) ** (BAND_STEPS * (band + 1) + 1)
+    halvings = max(int(math.log2(least / SAMPLE_LEAST)), 0) if least > 1 else 0
+    if halvings:
+        hashes = hashes[mix(hashes) >> np.uint64(64 - halvings) == 0]
+        parts = math.ceil(most / 2 ** halvings)
+    else:
+        parts = SMALL_PARTS if most < SMALL_SET else math.ceil(most / 2)
     place = (mix(hashes) >> np.uint64(16)) % np.uint64(parts)
     order = np.argsort(place)
     place = place[order]
-    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return mix(np.bitwise_xor.reduceat(hashes[order], starts) + place[starts] * np.uint64(0x9E3779B1) + np.uint64(band + 1))
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1])[:len(place)])
+    keys = np.bitwise_xor.reduceat(hashes[order], starts) if len(starts) else hashes
+    return mix(keys + place[starts] * np.uint64(0x9E3779B1) + np.uint64(band + 1)), len(hashes)
 
 
 def part_keys(sets: DataFrame) -> DataFrame:
-    """key, row, band, size and n_parts for each part of each document's sketches.
-
-    Sizes of similar sets lie in the same band or in neighbouring ones, so each set takes part in two.
-    """
-    schema = pa.schema([("key", pa.int64()), ("row", pa.int64()), ("band", pa.int32()), ("size", pa.int32()), ("n_parts", pa.int32())])
+    """key, row, band, size, covered and n_parts for each part of each document's sketches."""
+    schema = pa.schema([("key", pa.int64()), ("row", pa.int64()), *((name, pa.int32()) for name in ("band", "size", "covered", "n_parts"))])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -121,28 +142,33 @@ def part_keys(sets: DataFrame) -> DataFrame:
                 columns: list[list] = [[] for _ in schema]
                 for row, hashes in zip(*(whole.slice(start, 500).column(k) for k in (0, 1))):
                     hashes = hashes.values.to_numpy().view(np.uint64)
-                    own = int(math.log(len(hashes)) / math.log(4 / 3))
-                    for band in (own, own - 1):
-                        keys = sketch_parts(hashes, band)
+                    for band in bands_of(len(hashes)):
+                        keys, covered = sketch_parts(hashes, band)
                         for column, values in zip(columns, (keys.view(np.int64), *(
-                                np.full(len(keys), x) for x in (row.as_py(), band, len(hashes), len(keys))))):
+                                np.full(len(keys), x) for x in (row.as_py(), band, len(hashes), covered, len(keys))))):
                             column.append(values)
                 if columns[0]:
                     yield pa.record_batch([pa.array(np.concatenate(x), field.type) for x, field in zip(columns, schema)], schema=schema)
 
-    return sets.select("row", "shingles").mapInArrow(sketch, "key long, row long, band int, size int, n_parts int")
+    return sets.select("row", "shingles").mapInArrow(sketch, "key long, row long, band int, size int, covered int, n_parts int")
 
 
 def shared_parts(parts: DataFrame) -> DataFrame:
-    """The parts by which documents are looked up: of each, the size / 3 + 1 rarest, where others have them too."""
+    """The parts by which documents are looked up: the rarest ones, where others have them too.
+
+    ``differing`` is how many shingles two documents differ in at least, as a multiple of the share allowed, if this is the first
+    part in which they agree: all rarer ones then differ.
+    """
     by_key = Window.partitionBy("key")
     counted = (parts.select("*", F.lag("row").over(by_key.orderBy("row")).alias("previous"), F.count(F.lit(1)).over(by_key).alias("n"))
                .where("n > 1 and not row <=> previous"))
     by_row = Window.partitionBy("row", "band")
-    allowed = F.floor(F.col("size") / 3) + 1 - (F.col("n_parts") - F.count(F.lit(1)).over(by_row))
-    return written(counted.select("key", "row", "size", allowed.alias("allowed"),
-                                  F.row_number().over(by_row.orderBy("n", "key")).alias("place"))
-                   .where("place <= allowed").select("key", "row", "size"), "shared-parts")
+    rarer = F.col("n_parts") - F.count(F.lit(1)).over(by_row) + F.row_number().over(by_row.orderBy("n", "key")) - 1
+    sampled = F.col("covered") < F.col("size")
+    return written(counted.select("key", "row", "size", "covered", (rarer * F.when(sampled, 4.5).otherwise(7.0)).alias("differing"),
+                                  (F.pow(F.lit(4 / 3), BAND_STEPS * (F.col("band") + 1) + 1) < SMALL_SET).alias("spread"),
+                                  F.when(sampled, 2.7).otherwise(7 / 3 + 1e-9).alias("reach"))
+                   .where("differing <= reach * covered").drop("reach"), "shared-parts")
 
 
 def sizes_fit(a: Column, b: Column) -> Column:
@@ -158,27 +184,55 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * both >= 75 * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
-def similar_groups(sets: DataFrame) -> DataFrame:
-    """node (a row) and component of every set that is similar to another one."""
-    parts = shared_parts(part_keys(sets))
-    first = F.first(F.struct("row", "size")).over(Window.partitionBy("key").orderBy("row"))
-    near = (parts.select(F.col("row").alias("b"), "size", first.alias("first"))
-            .where((F.col("b") != F.col("first.row")) & sizes_fit(F.col("size"), F.col("first.size")))
-            .select(F.col("first.row").alias("a"), "b").distinct())
-    tried = written(near, "similar-candidates")
-    links = written(verified(tried, sets), "similar-links")
-    groups = connected_components(links)
+def may_link(other: str) -> Column:
+    """Whether two documents that meet in a part, the second with its columns ending in ``other``, can be similar."""
+    limit = F.col("covered") + F.col(f"covered{other}")
+    one, two = F.col("differing"), F.col(f"differing{other}")
+    together = F.col("spread") & F.col(f"spread{other}")
+    return (sizes_fit(F.col("size"), F.col(f"size{other}")) & (F.col("label") != F.col(f"label{other}"))
+            & (F.greatest(one, two) <= limit) & (~together | (one + two <= limit + 7 * SHARED_BY_CHANCE)))
 
+
+def likely_pairs(parts: DataFrame, turn: int) -> DataFrame:
+    """For each row, the LEADERS others of another group that it meets most often, of those next to it in a part.
+
+    Each turn puts the rows of a part in another order.
+    """
+    names = ["row", "size", "covered", "differing", "spread", "label"]
+    order = Window.partitionBy("key").orderBy(F.xxhash64("row", F.lit(turn)), "row")
+    met = (parts.withColumn("last", F.lag(F.struct(*names)).over(order))
+           .select(*names, *[F.col(f"last.{name}").alias(f"{name}_last") for name in names]).where(may_link("_last"))
+           .groupBy("row", "row_last").agg(F.count(F.lit(1)).alias("n")))
+    best = Window.partitionBy("row").orderBy(F.desc("n"), "row_last")
+    return (met.withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS)
+            .select(F.least("row", "row_last").alias("a"), F.greatest("row", "row_last").alias("b")).distinct())
+
+
+def still_apart(parts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``parts`` in which rows of different ``groups`` meet, with the group as ``label``."""
     by_key = Window.partitionBy("key")
-    labelled = (parts.join(groups, F.col("row") == F.col("node"), "left")
-                .select("key", "row", "size", F.coalesce("component", "row").alias("label"))
-                .withColumn("mixed", F.min("label").over(by_key) != F.max("label").over(by_key)).where("mixed"))
-    labelled = written(labelled.drop("mixed"), "mixed-parts")
-    one, other = (labelled.select("key", *[F.col(name).alias(f"{name}_{end}") for name in ("row", "size", "label")]) for end in "ab")
-    apart = (one.join(other, "key").where("row_a < row_b and label_a != label_b")
-             .where(sizes_fit(F.col("size_a"), F.col("size_b")))
-             .select(F.col("row_a").alias("a"), F.col("row_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
-    more = written(verified(apart, sets), "similar-links")
+    return written(parts.drop("label").join(groups, F.col("row") == F.col("node"), "left")
+                   .select("key", "row", "size", "covered", "differing", "spread", F.coalesce("component", "row").alias("label"))
+                   .withColumn("mixed", F.min("label").over(by_key) != F.max("label").over(by_key))
+                   .where("mixed").drop("mixed"), "mixed-parts")
+
+
+def similar_groups(sets: DataFrame) -> DataFrame:
+    """node (a row) and component of every set that is similar to another one.
+
+    The turns only save work: whatever they leave in different groups is compared in full at the end.
+    """
+    parts = shared_parts(part_keys(sets)).withColumn("label", F.col("row"))
+    links = None
+    for turn in range(TURNS):
+        found = written(verified(likely_pairs(parts, turn), sets), "similar-links")
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+        parts = still_apart(parts, groups)
+    other = parts.select("key", *[F.col(name).alias(f"{name}_other") for name in parts.columns if name != "key"])
+    apart = (parts.join(other, "key").where(F.col("row") < F.col("row_other")).where(may_link("_other"))
+             .select(F.col("row").alias("a"), F.col("row_other").alias("b")).distinct())
+    more = written(verified(written(apart, "similar-candidates"), sets), "similar-links")
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
