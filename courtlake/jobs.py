@@ -8,6 +8,7 @@ them in a fresh folder under the session's checkpoint directory unless given one
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from courtlake import schemas
 from courtlake.plans import (
     boxscores,
     clusters,
+    corrections,
     dimensions,
     games,
     merges,
@@ -361,9 +363,35 @@ def decode_pbp_payloads(spark: SparkSession, feed_dir: str) -> DataFrame:
     return playbyplay.decode_payloads(Feeds(spark, feed_dir).pbp_payloads)
 
 
-def quarantine_bad_payloads(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Failed or malformed play-by-play fetches and ragged rows, with reasons."""
-    return playbyplay.quarantine(Feeds(spark, feed_dir).pbp_payloads)
+def quarantine_bad_payloads(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Failed or malformed play-by-play fetches and ragged rows, with reasons.
+
+    They are kept in a side table, and the good payloads are loaded.
+    """
+    f = Feeds(spark, feed_dir)
+    wh = _warehouse(spark, warehouse_dir)
+    rejected = playbyplay.quarantine(f.pbp_payloads)
+    wh.set_aside(rejected, "pbp_payloads")
+    loads.load_both(wh, _timeline(f), "score_timeline")
+    return rejected
+
+
+def boxscores_from_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Player lines rebuilt from the play-by-play, for games whose boxscore is missing or doubtful."""
+    f = Feeds(spark, feed_dir)
+    return corrections.boxscores_from_events(_events(f), boxscores.final_player_lines(f.boxscore_stats))
+
+
+def boxscore_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Player statistics that changed between final fetches of a game's boxscore."""
+    return corrections.boxscore_corrections(Feeds(spark, feed_dir).boxscore_stats)
+
+
+def player_shooting_splits(spark: SparkSession, feed_dir: str, by: Sequence[str] = tuple(shots.SPLITS),
+                           player_id: str | None = None) -> DataFrame:
+    """Each player's shooting by zone, area, range, shot type, action and period, or some of these."""
+    f = Feeds(spark, feed_dir)
+    return shots.player_shooting_splits(_known_shots(f), _locations(f), by, player_id)
 
 
 def load_score_timeline(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -438,9 +466,13 @@ def load_player_dimension(spark: SparkSession, feed_dir: str, warehouse_dir: str
     return dimensions.player_dimension(f.player_index, f.team_records, season, picture_template)
 
 
-def conform_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Player dimension values that break the declared types or lengths."""
+def conform_rejects(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Player dimension values that break the declared types or lengths.
+
+    Rows without any are loaded; the others go to a side table.
+    """
     f = Feeds(spark, feed_dir)
+    loads.load_players(_warehouse(spark, warehouse_dir), dimensions.player_dimension_raw(f.player_index, f.team_records))
     return quality.conform_violations(dimensions.player_dimension_raw(f.player_index, f.team_records))
 
 

@@ -10,6 +10,8 @@ One shooter can hold a large share of all rows, so per-player work is done with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from courtlake.functions.stats import as_id, pct, ratio
 from courtlake.operators.relational import join_dim, keep_known, latest_per_key, top_k
 
 ZONE_COLUMNS = ("SHOT_DISTANCE", "SHOT_TYPE", "SHOT_ZONE_RANGE", "SHOT_ZONE_AREA", "SHOT_ZONE_BASIC")
+# Groupings of a player's shots, with the column that each one takes.
+SPLITS = {"zone_basic": "shot_zone_basic", "zone_area": "shot_zone_area", "zone_range": "shot_zone_range",
+          "shot_type": "shot_type", "action": "ACTION_TYPE", "period": "PERIOD"}
 THREE = "3PT Field Goal"
 
 # Court geometry in LOC units (tenths of a foot, hoop at 0,0): restricted-area radius,
@@ -71,6 +76,17 @@ def shooting_by_zone(shots: DataFrame, locations: DataFrame, player_id: str | No
     return agg.withColumn("fg_pct", pct("made", "attempts"))
 
 
+def player_shooting_splits(shots: DataFrame, locations: DataFrame, by: Sequence[str] = tuple(SPLITS),
+                           player_id: str | None = None) -> DataFrame:
+    """Attempts, makes and percentage per player and value of each grouping in ``by`` (see SPLITS)."""
+    if player_id is not None:
+        shots = shots.filter(F.col("player_id") == str(player_id))
+    values = [F.struct(F.lit(name).alias("split"), F.col(SPLITS[name]).cast("string").alias("value")) for name in by]
+    agg = (with_zones(shots, locations).select("player_id", "SHOT_MADE_FLAG", F.inline(F.array(*values)))
+           .groupBy("player_id", "split", "value").agg(F.count(F.lit(1)).alias("attempts"), _made()))
+    return agg.withColumn("fg_pct", pct("made", "attempts"))
+
+
 def shot_chart_detail(shots: DataFrame, locations: DataFrame, known: DataFrame,
                       game_id: str | None = None) -> DataFrame:
     """Each shot with shooter name and position, zones and result."""
@@ -304,6 +320,18 @@ FROM zoned WHERE pid IN (SELECT player_id FROM known)
 GROUP BY pid, z_area, z_range
 """
 
+PLAYER_SHOOTING_SPLITS_SQL = _with(_known_cte(), SHOTS_CTE) + """,
+split_shots AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT pid, SHOT_MADE_FLAG, '{name}' AS split, CAST({column} AS VARCHAR) AS value FROM zoned" for name, column in (
+        ("zone_basic", "z_basic"), ("zone_area", "z_area"), ("zone_range", "z_range"), ("shot_type", "z_type"),
+        ("action", "ACTION_TYPE"), ("period", "PERIOD"))) + """)
+SELECT pid AS player_id, split, value, count(*) AS attempts, count(*) FILTER (WHERE SHOT_MADE_FLAG = 1) AS made,
+       """ + _pct_sql("count(*) FILTER (WHERE SHOT_MADE_FLAG = 1)", "count(*)") + """ AS fg_pct
+FROM split_shots WHERE pid IN (SELECT player_id FROM known)
+GROUP BY pid, split, value
+"""
+
 SHOT_CHART_DETAIL_SQL = _with(_known_cte(), SHOTS_CTE) + """
 SELECT z.GAME_ID AS game_id, CAST(z.GAME_EVENT_ID AS VARCHAR) AS event_id, z.pid AS player_id,
        k.full_name, k.position, z.LOC_X AS loc_x, z.LOC_Y AS loc_y, z.z_basic AS shot_zone_basic,

@@ -18,6 +18,8 @@ _STATISTICS = (
     "threePointersAttempted INT, threePointersMade INT, threePointersPercentage DOUBLE, "
     "turnovers INT, twoPointersAttempted INT, twoPointersMade INT, twoPointersPercentage DOUBLE"
 )
+#: The statistics that are whole numbers.
+COUNT_STATISTICS = [name for name, kind in (item.split() for item in _STATISTICS.split(", ")) if kind == "INT"]
 _PLAYER = (
     "personId BIGINT, firstName STRING, familyName STRING, nameI STRING, jerseyNum STRING, "
     "position STRING, starter STRING, played STRING, status STRING, notPlayingReason STRING, "

@@ -34,7 +34,7 @@ def load_players(wh: Warehouse, raw_players: DataFrame) -> DataFrame:
     from courtlake.plans import quality
     raw = materialize(raw_players)
     good, bad = quality.split_conforming(raw)
-    bad.write.mode("append").parquet(f"{wh.root}/rejects/players")
+    wh.set_aside(bad, "players")
     wh.append_new(good, NORMALIZED, "players")
     wh.append_new(good, STAR, "players")
     return bad

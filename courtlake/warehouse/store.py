@@ -79,6 +79,17 @@ class Warehouse:
         # Files sorted by key keep row-group statistics tight, so reads filtered on a game skip the rest.
         fresh.select(*t.columns).sortWithinPartitions(*t.keys).write.mode("append").parquet(self.path(layer, name))
 
+    def set_aside(self, rows: DataFrame, name: str) -> None:
+        """Keep rejected ``rows`` in the side table ``name``; those it already holds are not added again."""
+        path = f"{self.root}/rejects/{name}"
+        try:
+            new = rows.subtract(self.spark.read.schema(rows.schema).parquet(path))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            new = rows.distinct()
+        new.write.mode("append").parquet(path)
+
     def count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
 

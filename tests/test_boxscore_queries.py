@@ -1,10 +1,12 @@
 import pytest
 
 from courtlake import jobs
-from courtlake.plans import boxscores
+from courtlake.plans import boxscores, corrections
 from conftest import assert_matches_sql
 
 CASES = [
+    ("boxscore_corrections", corrections.BOXSCORE_CORRECTIONS_SQL),
+    ("boxscores_from_events", corrections.BOXSCORES_FROM_EVENTS_SQL),
     ("top_scorers", boxscores.TOP_SCORERS_SQL),
     ("top_average_scorers", boxscores.TOP_AVERAGE_SCORERS_SQL),
     ("player_fg_percentages", boxscores.PLAYER_FG_PERCENTAGES_SQL),

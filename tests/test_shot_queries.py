@@ -7,6 +7,7 @@ from courtlake.plans import shots
 from conftest import assert_matches_sql, duck, rows_of
 
 CASES = [
+    ("player_shooting_splits", shots.PLAYER_SHOOTING_SPLITS_SQL),
     ("shooting_by_zone", shots.SHOOTING_BY_ZONE_SQL),
     ("shot_chart_detail", shots.SHOT_CHART_DETAIL_SQL),
     ("shot_density", shots.SHOT_DENSITY_SQL),

@@ -2,10 +2,25 @@ from pyspark.sql import functions as F
 
 from courtlake import jobs
 from courtlake.plans import merges
+from courtlake.warehouse.store import Warehouse
 from courtlake.warehouse.tables import TABLES
 from conftest import assert_matches_sql, rows_of
 
 
+def test_rejected_payloads_are_kept_once_and_good_ones_loaded(spark, sf_dir, tmp_path):
+    root = str(tmp_path / "wh")
+    for _ in range(2):
+        rejected = jobs.quarantine_bad_payloads(spark, sf_dir, root)
+        jobs.conform_rejects(spark, sf_dir, root)
+    kept = spark.read.parquet(f"{root}/rejects/pbp_payloads")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, rejected.distinct().collect()))
+    players = spark.read.parquet(f"{root}/rejects/players")
+    assert players.count() == players.distinct().count()
+    wh = Warehouse(spark, root)
+    assert wh.count("star", "score_timeline") == jobs.load_score_timeline(spark, sf_dir).count() > 0
+    assert wh.count("star", "players") > 0
+
+
 def test_merge_boxscore_refetches_matches_sql(spark, sf_dir, tmp_path):
     out = jobs.merge_boxscore_refetches(spark, sf_dir, str(tmp_path / "m"))
     assert_matches_sql(out, sf_dir, merges.MERGE_BOXSCORE_REFETCHES_SQL)
