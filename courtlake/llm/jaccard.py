@@ -43,8 +43,10 @@ SHARED_BY_CHANCE = 4
 #: Shingles that the smallest set of a sampled band keeps on average, at least.  Two similar samples differ in
 #: a seventh of their joint size on average, and in over two ninths with a chance below 1e-7.
 SAMPLE_LEAST = 256
+#: Bits of the whole-set sketch that candidate pairs must pass before their shingles are fetched.
+PARITY_BITS = 1024
 #: Turns in which each document is first compared with its likeliest partners, and how many these are.
-TURNS, LEADERS = 3, 2
+TURNS, LEADERS = 2, 2
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -89,23 +91,29 @@ def promising(firsts: DataFrame) -> DataFrame:
     return firsts.join(shared, "row").where(F.col("n_shared") >= needed).drop("sampled", "n_shared")
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether each of PARITY_BITS parts of the hash space holds an odd number of ``hashes``, in 64-bit words."""
+    odd = np.bincount((mix(hashes) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingles_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """row and sorted shingle hashes of the ``chosen`` documents."""
-    schema = pa.schema([("row", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    """row, size, sorted shingle hashes and parity sketch of the ``chosen`` documents."""
+    schema = pa.schema([("row", pa.int64()), ("size", pa.int32()), ("shingles", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1_000):
                 batch = whole.slice(start, 1_000)
-                rows = [(row, hashes.view(np.int64)) for row, known, hashes in
+                rows = [(row, len(hashes), hashes.view(np.int64), parity_sketch(hashes)) for row, known, hashes in
                         zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), shingle_sets(batch.column(2)))
                         if digest(hashes) == known]  # an id may stand for several texts
                 yield pa.record_batch([pa.array(x, field.type) for x, field in
-                                       zip(zip(*rows) if rows else ((), ()), schema)], schema=schema)
+                                       zip(zip(*rows) if rows else ((),) * len(schema), schema)], schema=schema)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), text_or_empty().alias("text"))
-    matched = chosen.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("row", "set_digest", "text")
-    return written(matched.mapInArrow(collect, "row long, shingles array<long>"), "shingle-sets")
+    matched = chosen.select("row", "doc_id", "set_digest").join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("row", "set_digest", "text")
+    return written(matched.mapInArrow(collect, "row long, size int, shingles array<long>, parity array<long>"), "shingle-sets")
 
 
 def bands_of(size: int) -> list[int]:
@@ -175,12 +183,30 @@ def sizes_fit(a: Column, b: Column) -> Column:
     return 4 * F.least(a, b) >= 3 * F.greatest(a, b)
 
 
+def near_in_parity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose parity sketches differ in no more bits than similar sets have shingles apart.
+
+    A shingle of one set alone flips one bit, so no similar pair is lost.
+    """
+    sketches = [sets.select(F.col("row").alias(end), F.col("size").alias(f"size_{end}"), F.col("parity").alias(f"parity_{end}"))
+                for end in "ab"]
+    flipped = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return (pairs.join(sketches[0], "a").join(sketches[1], "b")
+            .where(7 * flipped <= F.col("size_a") + F.col("size_b")).select("a", "b"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets really overlap enough."""
-    left = sets.select(F.col("row").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("row").alias("b"), F.col("shingles").alias("of_b"))
+    """The ``pairs`` (a, b) whose sets really overlap enough.
+
+    Only the sets of pairs near in parity are fetched; these pairs are written first, so Spark plans with their true size.
+    """
+    near = written(near_in_parity(pairs, sets), "near-pairs")
+    needed = near.select(F.explode(F.array("a", "b")).alias("row"))
+    fetched = sets.join(needed, "row", "left_semi")
+    left = fetched.select(F.col("row").alias("a"), F.col("shingles").alias("of_a"))
+    right = fetched.select(F.col("row").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (near.join(left, "a").join(right, "b")
             .where(100 * both >= 75 * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
