@@ -48,6 +48,11 @@ def _known(f: Feeds) -> DataFrame:
     return dimensions.known_players(f.player_index, f.team_records)
 
 
+def _of_game(rows: DataFrame, game_id: str | None) -> DataFrame:
+    """The rows of one game, or all rows without a ``game_id``."""
+    return rows if game_id is None else rows.where(F.col("game_id") == game_id)
+
+
 def top_scorers(spark: SparkSession, feed_dir: str, k: int = 20) -> DataFrame:
     """Season scoring leaders by total points, with full names."""
     f = Feeds(spark, feed_dir)
@@ -69,22 +74,22 @@ def top_average_scorers(spark: SparkSession, feed_dir: str, k: int = 20,
     return boxscores.top_average_scorers(_player_rows(f), _known(f), k, played_only)
 
 
-def player_fg_percentages(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Shooting percentages per player per game and over the season, from boxscore counts."""
+def player_fg_percentages(spark: SparkSession, feed_dir: str, game_id: str | None = None) -> DataFrame:
+    """Shooting percentages per player per game and over the season, from boxscore counts; with ``game_id``, of that game only."""
     f = Feeds(spark, feed_dir)
-    return boxscores.player_fg_percentages(_player_rows(f))
+    return _of_game(boxscores.player_fg_percentages(_player_rows(f)), game_id)
 
 
-def game_boxscore(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Readable boxscore lines: name, date and team of each known player's game."""
+def game_boxscore(spark: SparkSession, feed_dir: str, game_id: str | None = None) -> DataFrame:
+    """Readable boxscore lines: name, date and team of each known player's game; with ``game_id``, of that game only."""
     f = Feeds(spark, feed_dir)
-    return boxscores.game_boxscore(_player_rows(f), _known(f), _sides(f))
+    return _of_game(boxscores.game_boxscore(_player_rows(f), _known(f), _sides(f)), game_id)
 
 
-def player_stat_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Points, assists, rebounds and blocks per player game in long format."""
+def player_stat_lines(spark: SparkSession, feed_dir: str, game_id: str | None = None) -> DataFrame:
+    """Points, assists, rebounds and blocks per player game in long format; with ``game_id``, of that game only."""
     f = Feeds(spark, feed_dir)
-    return boxscores.player_stat_lines(_player_rows(f))
+    return _of_game(boxscores.player_stat_lines(_player_rows(f)), game_id)
 
 
 def season_player_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -204,7 +209,7 @@ def migrate_star_team_stats(spark: SparkSession, feed_dir: str, legacy: bool = F
     Returns the migrated team game stats: counts plus recomputed percentages, rebounds, points.
     """
     f = Feeds(spark, feed_dir)
-    wh = _warehouse(spark, warehouse_dir)
+    wh = _warehouse(spark, warehouse_dir).create(eager=True)
     loads.load_teams(wh, f.team_records)
     loads.load_players(wh, dimensions.player_dimension_raw(f.player_index, f.team_records))
     loads.load_season_games(wh, games.season_games(_final_rows(f)))
@@ -255,14 +260,14 @@ def shot_chart_detail(spark: SparkSession, feed_dir: str, game_id: str | None =
     return shots.shot_chart_detail(_known_shots(f), _locations(f), _known(f), game_id)
 
 
-def shot_density(spark: SparkSession, feed_dir: str, cell: int = 10) -> DataFrame:
-    """Shot counts per grid cell per game and player."""
-    return shots.shot_density(_known_shots(Feeds(spark, feed_dir)), cell)
+def shot_density(spark: SparkSession, feed_dir: str, cell: int = 10, game_id: str | None = None) -> DataFrame:
+    """Shot counts per grid cell per game and player; with ``game_id``, of that game only."""
+    return _of_game(shots.shot_density(_known_shots(Feeds(spark, feed_dir)), cell), game_id)
 
 
-def team_fg_percentages(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Team shooting per game from the shot attempts."""
-    return shots.team_fg_percentages(_shots(Feeds(spark, feed_dir)))
+def team_fg_percentages(spark: SparkSession, feed_dir: str, game_id: str | None = None) -> DataFrame:
+    """Team shooting per game from the shot attempts; with ``game_id``, of that game only."""
+    return _of_game(shots.team_fg_percentages(_shots(Feeds(spark, feed_dir))), game_id)
 
 
 def court_region_tags(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -446,8 +451,8 @@ def _warehouse(spark: SparkSession, warehouse_dir: str | None):
 
 def load_team_dimension(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None,
                         logo_template: str = dimensions.DEFAULT_LOGO_TEMPLATE) -> DataFrame:
-    """Normalize the team list into the warehouse and return the star team dimension."""
-    wh = _warehouse(spark, warehouse_dir)
+    """Create missing tables of both layers, load the team list and return the star team dimension."""
+    wh = _warehouse(spark, warehouse_dir).create(eager=True)
     loads.load_teams(wh, Feeds(spark, feed_dir).team_records, logo_template)
     star = dimensions.star_teams(wh.read(NORMALIZED, "teams"), wh.read(NORMALIZED, "team_cities"),
                                  wh.read(NORMALIZED, "team_states"))
