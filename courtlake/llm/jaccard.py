@@ -31,7 +31,8 @@ from courtlake.llm.words import mix, window_hashes, word_hashes
 SHINGLE_WORDS = 5
 #: Shingles with the smallest hashes that tell whether a document can have a similar one at all, and how many
 #: of them others must share.  A similar document shares each with a chance of 0.75 or more; that fewer than 8
-#: of 32 are shared has a chance below 1e-8.
+#: of 32 are shared has a chance below 1e-8.  Where only one of two similar sets exceeds 32 shingles, they share
+#: 22 or more in any case.
 SAMPLED, SHARED = 32, 8
 #: Each band spans this many steps of 4 / 3 in size, and one more that it shares with the next band.
 BAND_STEPS = 3
@@ -87,7 +88,7 @@ def promising(firsts: DataFrame) -> DataFrame:
     shared = (firsts.select("row", F.explode("sampled").alias("hash"))
               .select("row", (F.lag("row").over(same).isNotNull() | F.lead("row").over(same).isNotNull()).alias("shared"))
               .where("shared").groupBy("row").agg(F.count(F.lit(1)).alias("n_shared")))
-    needed = F.when(F.col("n_shingles") > SAMPLED, SHARED).otherwise(F.ceil(F.col("n_shingles") * 0.75))
+    needed = F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * 0.75))
     return firsts.join(shared, "row").where(F.col("n_shared") >= needed).drop("sampled", "n_shared")
 
 

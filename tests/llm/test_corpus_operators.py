@@ -77,6 +77,15 @@ def test_near_copies_equal_all_pairs(docs, rows):
     assert Counter(map(tuple, jaccard.near_copies(docs).collect())) == expected
 
 
+def test_short_texts_link_to_longer_near_copies(spark):
+    """Made-up texts of 32 shingles, each with a copy that has 10 more."""
+    chance = random.Random(11)
+    texts = [" ".join(f"w{chance.randrange(10**9)}" for _ in range(46)) for _ in range(200)]
+    rows = [row for n, text in enumerate(texts) for row in ((2 * n, " ".join(text.split()[:36])), (2 * n + 1, text))]
+    got = jaccard.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(row) for row in got} == {(n, 42 if n % 2 else 32, n - n % 2) for n in range(400)}
+
+
 def test_repeated_passages_equal_a_scan_in_order(docs, rows):
     seen, expected = {}, Counter()
     for row in rows:
