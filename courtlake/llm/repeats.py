@@ -4,7 +4,9 @@ Every window of WINDOW_WORDS words has an anchor: the run of ANCHOR_WORDS words
 Equal windows have equal anchors, so the corpus is dealt into shards by anchor, and only anchors that occur twice
 matter.  Around these, the passages go to their shard.  Equal passages are settled at once: the first
 stays.  Each shard builds a compressed FM-index over its distinct passages, and backward search finds the windows
-that also start earlier.  The words that such windows cover are removed.
+that also start earlier.  Where a common passage begins or ends, each document adds words of its own, so one anchor
+can have any number of distinct passages.  A shard too large for one index has its windows compared by digest instead,
+spread over all tasks.  The words that repeated windows cover are removed.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from courtlake.llm.words import window_hashes, word_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
-#: Distinct passages per shard on average.
+#: Distinct passages per shard on average; an index covers at most twice as many.
 SHARD_PASSAGES = 20_000
 BLANK_BYTES = " \t\n\x0b\x0c\r"
 
@@ -120,6 +122,24 @@ def shard_repeats(shard: pd.DataFrame) -> pd.DataFrame:
                          "count": np.ones(len(found), np.int32)}).astype({"start": np.int32})
 
 
+def repeats_by_digest(passages: DataFrame) -> DataFrame:
+    """Windows of any number of ``passages`` that start earlier in them, as doc_id, start and count."""
+    schema = pa.schema([("window", pa.binary()), ("doc_id", pa.int64()), ("start", pa.int32())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches_of(batches):
+            rows = [(digest(hashes[at:at + WINDOW_WORDS]), doc_id, start + at) for doc_id, start, count, hashes in
+                    zip(*(batch.column(k).to_pylist() for k in range(3)), split_words(batch.column(3))) for at in range(count)]
+            if rows:
+                yield pa.record_batch([pa.array(x, field.type) for x, field in zip(zip(*rows), schema)], schema=schema)
+
+    windows = written(passages.select("doc_id", "start", "count", "passage").mapInArrow(cut, "window binary, doc_id long, start int"), "windows")
+    firsts = (windows.groupBy("window").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start")).alias("first"))
+              .select(F.col("window").alias("same"), F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")))
+    is_first = (F.col("window") == F.col("same")) & F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("start") == F.col("first_start"))
+    return windows.join(firsts, is_first, "left_anti").select("doc_id", "start", F.lit(1).alias("count"))
+
+
 def repeated_windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     """Runs of windows (doc_id, start, count) that also start earlier, in documents that aren't whole copies.
 
@@ -134,8 +154,12 @@ def repeated_windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
                      .withColumn("passage", F.when(F.col("place") == 1, F.col("passage"))), "passages")
     firsts = ranked.where("place = 1").drop("place")
     shards = -(-firsts.count() // SHARD_PASSAGES) or 1
-    inside = (firsts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    firsts = firsts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    large = [row.shard for row in firsts.groupBy("shard").count().where(F.col("count") > 2 * SHARD_PASSAGES).collect()]
+    inside = (firsts.where(~F.col("shard").isin(large)).groupBy("shard")
               .applyInPandas(shard_repeats, "doc_id long, start int, count int"))
+    if large:
+        inside = inside.union(repeats_by_digest(firsts.where(F.col("shard").isin(large))))
     return ranked.where("place > 1").select("doc_id", "start", "count").union(inside)
 
 

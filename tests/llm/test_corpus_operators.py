@@ -86,7 +86,7 @@ def test_short_texts_link_to_longer_near_copies(spark):
     assert {tuple(row) for row in got} == {(n, 42 if n % 2 else 32, n - n % 2) for n in range(400)}
 
 
-def test_repeated_passages_equal_a_scan_in_order(docs, rows):
+def scanned_for_repeats(rows) -> Counter:
     seen, expected = {}, Counter()
     for row in rows:
         words = WORD.findall(row.text or "")
@@ -96,8 +96,30 @@ def test_repeated_passages_equal_a_scan_in_order(docs, rows):
             if seen.setdefault(tuple(words[at:at + 20]), place) != place:
                 gone[at:at + 20] = [True] * 20
         expected[row.doc_id, len(words), sum(gone), " ".join(word for word, out in zip(words, gone) if not out)] += 1
+    return expected
+
+
+def test_repeated_passages_equal_a_scan_in_order(docs, rows):
+    got = repeats.remove_repeats(docs).collect()
+    assert Counter((row.doc_id, row.n_words, row.n_removed, row.kept) for row in got) == scanned_for_repeats(rows)
+
+
+def test_no_index_outgrows_its_task_where_texts_share_a_passage(spark, monkeypatch):
+    """Made-up texts that all quote one passage between words of their own."""
+    chance = random.Random(3)
+    own = lambda n: " ".join(f"w{chance.randrange(10**6)}" for _ in range(n))
+    passage = own(40)
+    docs = spark.createDataFrame([(n, f"{own(25)} {passage} {own(25)}") for n in range(300)], "doc_id long, text string")
+    index_shard = repeats.shard_repeats
+
+    def bounded(shard):
+        assert len(shard) <= 40
+        return index_shard(shard)
+
+    monkeypatch.setattr(repeats, "SHARD_PASSAGES", 20)
+    monkeypatch.setattr(repeats, "shard_repeats", bounded)
     got = repeats.remove_repeats(docs).collect()
-    assert Counter((row.doc_id, row.n_words, row.n_removed, row.kept) for row in got) == expected
+    assert Counter((row.doc_id, row.n_words, row.n_removed, row.kept) for row in got) == scanned_for_repeats(docs.collect())
 
 
 def test_word_index_finds_all_but_the_first_window():
