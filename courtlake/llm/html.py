@@ -56,6 +56,8 @@ ATTRIBUTE_GROUPS = [
 #: A comment, a declaration or a tag; a quote counts only where it opens an attribute's value.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+)>""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|data-training-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+#: An attribute's value; a slash that ends an unquoted one belongs to it.
+VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"']\S*)""")
 ATTRIBUTE_TOKENS = re.compile(r"[a-z]+")
 SENTENCE_MARKS = re.compile(r"[.,;:!?]")
 
@@ -77,6 +79,8 @@ class Page:
                 tag = tag.lower()
                 if found[1]:
                     self.end(tag)
+                elif tag == "svg" and VALUE.sub("", found[3]).endswith("/"):
+                    continue  # the only one of UNSEEN that a slash closes
                 elif tag in UNSEEN:
                     closing = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(source, at)
                     at = closing.end() if closing else len(source)

@@ -204,6 +204,12 @@ def test_page_scanner_reads_blocks_and_references():
     assert html.Page("").texts == {}
 
 
+def test_page_scanner_reads_on_after_a_self_closed_drawing():
+    page = html.Page('<svg/><svg class="icon" data-of="a=b"/><article><p>one</p></article><svg width=9/><text>drawn</text></svg><p>two</p>'
+                     '<script src="a"/>hidden</script><svg />three')
+    assert list(page.texts.values()) == ["one", "two", "three"]
+
+
 def test_toxicity_learns_and_handles_one_class(spark):
     chance = random.Random(1)
     words = ["fine", "day", "river", "stone", "walk", "green"]
