@@ -581,7 +581,7 @@ def stream_shot_events(spark: SparkSession, feed_dir: str, landing_dir: str | No
     wh = _warehouse(spark, root)
     known = _known(Feeds(spark, feed_dir))
     streams.run_stream(streams.feed_stream(spark, landing_dir or feed_dir, "shot_chart", landing_dir is not None),
-                       streams.shot_events_handler(wh, known), f"{ck}/shot_chart")
+                       streams.shot_events_handler(wh, Feeds(spark, landing_dir or feed_dir), known), f"{ck}/shot_chart")
     return wh.read("star", "game_events")
 
 

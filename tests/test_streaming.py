@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtlake import jobs
-from courtlake.plans import playbyplay, shots
+from courtlake.plans import dimensions, playbyplay, shots
+from courtlake.streaming import feeds as streams
 from courtlake.warehouse import refresh
 from conftest import assert_matches_sql, rows_of
 
@@ -74,6 +75,25 @@ def test_stream_refresh_equals_nightly(spark, sf_dir, tmp_path):
     assert_matches_sql(out, sf_dir, refresh.NIGHTLY_REFRESH_SQL)
 
 
+def test_streamed_locations_take_attributes_from_all_landed_shots(spark, small_dir, tmp_path):
+    from courtlake.sources.feeds import Feeds
+    from courtlake.warehouse.store import Warehouse
+    feeds = Feeds(spark, small_dir)
+    known = dimensions.known_players(feeds.player_index, feeds.team_records)
+    batch = feeds.shot_chart.withColumn("SHOT_DISTANCE", (F.col("SHOT_DISTANCE") + 1).cast(feeds.shot_chart.schema["SHOT_DISTANCE"].dataType))
+    landed = streams.FeedView(feeds, shot_chart=feeds.shot_chart.unionByName(batch))
+    expected = set(rows_of(shots.location_dimension(feeds.shot_chart)))
+    for name in ("events", "refresh"):
+        wh = Warehouse(spark, str(tmp_path / name))
+        refresh.refresh_games(wh, feeds)
+        handle = (streams.shot_events_handler(wh, landed, known) if name == "events" else
+                  streams.refresh_handlers(wh, landed, known, refresh.DEFAULT_AS_OF)["shot_chart"])
+        handle(batch, 0)
+        got = rows_of(wh.read("star", "shot_locations").select("loc_x", "loc_y", "shot_distance", "shot_type", "shot_zone_range",
+                                                               "shot_zone_area", "shot_zone_basic"))
+        assert got and set(got) <= expected
+
+
 def _payload_rows(fetch_hour, scores):
     import datetime as dt
     from courtlake import schemas
