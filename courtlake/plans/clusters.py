@@ -31,16 +31,22 @@ def location_weights(shots: DataFrame) -> DataFrame:
                          F.col("LOC_Y").cast("double").alias("y")).agg(F.count(F.lit(1)).alias("w"))
 
 
-def weighted_kmeans(x: np.ndarray, y: np.ndarray, w: np.ndarray, k: int, max_iter: int = 100,
+def weighted_kmeans(x: np.ndarray, y: np.ndarray, w: np.ndarray, k: int,
                     tol: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's algorithm on weighted 2-D points; returns (centres, labels)."""
+    """Lloyd's algorithm on weighted 2-D points until the centres settle; returns (centres, labels).
+
+    It ends at the latest when an assignment comes back, which rounding could otherwise repeat for ever.
+    """
     order = np.lexsort((y, x, -w))
     centres = np.column_stack([x[order[:k]], y[order[:k]]])
     pts = np.column_stack([x, y])
-    labels = np.zeros(len(x), dtype=int)
-    for _ in range(max_iter):
+    seen = set()
+    while True:
         d = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
         labels = d.argmin(axis=1)
+        if labels.tobytes() in seen:
+            break
+        seen.add(labels.tobytes())
         new = centres.copy()
         for c in range(len(centres)):
             m = labels == c

@@ -50,6 +50,12 @@ def test_similarity_equals_brute_force(spark, sf_dir):
         assert [r.rank for r in mine] == list(range(1, len(expected) + 1))
 
 
+def test_slow_clusters_settle():
+    x = np.arange(1000.0)
+    centres, labels = clusters.weighted_kmeans(x, np.zeros(1000), np.ones(1000), 20)
+    assert np.allclose(centres[:, 0], [x[labels == c].mean() for c in range(20)])
+
+
 def test_clusters_are_a_fixed_point_and_keep_every_shot(spark, sf_dir):
     f = Feeds(spark, sf_dir)
     known_shots = jobs._known_shots(f)
