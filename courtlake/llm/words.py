@@ -16,22 +16,28 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word of ``texts``, and where each text's words end.
+def word_codes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each word of ``texts``, where each text's words end, and the words by number.
 
     Words are what ASCII white space separates.  ``fold_case`` lower-cases A to Z first.
     """
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if fold_case else texts)
     words = pc.dictionary_encode(split.flatten())
     distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = pd.util.hash_array(distinct.astype(object), categorize=False)[words.indices.to_numpy(zero_copy_only=False)]
+    codes = words.indices.to_numpy(zero_copy_only=False)
     ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64))
     blank = distinct == ""
     if blank.any():  # left by white space at a text's ends
-        real = ~blank[words.indices.to_numpy(zero_copy_only=False)]
+        real = ~blank[codes]
         ends = np.append(0, np.cumsum(real))[ends]
-        hashes = hashes[real]
-    return hashes, ends
+        codes = codes[real]
+    return codes, ends, distinct
+
+
+def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of ``texts``, and where each text's words end."""
+    codes, ends, distinct = word_codes(texts, fold_case)
+    return pd.util.hash_array(distinct.astype(object), categorize=False)[codes], ends
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
