@@ -195,22 +195,6 @@ def season_games(rows: DataFrame, start=SEASON_START, end=SEASON_END) -> DataFra
         *[F.col(src).cast(typ).alias(dst) for src, dst, typ in TEAM_LINE_COLUMNS])
 
 
-def star_team_stats(rows: DataFrame, start=SEASON_START, end=SEASON_END,
-                    legacy: bool = False) -> DataFrame:
-    """Star-layer team game stats: copied counts plus measures recomputed from them."""
-    kept = in_dates(rows, start, end)
-    small = [("FGM", "fgm"), ("FGA", "fga"), ("FG3M", "fg3m"), ("FG3A", "fg3a"), ("FTM", "ftm"),
-             ("FTA", "fta"), ("OREB", "oreb"), ("DREB", "dreb"), ("AST", "ast"), ("STL", "stl"),
-             ("BLK", "blk"), ("PF", "pf"), ("PLUS_MINUS", "plus_minus")]
-    return kept.select(
-        F.col("GAME_ID").alias("game_id"), as_id("TEAM_ID").alias("team_id"),
-        F.col("WL").alias("wl"), F.col("MIN").cast("int").alias("min"),
-        *[F.col(s).cast("smallint").alias(d) for s, d in small],
-        pct("FGM", "FGA").alias("fg_pct"), pct("FG3M", "FG3A").alias("fg3_pct"),
-        pct("FTM", "FTA").alias("ft_pct"), rebounds("OREB", "DREB").alias("reb"),
-        team_points("FGM", "FG3M", "FTM", legacy).alias("pts"))
-
-
 def games_with_sides(rows: DataFrame) -> DataFrame:
     """One row per game id of final rows: game_id, game_date, home_team_id, visiting_team_id."""
     return game_sides(rows).select(F.col("GAME_ID").alias("game_id"), "game_date",

@@ -45,10 +45,9 @@ def load_season_games(wh: Warehouse, season_lines: DataFrame) -> None:
     lines = materialize(season_lines)
     per_game = lines.select("game_id", "game_date", "home_team_id", "visiting_team_id").distinct()
     complete = F.col("home_team_id").isNotNull() & F.col("visiting_team_id").isNotNull()
-    per_game.filter(~complete).select(
+    wh.set_aside(per_game.filter(~complete).select(
         "game_id", "game_date",
-        F.when(F.col("home_team_id").isNull(), "no_home_side").otherwise("no_visiting_side").alias("reason")) \
-        .write.mode("append").parquet(f"{wh.root}/rejects/games")
+        F.when(F.col("home_team_id").isNull(), "no_home_side").otherwise("no_visiting_side").alias("reason")), "games")
     wh.append_new(lines, NORMALIZED, "team_game_stats")
     wh.append_new(per_game.filter(complete), NORMALIZED, "home_visiting_team")
     wh.append_new(per_game.filter(complete), NORMALIZED, "games")
@@ -100,7 +99,3 @@ def migrate_to_star(wh: Warehouse, legacy: bool = False) -> DataFrame:
     stats = materialize(star_team_stats_from_counts(wh.read(NORMALIZED, "team_game_stats"), legacy))
     wh.append_new(stats, STAR, "team_game_stats")
     return stats
-
-
-def season_lines(final_rows: DataFrame, start=games.SEASON_START, end=games.SEASON_END) -> DataFrame:
-    return games.season_games(final_rows, start, end)

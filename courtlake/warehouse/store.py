@@ -4,19 +4,39 @@ Writes are appends of whole files, so a task lost mid-write leaves no partial ro
 commit protocol publishes a job's files only when it succeeds.  Idempotence comes from
 ``append_new``, which writes only keys the table does not hold yet; a job that is retried or
 rerun therefore adds nothing twice.
+
+Tables with many rows a game are stored in blocks of a hundred games, and a write reads only
+the blocks it touches.  ``replace`` gives games new rows without rewriting a file: it appends
+them under a new version and then marks that version as the games' current one.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlake.warehouse.tables import LAYERS, TABLES, Table, table
 
 
+# Stored beside the declared columns: the version a row belongs to (null unless its game was
+# replaced) and the block of games that names its partition.
+VERSION, BLOCK = "row_version", "game_block"
+
+
+def game_block(game_id: str = "game_id") -> Column:
+    """The block of a game: its id without the last two digits (the letter keeps leading zeros)."""
+    return F.concat(F.lit("g"), F.substring(game_id, 1, 8))
+
+
+def within(column: Column, bounds: tuple) -> Column:
+    """``column`` between two values, which Spark turns into pruned partitions or row groups."""
+    return column.between(*bounds) if bounds[0] is not None else F.lit(False)
+
+
 class Warehouse:
     """The normalized and star layers stored under ``root``."""
 
@@ -41,19 +61,45 @@ class Warehouse:
 
     def _ensure(self, layer: str, name: str) -> None:
         if (layer, name) not in self._ensured:
-            empty = self.spark.createDataFrame([], table(layer, name).ddl)
-            empty.write.mode("ignore").parquet(self.path(layer, name))
+            t = table(layer, name)
+            empty = self.spark.createDataFrame([], t.ddl)
+            empty.write.mode("ignore").parquet(self.path(layer, name) + (f"/{BLOCK}=none" if t.by_game else ""))
             self._ensured.add((layer, name))
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The table's rows; a table never written yet reads as empty (with its declared schema)."""
-        t = table(layer, name)
+    def _read_or_empty(self, path: str, ddl: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(ddl).parquet(path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], ddl)
+
+    def _stored(self, t: Table) -> DataFrame:
+        """Every stored row, replaced ones included."""
+        return self._read_or_empty(self.path(t.layer, t.name), f"{t.ddl}, {VERSION} long" + (f", {BLOCK} string" if t.by_game else ""))
+
+    def _versions(self, t: Table) -> DataFrame | None:
+        """The current version of each replaced group, or None when nothing was ever replaced."""
         try:
-            return self.spark.read.schema(t.ddl).parquet(self.path(layer, name))
+            marks = self.spark.read.parquet(f"{self.root}/versions/{t.layer}/{t.name}")
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-            return self.spark.createDataFrame([], t.ddl)
+            return None
+        return marks.groupBy(*t.group).agg(F.max(VERSION).alias("current_version"))
+
+    def _current(self, t: Table, blocks: tuple | None = None) -> DataFrame:
+        """The rows that count, of all games or of those in a range of blocks."""
+        rows, versions = self._stored(t), self._versions(t)
+        if blocks and t.by_game:
+            rows = rows.where(within(F.col(BLOCK), blocks))
+        if versions is not None:
+            rows = rows.join(versions, list(t.group), "left").where(F.col(VERSION).eqNullSafe(F.col("current_version")))
+        return rows.select(*t.columns)
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """The table's rows; a table never written yet reads as empty (with its declared schema)."""
+        return self._current(table(layer, name))
 
     @staticmethod
     def conform(df: DataFrame, t: Table) -> DataFrame:
@@ -64,20 +110,64 @@ class Warehouse:
             (F.col(f.name) if f.name.lower() in have else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields])
 
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        """Append rows by column name (conformed to the declared types)."""
-        t = table(layer, name)
-        self.conform(df, t).sortWithinPartitions(*t.keys).write.mode("append").parquet(self.path(layer, name))
+    def _write(self, rows: DataFrame, t: Table) -> None:
+        """Append rows; files sorted by key keep statistics tight, so reads of one game skip the rest."""
+        rows = rows.select(*t.columns, F.col(VERSION).cast("long").alias(VERSION))
+        if t.by_game:
+            rows.withColumn(BLOCK, game_block()).repartition(BLOCK).sortWithinPartitions(BLOCK, *t.keys) \
+                .write.mode("append").partitionBy(BLOCK).parquet(self.path(t.layer, t.name))
+        else:
+            rows.sortWithinPartitions(*t.keys).write.mode("append").parquet(self.path(t.layer, t.name))
+
+    def _blocks(self, rows: DataFrame, t: Table) -> tuple | None:
+        return tuple(rows.agg(F.min(game_block()), F.max(game_block())).first()) if t.by_game else None
 
     def append_new(self, df: DataFrame, layer: str, name: str,
                    keys: Sequence[str] | None = None) -> None:
         """Append only rows whose key the table does not hold; rows already there win."""
         t = table(layer, name)
         keys = list(keys or t.keys)
-        incoming = self.conform(df, t).dropDuplicates(keys)
-        fresh = incoming.join(self.read(layer, name).select(*keys), keys, "left_anti")
-        # Files sorted by key keep row-group statistics tight, so reads filtered on a game skip the rest.
-        fresh.select(*t.columns).sortWithinPartitions(*t.keys).write.mode("append").parquet(self.path(layer, name))
+        incoming = self.conform(df, t).dropDuplicates(keys).persist()
+        try:
+            held, versions = self._current(t, self._blocks(incoming, t)), self._versions(t)
+            fresh = incoming.join(held.select(*keys), keys, "left_anti")
+            if versions is None:
+                fresh = fresh.withColumn(VERSION, F.lit(None))
+            else:  # rows added to a replaced game belong to its current version
+                fresh = fresh.join(versions.withColumnRenamed("current_version", VERSION), list(t.group), "left")
+            self._write(fresh, t)
+        finally:
+            incoming.unpersist()
+
+    def replace(self, df: DataFrame, groups: DataFrame, layer: str, name: str) -> None:
+        """Make ``df`` all that the table holds of ``groups`` (games, or keys of tables without games).
+
+        Groups whose rows stay the same are not written again, and a group without rows in ``df``
+        becomes empty.  Rows are written before the marks that make them current, so a run that
+        stops between the two changes nothing that a reader sees.
+        """
+        t = table(layer, name)
+        group = list(t.group)
+        groups = groups.select(*group).distinct().persist()
+        incoming = self.conform(df, t).dropDuplicates(list(t.keys)).join(groups, group, "left_semi").persist()
+        try:
+            held = self._current(t, self._blocks(groups, t)).join(groups, group, "left_semi")
+            changed = materialize(incoming.exceptAll(held).select(*group).union(held.exceptAll(incoming).select(*group)).distinct())
+            if changed.isEmpty():
+                return
+            version = F.lit(time.time_ns())
+            self._write(incoming.join(changed, group, "left_semi").withColumn(VERSION, version), t)
+            changed.withColumn(VERSION, version).write.mode("append").parquet(f"{self.root}/versions/{layer}/{name}")
+        finally:
+            incoming.unpersist()
+            groups.unpersist()
+
+    def progress(self, name: str, ddl: str) -> DataFrame:
+        """What a step noted about its work so far."""
+        return self._read_or_empty(f"{self.root}/progress/{name}", ddl)
+
+    def note_progress(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("append").parquet(f"{self.root}/progress/{name}")
 
     def set_aside(self, rows: DataFrame, name: str) -> None:
         """Keep rejected ``rows`` in the side table ``name``; those it already holds are not added again."""
@@ -93,15 +183,6 @@ class Warehouse:
     def count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
 
-    def register_views(self, layer: str, prefix: str = "") -> list[str]:
-        """Publish every table of a layer as a temporary view (``prefix`` + table name)."""
-        names = []
-        for t in TABLES:
-            if t.layer == layer:
-                self.read(layer, t.name).createOrReplaceTempView(prefix + t.name)
-                names.append(prefix + t.name)
-        return names
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage through the session's checkpoint folder (reliable, on shared storage).

@@ -52,6 +52,16 @@ class Table:
     def columns(self) -> list[str]:
         return [part.strip().split(" ")[0] for part in _split_ddl(self.ddl)]
 
+    @property
+    def by_game(self) -> bool:
+        """Whether the table holds several rows a game; such tables are stored in blocks of games."""
+        return "game_id" in self.keys and len(self.keys) > 1
+
+    @property
+    def group(self) -> tuple[str, ...]:
+        """What is replaced as a whole: all rows of a game, or the row of a key."""
+        return ("game_id",) if self.by_game else self.keys
+
 
 def _split_ddl(ddl: str) -> list[str]:
     parts, depth, cur = [], 0, ""

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from courtlake import jobs
-from courtlake.warehouse.store import Warehouse
+from courtlake.warehouse.store import BLOCK, VERSION, Warehouse
 from courtlake.warehouse.tables import TABLES
 
 DASHBOARD = [jobs.game_boxscore, jobs.player_stat_lines, jobs.player_fg_percentages, jobs.team_fg_percentages, jobs.shot_density]
@@ -24,4 +24,4 @@ def test_one_game_equals_its_rows_of_the_full_result(spark, small_dir, job):
 def test_team_load_creates_every_table(spark, small_dir, tmp_path):
     jobs.load_team_dimension(spark, small_dir, warehouse_dir=str(tmp_path))
     wh = Warehouse(spark, str(tmp_path))
-    assert all(spark.read.parquet(wh.path(t.layer, t.name)).columns == t.columns for t in TABLES)
+    assert all([c for c in spark.read.parquet(wh.path(t.layer, t.name)).columns if c not in (BLOCK, VERSION)] == t.columns for t in TABLES)

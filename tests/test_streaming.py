@@ -1,4 +1,4 @@
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtlake import jobs
@@ -75,19 +75,47 @@ def test_stream_refresh_equals_nightly(spark, sf_dir, tmp_path):
     assert_matches_sql(out, sf_dir, refresh.NIGHTLY_REFRESH_SQL)
 
 
-def test_streamed_locations_take_attributes_from_all_landed_shots(spark, small_dir, tmp_path):
+STAR_TABLES = refresh.TARGET_TABLES
+
+
+def test_payloads_landed_in_parts_end_as_the_nightly_tables(spark, sf_dir, tmp_path):
+    """Two runs, cut between partial and full fetches: every table holds the rows of one batch refresh."""
     from courtlake.sources.feeds import Feeds
     from courtlake.warehouse.store import Warehouse
+    landing, wh, ck = (str(tmp_path / name) for name in ("landing", "wh", "ck"))
+    for name in ("player_index", "team_records"):
+        spark.read.parquet(f"{sf_dir}/{name}.parquet").write.parquet(f"{landing}/{name}.parquet")
+    for part in (0, 1):
+        for at, name in enumerate(("game_log", "boxscore_docs", "pbp_payloads", "shot_chart")):
+            rows = spark.read.parquet(f"{sf_dir}/{name}.parquet")
+            game_id = "game_id" if "game_id" in rows.columns else "GAME_ID"
+            first = F.min("fetched_at").over(Window.partitionBy(game_id))
+            # Each game's first fetch lands in the first run, except that every fifth game lacks one feed until the second.
+            early = (F.col("fetched_at") == first) & (F.pmod(F.xxhash64(game_id), F.lit(5)) != at)
+            (rows.withColumn("early", early).where(F.col("early") if part == 0 else ~F.col("early")).drop("early")
+             .write.parquet(f"{landing}/{name}.parquet/part-{part}"))
+        counts = jobs.stream_refresh(spark, sf_dir, landing_dir=landing, warehouse_dir=wh, checkpoint_dir=ck)
+    assert_matches_sql(counts, sf_dir, refresh.NIGHTLY_REFRESH_SQL)
+    nightly, streamed = Warehouse(spark, str(tmp_path / "nightly")), Warehouse(spark, wh)
+    refresh.nightly_refresh(nightly, Feeds(spark, sf_dir))
+    for name in STAR_TABLES:
+        assert rows_of(streamed.read("star", name)) == rows_of(nightly.read("star", name)), name
+
+
+def test_streamed_locations_take_attributes_from_all_landed_shots(spark, small_dir, tmp_path):
+    from types import SimpleNamespace
+    from courtlake.sources.feeds import FEEDS, Feeds
+    from courtlake.warehouse.store import Warehouse
     feeds = Feeds(spark, small_dir)
     known = dimensions.known_players(feeds.player_index, feeds.team_records)
     batch = feeds.shot_chart.withColumn("SHOT_DISTANCE", (F.col("SHOT_DISTANCE") + 1).cast(feeds.shot_chart.schema["SHOT_DISTANCE"].dataType))
-    landed = streams.FeedView(feeds, shot_chart=feeds.shot_chart.unionByName(batch))
+    landed = SimpleNamespace(**{name: getattr(feeds, name) for name in FEEDS} | {"shot_chart": feeds.shot_chart.unionByName(batch)})
     expected = set(rows_of(shots.location_dimension(feeds.shot_chart)))
     for name in ("events", "refresh"):
         wh = Warehouse(spark, str(tmp_path / name))
         refresh.refresh_games(wh, feeds)
         handle = (streams.shot_events_handler(wh, landed, known) if name == "events" else
-                  streams.refresh_handlers(wh, landed, known, refresh.DEFAULT_AS_OF)["shot_chart"])
+                  streams.refresh_handlers(wh, lambda: landed, refresh.DEFAULT_AS_OF)["shot_chart"])
         handle(batch, 0)
         got = rows_of(wh.read("star", "shot_locations").select("loc_x", "loc_y", "shot_distance", "shot_type", "shot_zone_range",
                                                                "shot_zone_area", "shot_zone_basic"))
