@@ -18,13 +18,16 @@ from courtlake.plans import (
     boxscores,
     clusters,
     corrections,
+    dashboard,
     dimensions,
     games,
+    lineups,
     merges,
     models,
     playbyplay,
     quality,
     ratings,
+    responses,
     shots,
     similarity,
     star,
@@ -424,7 +427,7 @@ def period_line_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
 def reconcile_final_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Last play-by-play score against final game-log points."""
     f = Feeds(spark, feed_dir)
-    return playbyplay.reconcile_final_scores(_events(f), _final_rows(f))
+    return playbyplay.reconcile_final_scores(_events(f), games.final_game_rows(f.game_log))
 
 
 def load_home_visiting(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -694,3 +697,57 @@ def team_four_factors(spark: SparkSession, feed_dir: str) -> DataFrame:
 def player_game_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Game score of each played player game and its rank within the game."""
     return boxscores.player_game_scores(_player_rows(Feeds(spark, feed_dir)))
+
+
+def lineup_plus_minus(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Points for and against every five-man unit, from substitutions and the play-by-play score."""
+    f = Feeds(spark, feed_dir)
+    return lineups.lineup_plus_minus(f.lineup_changes, _events(f))
+
+
+def with_without_player(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each team's record and mean margin with and without each listed player."""
+    f = Feeds(spark, feed_dir)
+    return lineups.with_without_player(games.game_results(_final_rows(f)), boxscores.final_player_lines(f.boxscore_stats), _known(f))
+
+
+def load_shot_responses(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Shot attempts from raw responses, one per requested player and game (events table after the load).
+
+    Failed and malformed responses and rows go to a side table with a reason.  New court locations
+    are added before the events, from the shots of all players.
+    """
+    f = Feeds(spark, feed_dir)
+    wh = _warehouse(spark, warehouse_dir)
+    wh.set_aside(responses.rejected_responses(f.shot_responses), "shot_responses")
+    rows = materialize(responses.response_shots(f.shot_responses))
+    wh.append_new(shots.location_dimension(rows), STAR, "shot_locations")
+    loads.load_both(wh, shots.shot_events(rows, _known(f)), "game_events")
+    return wh.read(STAR, "game_events")
+
+
+def _dashboard(spark: SparkSession, feed_dir: str, game_id: str | None) -> dict[str, DataFrame]:
+    jobs = (lead_tracker, shot_chart_detail, shot_density, team_fg_percentages, player_fg_percentages, game_boxscore, player_stat_lines)
+    datasets = {job.__name__: job(spark, feed_dir, game_id=game_id) for job in jobs}
+    datasets["player_fg_percentages"] = datasets["player_fg_percentages"].where("game_id != 'ALL'")
+    return datasets
+
+
+def game_dashboard(spark: SparkSession, feed_dir: str, game_id: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the seven dashboard datasets, of all games or one, and return each one's rows per game.
+
+    ``dashboard.read_dataset`` then reads one game without opening the files of others.
+    """
+    root = out_dir or new_run_dir(spark, "dashboard")
+    datasets = _dashboard(spark, feed_dir, game_id)
+    dashboard.write_datasets(datasets, root)
+    return dashboard.dataset_sizes({name: dashboard.read_dataset(spark, root, rows, name) for name, rows in datasets.items()})
+
+
+def star_catalog(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every column of the refreshed star tables with its type, the table's rows and the column's nulls."""
+    root = warehouse_dir or new_run_dir(spark, "warehouse")
+    load_team_dimension(spark, feed_dir, root)
+    load_player_dimension(spark, feed_dir, root)
+    wh = _refreshed(spark, feed_dir, root, "game_events")
+    return star.column_profile({t.name: wh.read(STAR, t.name) for t in TABLES if t.layer == STAR})

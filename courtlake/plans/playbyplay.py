@@ -161,12 +161,15 @@ def last_scores(events: DataFrame) -> DataFrame:
 
 
 def reconcile_final_scores(events: DataFrame, final_rows: DataFrame) -> DataFrame:
-    """Last play-by-play score against the final game-log points of each side."""
+    """Last play-by-play score against the final game-log points of each side.
+
+    A side that no row or more than one row claims has no points.
+    """
     home = F.col("MATCHUP").contains("vs.")
     away = F.col("MATCHUP").contains("@")
     log = final_rows.groupBy(F.col("GAME_ID").alias("game_id")).agg(
-        F.max(F.when(home, F.col("PTS"))).cast("int").alias("log_home"),
-        F.max(F.when(away & ~home, F.col("PTS"))).cast("int").alias("log_visitor"))
+        *[F.when(F.count_if(side) == 1, F.max(F.when(side, F.col("PTS")))).cast("int").alias(name)
+          for name, side in (("log_home", home), ("log_visitor", away & ~home))])
     j = last_scores(events).join(log, "game_id", "full_outer")
     ok = (F.col("pbp_home").isNotNull() & F.col("pbp_visitor").isNotNull()
           & F.col("log_home").isNotNull() & F.col("log_visitor").isNotNull()
@@ -337,16 +340,20 @@ FROM cum
 
 
 def _reconcile_final_scores_sql() -> str:
-    from courtlake.plans.games import FINAL_ROWS_CTE
-    return "WITH " + USABLE_EVENTS_CTE.strip() + ",\n" + FINAL_ROWS_CTE.strip() + """,
+    return "WITH " + USABLE_EVENTS_CTE.strip() + """,
+all_rows AS (SELECT * FROM game_log WHERE WL IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY GAME_ID, TEAM_ID ORDER BY fetched_at DESC) = 1),
 ls AS (
   SELECT game_id, TRY_CAST(trim(split_part(s, '-', 2)) AS INTEGER) AS pbp_home,
          TRY_CAST(trim(split_part(s, '-', 1)) AS INTEGER) AS pbp_visitor
   FROM (SELECT game_id, arg_max(SCORE, row_ord) AS s FROM ev WHERE SCORE IS NOT NULL GROUP BY game_id)),
 lg AS (
-  SELECT GAME_ID AS game_id, CAST(max(CASE WHEN MATCHUP LIKE '%vs.%' THEN PTS END) AS INTEGER) AS log_home,
-         CAST(max(CASE WHEN MATCHUP LIKE '%@%' AND MATCHUP NOT LIKE '%vs.%' THEN PTS END) AS INTEGER) AS log_visitor
-  FROM final_rows GROUP BY GAME_ID)
+  SELECT GAME_ID AS game_id,
+         CASE WHEN count(*) FILTER (WHERE MATCHUP LIKE '%vs.%') = 1
+              THEN CAST(max(CASE WHEN MATCHUP LIKE '%vs.%' THEN PTS END) AS INTEGER) END AS log_home,
+         CASE WHEN count(*) FILTER (WHERE MATCHUP LIKE '%@%' AND MATCHUP NOT LIKE '%vs.%') = 1
+              THEN CAST(max(CASE WHEN MATCHUP LIKE '%@%' AND MATCHUP NOT LIKE '%vs.%' THEN PTS END) AS INTEGER) END AS log_visitor
+  FROM all_rows GROUP BY GAME_ID)
 SELECT COALESCE(ls.game_id, lg.game_id) AS game_id, pbp_home, pbp_visitor, log_home, log_visitor,
        COALESCE(pbp_home = log_home AND pbp_visitor = log_visitor, false) AS ok
 FROM ls FULL OUTER JOIN lg ON ls.game_id = lg.game_id

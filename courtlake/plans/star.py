@@ -8,6 +8,7 @@ columns it touches are read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtlake.plans import boxscores, dimensions, games, playbyplay, shots
 from courtlake.sources.feeds import Feeds
@@ -36,7 +37,11 @@ def star_tables(f: Feeds) -> dict[str, DataFrame]:
     loaded, team_lines, _ = refresh.candidate_games(final, start, end)
     known = dimensions.known_players(f.player_index, f.team_records)
     lines = boxscores.known_final_lines(f.boxscore_docs, f.player_index, f.team_records)
-    box = boxscores.boxscore_lines(lines.join(loaded.select("game_id"), "game_id", "left_semi"))
+    ids = loaded.select("game_id")
+    lines = lines.join(ids, "game_id", "left_semi")
+    box = boxscores.boxscore_lines(lines)
+    timeline = playbyplay.score_timeline(playbyplay.usable_events(f.pbp_payloads))
+    chart = f.shot_chart.join(ids.withColumnRenamed("game_id", "GAME_ID"), "GAME_ID", "left_semi")
     return {
         "teams": dimensions.star_teams(teams, cities, states),
         "players": dimensions.player_dimension(f.player_index, f.team_records),
@@ -44,10 +49,10 @@ def star_tables(f: Feeds) -> dict[str, DataFrame]:
         "team_game_stats": team_lines,
         "boxscores": box,
         "injury_report": boxscores.injury_lines(lines),
-        "score_timeline": playbyplay.score_timeline(playbyplay.usable_events(f.pbp_payloads)),
-        "game_events": shots.shot_events(f.shot_chart, known),
-        "shot_locations": shots.location_dimension(f.shot_chart),
-        "game_players": box.select("game_id", "player_id"),
+        "score_timeline": timeline.join(ids, "game_id", "left_semi"),
+        "game_events": shots.shot_events(chart, known),
+        "shot_locations": refresh.batch_locations(chart, shots.location_dimension(f.shot_chart)),
+        "game_players": box.select("game_id", "player_id").where(~F.col("game_id").isin(list(refresh.DEFAULT_EXCLUDED_GAMES))),
     }
 
 
@@ -60,7 +65,14 @@ def register_star_views(spark: SparkSession, feed_dir: str, prefix: str = "") ->
     return names
 
 
-def describe_views(spark: SparkSession, names) -> DataFrame:
-    """Columns and types of the given views, so questions can be written against them."""
-    rows = [(n, c.name, c.dataType) for n in names for c in spark.catalog.listColumns(n)]
-    return spark.createDataFrame(rows, "view string, column_name string, data_type string")
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each table's columns with their type, the table's rows and the column's nulls, from one scan per table."""
+    profile = None
+    for name, rows in tables.items():
+        counts = rows.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(column).alias(f"filled_{column}") for column in rows.columns])
+        columns = F.array(*[F.struct(F.lit(column.lower()).alias("column_name"), F.lit(kind).alias("data_type"),
+                                     (F.col("row_count") - F.col(f"filled_{column}")).alias("null_count")) for column, kind in rows.dtypes])
+        listed = counts.select(F.lit(name).alias("table_name"), "row_count", F.inline(columns)).select(
+            "table_name", "column_name", "data_type", "row_count", "null_count")
+        profile = listed if profile is None else profile.union(listed)
+    return profile

@@ -71,6 +71,14 @@ FEED_DDL = {
         "SHOT_DISTANCE INT, LOC_X INT, LOC_Y INT, SHOT_ATTEMPTED_FLAG INT, SHOT_MADE_FLAG INT, "
         "GAME_DATE STRING, HTM STRING, VTM STRING, fetched_at TIMESTAMP"
     ),
+    "lineup_changes": (
+        "GAME_ID STRING, EVENTNUM INT, EVENTMSGTYPE INT, PERIOD INT, TEAM_ID BIGINT, SIDE STRING, "
+        "PLAYERS_IN ARRAY<BIGINT>, PLAYERS_OUT ARRAY<BIGINT>, fetched_at TIMESTAMP"
+    ),
+    "shot_responses": (
+        "game_id STRING, player_id BIGINT, team_id BIGINT, fetched_at TIMESTAMP, http_status INT, "
+        "headers ARRAY<STRING>, data ARRAY<ARRAY<STRING>>"
+    ),
 }
 
 

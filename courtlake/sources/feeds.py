@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtlake import schemas
 
-FEEDS = ("team_records", "player_index", "game_log", "boxscore_docs", "pbp_payloads", "shot_chart")
+FEEDS = ("team_records", "player_index", "game_log", "boxscore_docs", "pbp_payloads", "shot_chart",
+         "lineup_changes", "shot_responses")
 
 
 def feed_path(feed_dir: str, name: str) -> str:
@@ -30,7 +31,7 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
 
 @dataclass
 class Feeds:
-    """The six feeds of one landing folder, read on first use."""
+    """The feeds of one landing folder, read on first use."""
 
     spark: SparkSession
     feed_dir: str

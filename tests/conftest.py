@@ -13,7 +13,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 from courtlake.session import build_session
 
-FEEDS = ("team_records", "player_index", "game_log", "boxscore_docs", "pbp_payloads", "shot_chart")
+FEEDS = ("team_records", "player_index", "game_log", "boxscore_docs", "pbp_payloads", "shot_chart", "lineup_changes", "shot_responses")
 
 
 def data_root() -> str:
