@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,7 +48,9 @@ SAMPLE_LEAST = 256
 #: Bits of the whole-set sketch that candidate pairs must pass before their shingles are fetched.
 PARITY_BITS = 1024
 #: Turns in which each document is first compared with its likeliest partners, and how many these are.
-TURNS, LEADERS = 2, 2
+TURNS, LEADERS = 1, 2
+#: Bits of the map that tells which texts can be needed again (8 MB, whatever the number of texts).
+MAP_BITS = 1 << 26
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -98,6 +101,29 @@ def parity_sketch(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def may_be_in(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that every one of ``ids`` (doc_id) passes, and few others while they are few against MAP_BITS.
+
+    It keeps texts that nobody needs out of a shuffle.  The map has a fixed size; the join after it is exact.
+    """
+    def place(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(F.coalesce(doc_id.cast("long"), F.lit(0))), F.lit(MAP_BITS))
+
+    words = ids.select(place(F.col("doc_id")).alias("place")).select(
+        F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(MAP_BITS // 64, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def test(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return lambda doc_id: test(place(doc_id))
+
+
 def shingles_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """row, size, sorted shingle hashes and parity sketch of the ``chosen`` documents."""
     schema = pa.schema([("row", pa.int64()), ("size", pa.int32()), ("shingles", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
@@ -112,7 +138,8 @@ def shingles_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(x, field.type) for x, field in
                                        zip(zip(*rows) if rows else ((),) * len(schema), schema)], schema=schema)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), text_or_empty().alias("text"))
+    needed = may_be_in(chosen)
+    texts = docs.where(needed(F.col("doc_id"))).select(F.col("doc_id").cast("long").alias("text_id"), text_or_empty().alias("text"))
     matched = chosen.select("row", "doc_id", "set_digest").join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("row", "set_digest", "text")
     return written(matched.mapInArrow(collect, "row long, size int, shingles array<long>, parity array<long>"), "shingle-sets")
 
@@ -244,6 +271,19 @@ def still_apart(parts: DataFrame, groups: DataFrame) -> DataFrame:
                    .where("mixed").drop("mixed"), "mixed-parts")
 
 
+def near_pairs(parts: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) that meet in a part and whose parity sketches are near enough.
+
+    The sketches travel with the parts, so that pairs too far apart never leave the join.
+    """
+    words = PARITY_BITS // 64
+    here = parts.join(sets.select("row", *[F.get("parity", at).alias(f"bits{at}") for at in range(words)]), "row")
+    other = here.select("key", *[F.col(name).alias(f"{name}_other") for name in here.columns if name != "key"])
+    flipped = sum((F.bit_count(F.col(f"bits{at}").bitwiseXOR(F.col(f"bits{at}_other"))) for at in range(words)), F.lit(0))
+    near = (F.col("row") < F.col("row_other")) & may_link("_other") & (7 * flipped <= F.col("size") + F.col("size_other"))
+    return (here.join(other, "key").where(near).select(F.col("row").alias("a"), F.col("row_other").alias("b")).distinct())
+
+
 def similar_groups(sets: DataFrame) -> DataFrame:
     """node (a row) and component of every set that is similar to another one.
 
@@ -256,10 +296,7 @@ def similar_groups(sets: DataFrame) -> DataFrame:
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         parts = still_apart(parts, groups)
-    other = parts.select("key", *[F.col(name).alias(f"{name}_other") for name in parts.columns if name != "key"])
-    apart = (parts.join(other, "key").where(F.col("row") < F.col("row_other")).where(may_link("_other"))
-             .select(F.col("row").alias("a"), F.col("row_other").alias("b")).distinct())
-    more = written(verified(written(apart, "similar-candidates"), sets), "similar-links")
+    more = written(verified(written(near_pairs(parts, sets), "similar-candidates"), sets), "similar-links")
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
