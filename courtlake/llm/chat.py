@@ -21,8 +21,11 @@ PARTS_TYPE = "array<struct<type:string,text:string,ref:string,units:double>>"
 
 
 def escape(text: Column) -> Column:
-    """``text`` with a backslash inside each control opener, and each backslash doubled."""
-    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """``text`` with a backslash before each bar and each backslash.
+
+    Control strings need a bare bar after their opening bracket, so texts can't form one, nor can several in a row.
+    """
+    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|"))
 
 
 def unescape(text: Column) -> Column:

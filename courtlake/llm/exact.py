@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtlake.llm.tables import BLANKS, table, text_or_empty, written
+from courtlake.llm.tables import BLANKS, table, text_or_empty, whole_row, written
 
 #: Digests that the summary reports, which bounds the broadcast winners, and counters it keeps.
 FREQUENT_DIGESTS = 1_000
@@ -59,10 +59,10 @@ def mark_copies(docs: DataFrame, winners: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when of equal texts only the smallest doc_id is kept."""
-    hashed = with_digest(docs)
+    hashed = with_digest(docs.select("doc_id", "text", whole_row(docs))).drop("text")
     digests = written(hashed.select("doc_id", "text_sha256"), "text-digests")
     marked = mark_copies(hashed, frequent_winners(digests))
-    return marked.where("kept").select(docs.columns)
+    return marked.where("kept").select("whole_row.*")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,10 +71,12 @@ class Page:
         self.linked: dict[int, int] = {}
         self.open, self.in_link, self.link_chars = [0], False, 0
         self.pending: list[str] = []
-        at = 0
-        while found := MARKUP.search(source, at):
+        at, last = 0, source.rfind(">") + 1  # no tag ends after the last bracket, so none is sought there
+        while found := MARKUP.search(source, at, last):
             self.add_text(source[at:found.start()])
             at = found.end()
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                at = len(source)  # a comment without an end hides the rest
             if tag := found[2]:
                 tag = tag.lower()
                 if found[1]:
@@ -86,7 +88,7 @@ class Page:
                     at = closing.end() if closing else len(source)
                 else:
                     self.start(tag, found[3])
-        self.add_text(source[at:])
+        self.add_text(source[at:].partition("<!--")[0])
         self.end_text()
 
     def add(self, tag: str, tokens: frozenset, mark: str | None = None) -> int:
@@ -279,9 +281,14 @@ class Trees:
 
 
 def fit(pages: DataFrame) -> Trees:
-    """Train on a sample of ``pages`` (page_id, html) and read the trees back from the saved model."""
+    """Train on a sample of ``pages`` (page_id, html) and read the trees back from the saved model.
+
+    Without a page that has text there is nothing to learn from, and the model has no trees.
+    """
     spark = pages.sparkSession
     nodes = written(training_nodes(pages), "html-nodes").select(array_to_vector("features").alias("features"), "label")
+    if nodes.isEmpty():
+        return Trees(pd.DataFrame({"treeID": []}), {})
     model = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.3, seed=7).fit(nodes)
     path = new_run_dir(spark, "html-model")
     model.save(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtlake.llm.tables import BLANKS, table, text_or_empty, written
+from courtlake.llm.tables import BLANKS, table, text_or_empty, whole_row, written
 
 #: How often the most repeated source may be read for each time that the least repeated one is.
 MAX_REPETITION = 2.0
@@ -127,7 +127,8 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 def mix_sources(docs: DataFrame, **targets) -> DataFrame:
     """The rows of ``docs``, repeated so that the sources get their temperature weights."""
-    return apply_mix(docs, plan_mix(sized_documents(docs), **targets)).select(docs.columns)
+    rows = docs.select("doc_id", "source", whole_row(docs))
+    return apply_mix(rows, plan_mix(sized_documents(docs), **targets)).select("whole_row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,5 +27,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` in one, so that no column of a caller can clash with one that an operator adds."""
+    return F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("whole_row")
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlake.llm.tables import table, text_or_empty
+from courtlake.llm.tables import table, text_or_empty, whole_row
 
 GRAM_SIZES = (4, 5, 6)
 BUCKET_BITS = 22
@@ -161,7 +161,7 @@ def fit_on_corpus(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
 
 def drop_toxic(docs: DataFrame, model: pd.DataFrame) -> DataFrame:
     """The rows of ``docs`` that score below the threshold."""
-    return with_score(docs, model).where(F.col("score") < THRESHOLD).select(docs.columns)
+    return with_score(docs.select("text", whole_row(docs)), model).where(F.col("score") < THRESHOLD).select("whole_row.*")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
