@@ -366,9 +366,11 @@ def _timeline(f: Feeds) -> DataFrame:
     return playbyplay.score_timeline(_events(f))
 
 
-def decode_pbp_payloads(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Every successful play-by-play fetch decoded into named-column event rows."""
-    return playbyplay.decode_payloads(Feeds(spark, feed_dir).pbp_payloads)
+def decode_pbp_payloads(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every successful play-by-play fetch decoded into named-column event rows; bad fetches and rows go to a side table."""
+    payloads = Feeds(spark, feed_dir).pbp_payloads
+    _warehouse(spark, warehouse_dir).set_aside(playbyplay.quarantine(payloads), "pbp_payloads")
+    return playbyplay.decode_payloads(payloads)
 
 
 def quarantine_bad_payloads(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -494,9 +496,9 @@ def orphan_reference_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     return quality.orphan_reference_report(Feeds(spark, feed_dir))
 
 
-def player_dimension_history(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Versions of each player's team and roster status across index snapshots."""
-    return dimensions.player_history(Feeds(spark, feed_dir).player_index)
+def player_dimension_history(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Versions of each player's team and roster status, with new index snapshots merged into the stored history."""
+    return merges.merge_player_history(_warehouse(spark, warehouse_dir), Feeds(spark, feed_dir).player_index)
 
 
 def _refreshed(spark: SparkSession, feed_dir: str, warehouse_dir: str | None, upto: str, **kw):

@@ -152,10 +152,14 @@ def player_history(player_index: DataFrame) -> DataFrame:
     Runs are found per player with a window over his snapshot days (gaps and islands), so a
     window partition holds one player's snapshots.
     """
-    snaps = player_index.dropDuplicates(["PERSON_ID", "snapshot_date"]).select(
+    return versions_from_snapshots(player_snapshots(player_index))
+
+
+def player_snapshots(player_index: DataFrame) -> DataFrame:
+    """Team and roster status of each player on each snapshot day."""
+    return player_index.dropDuplicates(["PERSON_ID", "snapshot_date"]).select(
         as_id("PERSON_ID").alias("player_id"), as_id("TEAM_ID").alias("team_id"),
         F.col("ROSTER_STATUS").alias("roster_status"), "snapshot_date")
-    return versions_from_snapshots(snaps)
 
 
 def versions_from_snapshots(snaps: DataFrame) -> DataFrame:
@@ -173,23 +177,6 @@ def versions_from_snapshots(snaps: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_player_history(history: DataFrame, new_index_rows: DataFrame) -> DataFrame:
-    """History after new snapshots arrive: affected players' versions are rebuilt, the open one closed.
-
-    Each stored version stands for its first snapshot, so versions and new snapshots are run
-    through the same run detection; untouched players keep their rows as they are.
-    """
-    new = new_index_rows.dropDuplicates(["PERSON_ID", "snapshot_date"]).select(
-        as_id("PERSON_ID").alias("player_id"), as_id("TEAM_ID").alias("team_id"),
-        F.col("ROSTER_STATUS").alias("roster_status"), "snapshot_date")
-    touched = new.select("player_id").distinct()
-    kept = history.join(touched, "player_id", "left_anti")
-    old = history.join(touched, "player_id", "left_semi").select(
-        "player_id", "team_id", "roster_status", F.col("valid_from").alias("snapshot_date"))
-    rebuilt = versions_from_snapshots(old.unionByName(new).dropDuplicates(["player_id", "snapshot_date"]))
-    return kept.unionByName(rebuilt)
-
-
 PLAYER_DIMENSION_HISTORY_SQL = """
 WITH s AS (
   SELECT DISTINCT ON (PERSON_ID, snapshot_date) CAST(PERSON_ID AS VARCHAR) AS player_id,

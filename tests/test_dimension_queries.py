@@ -57,14 +57,21 @@ def test_conform_flags_long_text_and_out_of_range(spark):
     assert [r.player_id for r in good.collect()] == ["3"]
 
 
-def test_history_merge_closes_open_version(spark):
+def test_snapshots_merged_in_any_order_give_one_history(spark, tmp_path):
     import datetime as dt
-    ddl = "PERSON_ID bigint, TEAM_ID bigint, ROSTER_STATUS int, snapshot_date date"
-    d = dt.date
-    first = spark.createDataFrame([(1, 10, 1, d(2025, 1, 1)), (1, 10, 1, d(2025, 1, 2)),
-                                   (2, 20, 1, d(2025, 1, 1))], ddl)
-    later = spark.createDataFrame([(1, 11, 1, d(2025, 2, 7)), (1, None, 0, d(2025, 3, 1))], ddl)
-    merged = dimensions.merge_player_history(dimensions.player_history(first), later)
-    full = dimensions.player_history(first.unionByName(later))
-    assert rows_of(merged) == rows_of(full)
-    assert len(rows_of(full)) == 4
+    from itertools import permutations
+    from courtlake.plans import merges
+    from courtlake.warehouse.store import Warehouse
+    ddl, d = "PERSON_ID bigint, TEAM_ID bigint, ROSTER_STATUS int, snapshot_date date", dt.date
+    batches = [[(1, 10, 1, d(2025, 1, 1)), (1, 10, 1, d(2025, 2, 1)), (2, 20, 1, d(2025, 1, 1))],
+               [(1, 11, 1, d(2025, 1, 15)), (1, 10, 1, d(2025, 2, 1))],  # splits what looked like one version
+               [(1, None, 0, d(2025, 3, 1))]]
+    full = dimensions.player_history(spark.createDataFrame([row for batch in batches for row in batch], ddl))
+    expected = rows_of(full)
+    assert len(expected) == 5
+    for at, order in enumerate(list(permutations(batches))[::2]):
+        wh = Warehouse(spark, str(tmp_path / str(at)))
+        for batch in order:
+            merged = merges.merge_player_history(wh, spark.createDataFrame(batch, ddl))
+        assert rows_of(merged) == expected
+        assert rows_of(merges.merge_player_history(wh, spark.createDataFrame(batches[0], ddl))) == expected
