@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlake import schemas
+from courtlake.operators.relational import union_all_by_name
 from courtlake.plans import (
     boxscores,
     clusters,
@@ -21,19 +22,22 @@ from courtlake.plans import (
     dashboard,
     dimensions,
     games,
+    impact,
     lineups,
     merges,
     models,
+    names,
     playbyplay,
     quality,
     ratings,
     responses,
+    seasons,
     shots,
     similarity,
     star,
 )
 from courtlake.session import new_run_dir
-from courtlake.sources import files
+from courtlake.sources import compaction, files
 from courtlake.sources.feeds import Feeds
 from courtlake.streaming import feeds as streams
 from courtlake.warehouse import loads, refresh
@@ -753,3 +757,56 @@ def star_catalog(spark: SparkSession, feed_dir: str, warehouse_dir: str | None =
     load_player_dimension(spark, feed_dir, root)
     wh = _refreshed(spark, feed_dir, root, "game_events")
     return star.column_profile({t.name: wh.read(STAR, t.name) for t in TABLES if t.layer == STAR})
+
+
+def player_name_index(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every name of every player in the form in which typed names are looked up."""
+    f = Feeds(spark, feed_dir)
+    return names.name_index(names.landed_names(f.player_index, f.shot_chart, f.boxscore_docs))
+
+
+def find_players(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+    """The players whose name is ``name``, typed in any case, without accents or exact punctuation."""
+    return names.find_players(player_name_index(spark, feed_dir), name)
+
+
+def player_shooting_change(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each player's shooting by court zone beside the season before, whose shots landed as raw responses."""
+    f = Feeds(spark, feed_dir)
+    return seasons.shooting_change(responses.response_shots(f.shot_responses), f.shot_chart)
+
+
+def player_impact_ratings(spark: SparkSession, feed_dir: str, penalty: float = 1000.0) -> DataFrame:
+    """Each player's effect on the margin per 100 chances, adjusted for the nine others on court."""
+    f = Feeds(spark, feed_dir)
+    return impact.impact_ratings(f.lineup_changes, _events(f), penalty)
+
+
+def compact_landed_feeds(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the landed feeds into rows that refreshes still need and an archive; rows per feed and game."""
+    return compaction.compact_feeds(spark, feed_dir, out_dir or new_run_dir(spark, "compacted"))
+
+
+def initial_load(spark: SparkSession, feed_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Fill the normalized layer from the landed feeds and migrate it to the star; rows per table.
+
+    Rows of games or players that aren't loaded stay out.  Players with texts over the declared
+    length are loaded all the same, since their games depend on them.
+    """
+    f = Feeds(spark, feed_dir)
+    wh = _warehouse(spark, warehouse_dir).create(eager=True)
+    loads.load_teams(wh, f.team_records)
+    wh.append_new(dimensions.player_dimension(f.player_index, f.team_records), NORMALIZED, "players")
+    loads.load_season_games(wh, games.season_games(_final_rows(f)), whole_games=True)
+    facts = {"boxscores": boxscores.boxscore_lines(_known_lines(f)), "injury_report": boxscores.injury_lines(_known_lines(f, full=True)),
+             "score_timeline": _timeline(f), "game_events": shots.shot_events(f.shot_chart, _known(f))}
+    for name, rows in facts.items():
+        wh.append_new(loads.referenced(wh, rows, name), NORMALIZED, name)
+    locations = materialize(_locations(f))
+    for attribute in loads.LOCATION_ATTRIBUTES:
+        wh.append_new(locations, NORMALIZED, attribute)
+    loads.migrate_to_star(wh)
+    migrated = [t for t in TABLES if t.layer == NORMALIZED or t.name in loads.MIGRATED]
+    return union_all_by_name([
+        wh.read(t.layer, t.name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t.layer).alias("layer"), F.lit(t.name).alias("table_name"), "row_count") for t in migrated])

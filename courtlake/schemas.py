@@ -87,6 +87,12 @@ def feed_schema(name: str) -> StructType:
     """The feed's schema as a StructType (needs an active session to parse)."""
     return StructType.fromDDL(FEED_DDL[name])
 
+
+def feed_columns(name: str) -> list[str]:
+    """The column names of a feed without nested columns."""
+    return [column.split()[0] for column in FEED_DDL[name].split(", ")]
+
+
 # Fields of one play-by-play event, as named in the payload headers.
 PBP_FIELDS = (
     "GAME_ID", "EVENTNUM", "EVENTMSGTYPE", "EVENTMSGACTIONTYPE", "PERIOD", "WCTIMESTRING",

@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtlake.operators.relational import keep_known
 from courtlake.plans import dimensions, games
 from courtlake.warehouse.store import Warehouse, materialize
-from courtlake.warehouse.tables import NORMALIZED, STAR
+from courtlake.warehouse.tables import NORMALIZED, STAR, table
 
 # The five single-attribute location tables of the normalized layer.
 LOCATION_ATTRIBUTES = ("shot_distance", "shot_type", "shot_zone_range", "shot_zone_area", "shot_zone_basic")
+# The star tables that ``migrate_to_star`` fills.
+MIGRATED = ("teams", "games", "players", "team_game_stats")
 
 
 def load_teams(wh: Warehouse, team_records: DataFrame,
@@ -40,15 +43,27 @@ def load_players(wh: Warehouse, raw_players: DataFrame) -> DataFrame:
     return bad
 
 
-def load_season_games(wh: Warehouse, season_lines: DataFrame) -> None:
-    """Games (id, date), their sides and team game lines; games lacking a side are set aside."""
+def referenced(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
+    """The ``rows`` for a normalized table whose game and player are loaded, where it declares such references."""
+    for columns, parent, keys in table(NORMALIZED, name).references:
+        if parent in ("games", "players"):
+            known = wh.read(NORMALIZED, parent).select(*[F.col(key).alias(column) for column, key in zip(columns, keys)])
+            rows = keep_known(rows, known, list(columns))
+    return rows
+
+
+def load_season_games(wh: Warehouse, season_lines: DataFrame, whole_games: bool = False) -> None:
+    """Games (id, date), their sides and team game lines; games lacking a side are set aside.
+
+    With ``whole_games``, their team game lines stay out too.
+    """
     lines = materialize(season_lines)
     per_game = lines.select("game_id", "game_date", "home_team_id", "visiting_team_id").distinct()
     complete = F.col("home_team_id").isNotNull() & F.col("visiting_team_id").isNotNull()
     wh.set_aside(per_game.filter(~complete).select(
         "game_id", "game_date",
         F.when(F.col("home_team_id").isNull(), "no_home_side").otherwise("no_visiting_side").alias("reason")), "games")
-    wh.append_new(lines, NORMALIZED, "team_game_stats")
+    wh.append_new(lines.filter(complete) if whole_games else lines, NORMALIZED, "team_game_stats")
     wh.append_new(per_game.filter(complete), NORMALIZED, "home_visiting_team")
     wh.append_new(per_game.filter(complete), NORMALIZED, "games")
 
