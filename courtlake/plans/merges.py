@@ -38,7 +38,7 @@ def final_fetch_lines(docs: DataFrame) -> DataFrame:
 
 def merge_boxscore_fetches(table: VersionedTable, docs: DataFrame) -> None:
     """Merge a batch of fetched documents into the line table."""
-    table.merge(final_fetch_lines(docs))
+    table.merge(final_fetch_lines(docs), docs.filter(F.col("gameStatus") == boxscores.FINAL_STATUS).select("game_id", "fetched_at"))
 
 
 SNAPSHOT_DDL = "player_id string, team_id string, roster_status int, snapshot_date date"

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from courtlake.warehouse.tables import LAYERS, TABLES, Table, table
 
@@ -25,6 +26,8 @@ from courtlake.warehouse.tables import LAYERS, TABLES, Table, table
 # Stored beside the declared columns: the version a row belongs to (null unless its game was
 # replaced) and the block of games that names its partition.
 VERSION, BLOCK = "row_version", "game_block"
+# Which merge of a versioned table wrote a row or a mark.
+MERGE = "merge_id"
 
 
 def game_block(game_id: str = "game_id") -> Column:
@@ -198,41 +201,77 @@ def materialize(df: DataFrame) -> DataFrame:
 class VersionedTable:
     """A table whose rows are replaced a group at a time (for example all lines of a game).
 
-    Each write appends a whole group version tagged by ``version_col`` (such as the fetch
-    time); the current view keeps, per group, only the newest version's rows.  Replaying a
-    version, or merging one older than the stored one, changes nothing, and no file is ever
-    rewritten in place, so a retried or restarted writer cannot lose or duplicate rows.
+    A merge appends the rows of newer versions (by ``version_col``, such as the fetch time), then marks
+    that make them current.  It compares versions with the marks alone and never reads stored rows.
+    Replaying a version, or merging one older than the stored one, changes nothing, and rows of a run
+    that stopped before its marks are never seen.
+
+    ``compact`` starts a new generation of files with the current rows only.  Older generations are left
+    for whoever keeps the storage to remove.
     """
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, group: Sequence[str],
                  version_col: str = "fetched_at"):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.ddl = ddl
         self.group = list(group)
         self.version_col = version_col
-        spark.createDataFrame([], ddl).write.mode("ignore").parquet(self.path)
-
-    def log(self) -> DataFrame:
-        return self.spark.read.schema(self.ddl).parquet(self.path)
-
-    def marks(self) -> DataFrame:
-        """Newest stored version per group."""
-        return self.log().groupBy(*self.group).agg(F.max(self.version_col).alias("_stored"))
-
-    def merge(self, rows: DataFrame) -> None:
-        """Append each group's newest version in ``rows`` when it is newer than the stored one."""
-        cols = [c.split(" ")[0] for c in self.spark.createDataFrame([], self.ddl).columns]
-        rows = rows.select(*cols)
-        newest = rows.groupBy(*self.group).agg(F.max(self.version_col).alias("_v"))
-        newer = (newest.join(self.marks(), self.group, "left")
-                 .filter(F.col("_stored").isNull() | (F.col("_v") > F.col("_stored")))
-                 .select(*self.group, F.col("_v").alias(self.version_col)))
-        rows.join(newer, [*self.group, self.version_col], "left_semi") \
-            .dropDuplicates().write.mode("append").parquet(self.path)
+        declared = StructType.fromDDL(ddl)
+        self.columns = declared.names
+        merge_id = StructField(MERGE, LongType())
+        self._schemas = {"rows": StructType([*declared, merge_id]),
+                         "marks": StructType([*[declared[name] for name in (*self.group, version_col)], merge_id]),
+                         "generations": StructType([StructField("generation", LongType())])}
+        for name in self._schemas:
+            self._write(spark.createDataFrame([], self._schemas[name]), name, 0, mode="ignore")
+
+    def _folder(self, name: str, generation: int) -> str:
+        return f"{self.path}/generations" if name == "generations" else f"{self.path}/{name}-{generation}"
+
+    def _write(self, rows: DataFrame, name: str, generation: int, mode: str = "append") -> None:
+        rows.select(*self._schemas[name].names).write.mode(mode).parquet(self._folder(name, generation))
+
+    def _read(self, name: str, generation: int = 0) -> DataFrame:
+        return self.spark.read.schema(self._schemas[name]).parquet(self._folder(name, generation))
+
+    def generation(self) -> int:
+        """The newest complete generation of files."""
+        return self._read("generations").agg(F.max("generation")).first()[0] or 0
+
+    def _newest_marks(self, generation: int) -> DataFrame:
+        newest = F.max(F.struct(self.version_col, MERGE)).alias("newest")
+        return self._read("marks", generation).groupBy(*self.group).agg(newest).select(*self.group, "newest.*")
+
+    def merge(self, rows: DataFrame, fetches: DataFrame | None = None) -> None:
+        """Make each group's newest version in ``rows`` its current one, if it is newer than the stored one.
+
+        ``fetches`` (the group and its version) names every version that arrived: a newer one without rows
+        empties its group.  Without it, only versions with rows count.
+        """
+        generation = self.generation()
+        newest = (rows if fetches is None else fetches).groupBy(*self.group).agg(F.max(self.version_col).alias(self.version_col))
+        stored = self._newest_marks(generation).select(*self.group, F.col(self.version_col).alias("stored_version"))
+        newer = materialize(newest.join(stored, self.group, "left")
+                            .where(F.col("stored_version").isNull() | (F.col(self.version_col) > F.col("stored_version")))
+                            .drop("stored_version").withColumn(MERGE, F.lit(time.time_ns())))
+        if newer.isEmpty():
+            return
+        self._write(rows.select(*self.columns).dropDuplicates().join(newer, [*self.group, self.version_col]), "rows", generation)
+        self._write(newer, "marks", generation)
+
+    def _current(self, generation: int) -> DataFrame:
+        return self._read("rows", generation).join(self._newest_marks(generation), [*self.group, self.version_col, MERGE], "left_semi")
 
     def current(self) -> DataFrame:
         """Rows of each group's newest version."""
-        latest = self.marks().withColumnRenamed("_stored", self.version_col)
-        log = self.log()
-        return log.join(latest, [*self.group, self.version_col], "left_semi").select(*log.columns)
+        return self._current(self.generation()).select(*self.columns)
+
+    def compact(self) -> None:
+        """Copy the current rows and marks to new files, so that later reads skip all replaced rows.
+
+        Run it while nothing merges.  A run that stops early changes nothing; the next one uses other files.
+        """
+        old, new = self.generation(), time.time_ns()
+        self._write(self._current(old), "rows", new)
+        self._write(self._newest_marks(old), "marks", new)
+        self._write(self.spark.createDataFrame([(new,)], self._schemas["generations"]), "generations", new)
