@@ -1,17 +1,15 @@
 """Quality rules whose thresholds come with a bound on how many good documents they reject.
 
-Some rules are fixed: too few words, or too many words in repeated windows.  For the others, a
-holdout of labelled documents selects the cutoff.  Going from the loosest cutoff to the strictest, a
-cutoff is valid while an exact binomial test shows that it rejects at most MAX_FALSE_REJECTION of
-the good documents of a stratum (a language).  The tests of one rule and stratum run in that fixed
-order, and the error rate is divided over all rules and strata, so all cutoffs hold together with
-probability 1 - ERROR_RATE.  Of the valid cutoffs, the one that best separates good from bad applies.
+Some rules are fixed: too few words, or too many words in repeated windows.  The others share one path
+of STEPS steps from loose to strict cutoffs.  Along it, a holdout of labelled documents shows how far a
+stratum (a language) can go: a step is valid while an exact binomial test tells that all rules together
+reject at most MAX_FALSE_REJECTION of its good documents.  The tests run in that fixed order and stop at the
+first failure, and the error rate is divided over the strata, so all limits hold together with probability
+1 - ERROR_RATE.  Of the valid steps, the one that best separates good from bad applies.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ MAX_REPEATED_PERCENT = 30
 MAX_FALSE_REJECTION = 0.01
 ERROR_RATE = 0.05
 
-#: Measures that a rule limits from above, each with its candidate cutoffs from loose to strict.
+#: Measures that a rule limits from above, each with its cutoffs from loose to strict.
 RULES = {
     "symbols_per_word": [2.5, 2.0, 1.5, 1.0, 0.7, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05, 0.02],
     "duplicate_lines_per_word": [0.5, 0.3, 0.2, 0.1, 0.05, 0.03, 0.02, 0.01],
@@ -32,6 +30,8 @@ RULES = {
     "chars_per_word": [20.0, 15.0, 12.0, 10.0, 9.0, 8.0, 7.5, 7.0, 6.5],
     "repetition_of_words": [10.0, 7.0, 5.0, 4.0, 3.0, 2.5, 2.2, 2.0, 1.8, 1.6],
 }
+#: Steps of the path; a rule with fewer cutoffs keeps each for several steps.
+STEPS = max(map(len, RULES.values()))
 
 
 def measures(docs: DataFrame) -> DataFrame:
@@ -86,6 +86,13 @@ def rule_values() -> dict[str, Column]:
     }
 
 
+def rejecting_step() -> Column:
+    """The first step, from 0, at which any rule rejects a document; STEPS if none does."""
+    by_rule = [STEPS - sum(((value > F.lit(RULES[name][step * len(RULES[name]) // STEPS])).cast("int") for step in range(STEPS)), F.lit(0))
+               for name, value in rule_values().items()]
+    return F.least(*by_rule)
+
+
 def log_binomial_tail(n: str, k: str, share: float) -> Column:
     """Natural log of P(X <= k) for X binomial with ``n`` trials and chance ``share``."""
     step = f"ln(({n} - j + 1) / j) + ln({share!r} / (1 - {share!r}))"
@@ -97,58 +104,43 @@ def log_binomial_tail(n: str, k: str, share: float) -> Column:
         acc -> acc.sum)""")
 
 
-def select_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """The cutoff of each rule in each language that the labelled documents support.
+def select_steps(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """The strictest useful step in each language (lang, step) that the labelled documents support.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); a document labelled twice counts as good if
-    any label says so.  A language with too few labels for a bound gets no cutoff.
+    any label says so.  A language with too few labels for a bound gets no step.
     """
     marks = (labels.where("quality is not null").groupBy("doc_id")
-             .agg(F.max("quality").alias("good")).withColumnRenamed("doc_id", "label_id"))
-    judged = measured.where(~base_failed()).join(marks, F.col("doc_id") == F.col("label_id"))
-    levels = [F.struct(F.lit(name).alias("rule"), sum(((value > F.lit(cutoff)).cast("int") for cutoff in RULES[name]),
-                                                      F.lit(0)).alias("level"))
-              for name, value in rule_values().items()]
-    # A level is how many of the rule's cutoffs the value exceeds; those are its strictest ones.
-    counts = (judged.select("lang", "good", F.inline(F.array(*levels)))
-              .groupBy("lang", "rule", "level")
-              .agg(F.sum((F.col("good") > 0).cast("long")).alias("good"), F.sum((F.col("good") <= 0).cast("long")).alias("bad")))
-    grid = reduce(DataFrame.unionByName, [
-        counts.sparkSession.range(1).select(F.lit(name).alias("rule"), F.posexplode(F.array(*map(F.lit, cutoffs))).alias("order", "cutoff"))
-        for name, cutoffs in RULES.items()])
-    totals = counts.groupBy("lang", "rule").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
-    tests = totals.count() or 1
-    size = F.create_map(*[F.lit(x) for name, cutoffs in RULES.items() for x in (name, len(cutoffs))])
-    rejected = (counts.withColumnRenamed("rule", "of_rule").withColumnRenamed("lang", "of_lang")
-                .join(F.broadcast(grid), F.col("of_rule") == F.col("rule"))
-                .groupBy("of_lang", "rule", "order", "cutoff")
-                .agg(*[F.sum(F.when(F.col("level") >= F.element_at(size, F.col("of_rule")) - F.col("order"), F.col(name))
-                             .otherwise(0)).alias(f"{name}_out") for name in ("good", "bad")]))
-    tested = (rejected.join(totals.withColumnRenamed("rule", "total_rule"),
-                            F.col("of_lang").eqNullSafe(F.col("lang")) & (F.col("rule") == F.col("total_rule")))
+             .agg(F.max("quality").alias("quality")).withColumnRenamed("doc_id", "label_id"))
+    counts = (measured.where(~base_failed()).join(marks, F.col("doc_id") == F.col("label_id"))
+              .groupBy("lang", rejecting_step().alias("step"))
+              .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")))
+    stratum = Window.partitionBy("lang")
+    so_far = stratum.orderBy("step")
+    strata = counts.select("lang").distinct().count() or 1
+    tested = (counts.select("lang", "step", *[F.sum(name).over(stratum).alias(f"all_{name}") for name in ("good", "bad")],
+                            *[F.sum(name).over(so_far).alias(f"{name}_out") for name in ("good", "bad")])
+              .where(F.col("step") < STEPS)
               .withColumn("valid", F.when(F.col("good_out") < F.col("all_good") * MAX_FALSE_REJECTION,
                                           log_binomial_tail("all_good", "good_out", MAX_FALSE_REJECTION)
-                                          <= F.log(F.lit(ERROR_RATE / tests))).otherwise(False)))
-    so_far = Window.partitionBy("lang", "rule").orderBy("order")
+                                          <= F.log(F.lit(ERROR_RATE / strata))).otherwise(False)))
     gain = F.col("bad_out") / F.greatest("all_bad", F.lit(1)) - F.col("good_out") / F.greatest("all_good", F.lit(1))
     return (tested.withColumn("valid", F.min("valid").over(so_far)).where("valid")
-            .groupBy("lang", "rule").agg(F.max_by("cutoff", F.struct(gain, F.col("cutoff"))).alias("cutoff")))
+            .groupBy("lang").agg(F.max_by("step", F.struct(gain, -F.col("step"))).alias("step")))
 
 
-def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def judge(measured: DataFrame, steps: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``."""
-    by_lang = written(cutoffs.groupBy("lang").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "quality-cutoffs")
-    above = [F.coalesce(value > F.element_at("cutoffs", F.lit(name)), F.lit(False)) for name, value in rule_values().items()]
-    return (measured.join(by_lang.withColumnRenamed("lang", "cutoff_lang"), F.col("lang").eqNullSafe(F.col("cutoff_lang")), "left")
+    by_lang = written(steps.select(F.col("lang").alias("step_lang"), F.col("step").alias("last_step")), "quality-steps")
+    return (measured.join(by_lang, F.col("lang").eqNullSafe(F.col("step_lang")), "left")
             .withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & ~reduce(Column.__or__, above))
-            .drop("cutoffs", "cutoff_lang"))
+            .withColumn("kept", ~F.col("base_failed") & (rejecting_step() > F.coalesce("last_step", F.lit(-1))))
+            .drop("step_lang", "last_step"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document, and whether the quality rules keep it."""
     measured = written(measures(table(spark, folder, "documents")), "quality-measures")
-    cutoffs = select_cutoffs(measured, table(spark, folder, "labels"))
-    return judge(measured, cutoffs).select(
+    steps = select_steps(measured, table(spark, folder, "labels"))
+    return judge(measured, steps).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
