@@ -2,11 +2,14 @@
 
 Every window of WINDOW_WORDS words has an anchor: the run of ANCHOR_WORDS words in it with the smallest hash.
 Equal windows have equal anchors, so the corpus is dealt into shards by anchor, and only anchors that occur twice
-matter.  Around these, the passages go to their shard.  Equal passages are settled at once: the first
-stays.  Each shard builds a compressed FM-index over its distinct passages, and backward search finds the windows
-that also start earlier.  Where a common passage begins or ends, each document adds words of its own, so one anchor
-can have any number of distinct passages.  A shard too large for one index has its windows compared by digest instead,
-spread over all tasks.  The words that repeated windows cover are removed.
+matter.  Consecutive windows with one anchor form a passage.  Equal passages are settled by their hashes: the first
+stays.  Only anchors with different passages need the words themselves.  Each shard builds a compressed FM-index over
+its distinct passages, and backward search finds the windows that also start earlier.
+
+Where a common passage begins or ends, each document adds words of its own, so one anchor can have any number of
+distinct passages that all share windows.  No split of such a crowded anchor gives indexes of bounded size without
+first bringing equal windows together, which already answers the question.  Its windows are therefore compared by
+digest, combined where they are read and spread over all tasks.  The words that repeated windows cover are removed.
 """
 
 from __future__ import annotations
@@ -22,12 +25,14 @@ from pyspark.sql import functions as F
 
 from courtlake.llm.fmindex import earlier_matches
 from courtlake.llm.tables import table, text_or_empty, written
-from courtlake.llm.words import window_hashes, word_hashes
+from courtlake.llm.words import FACTOR, mix, window_hashes, word_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
-#: Distinct passages per shard on average; an index covers at most twice as many.
+#: Distinct passages per shard on average.  An anchor that occurs more often than this is crowded.
 SHARD_PASSAGES = 20_000
+#: Crowded anchors that are found before any shuffle at most, and counters kept to find them.
+FREQUENT_ANCHORS, TRACKED_ANCHORS = 1_000, 10_000
 BLANK_BYTES = " \t\n\x0b\x0c\r"
 
 
@@ -42,16 +47,21 @@ def digest(words: np.ndarray) -> bytes:
     return hashlib.blake2b(words.tobytes(), digest_size=16).digest()
 
 
-def anchor_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Anchor hash and number of windows of each run of windows with the same anchor, in order."""
+def anchor_runs(words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor hash, passage hash, start and number of windows of each run of windows with the same anchor, in order."""
     hashes = window_hashes(words, ANCHOR_WORDS)
     count = len(words) - WINDOW_WORDS + 1
     if count < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    choices = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW_WORDS - ANCHOR_WORDS + 1)
-    at = choices.argmin(axis=1) + np.arange(count)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
+    last = WINDOW_WORDS - ANCHOR_WORDS
+    at = np.lib.stride_tricks.sliding_window_view(hashes, last + 1).argmin(axis=1) + np.arange(count)
     starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return hashes[at[starts]], np.diff(np.append(starts, count))
+    counts = np.diff(np.append(starts, count))
+    windows = (np.arange(count) - np.repeat(starts, counts)).astype(np.uint64)  # numbered within their run
+    for offset in (*range(0, last, ANCHOR_WORDS), last):  # these anchors cover the window
+        windows = mix(windows * FACTOR + hashes[offset:offset + count])
+    return (hashes[at[starts]].view(np.int64), np.add.reduceat(windows, starts).view(np.int64),
+            starts.astype(np.int32), counts.astype(np.int32))
 
 
 def batches_of(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
@@ -66,51 +76,78 @@ def split_words(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def text_anchors(docs: DataFrame) -> DataFrame:
-    """row, doc_id, n_words, words_digest and the anchors of every document."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("words_digest", pa.binary()),
-                        ("anchors", pa.list_(pa.int64()))])
+    """row, doc_id, n_words, words_digest and the anchor runs of every document."""
+    run = pa.struct([("anchor", pa.int64()), ("same", pa.int64()), ("start", pa.int32()), ("count", pa.int32())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("words_digest", pa.binary()), ("runs", pa.list_(run))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches):
             texts = list(split_words(batch.column(1)))
-            anchors = [anchor_runs(words)[0].view(np.int64) for words in texts]
-            yield pa.record_batch([
-                batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(map(digest, texts), pa.binary()),
-                pa.array(anchors, schema.field(3).type)], schema=schema)
+            found = [anchor_runs(words) for words in texts]
+            ends = np.cumsum([0, *(len(runs[0]) for runs in found)], dtype=np.int32)
+            runs = pa.StructArray.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], fields=list(run))
+            yield pa.record_batch([batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(map(digest, texts), pa.binary()),
+                                   pa.ListArray.from_arrays(pa.array(ends), runs)], schema=schema)
 
     found = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
-        find, "doc_id long, n_words long, words_digest binary, anchors array<long>")
+        find, "doc_id long, n_words long, words_digest binary, runs array<struct<anchor:long,same:long,start:int,count:int>>")
     return written(found.withColumn("row", F.monotonically_increasing_id()), "text-anchors")
 
 
-def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The words around each shared anchor: anchor, doc_id, start, count, passage (text).
+def shared_runs(anchors: DataFrame) -> DataFrame:
+    """doc_id, anchor, same (the passage's hash), start, count and crowded of each run whose anchor occurs twice or more.
+
+    Anchors with a large share of all runs are known before the shuffle and stay out of it, so no task gets their rows.
+    """
+    runs = anchors.select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
+    top = runs.select(F.expr(f"approx_top_k(anchor, {FREQUENT_ANCHORS}, {TRACKED_ANCHORS})").alias("top")).first()["top"]
+    frequent = F.broadcast(anchors.sparkSession.createDataFrame(
+        [(item["item"],) for item in top or () if item["count"] > SHARD_PASSAGES], "anchor long"))
+    others = (runs.join(frequent, "anchor", "left_anti").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+              .where("n > 1").withColumn("crowded", F.col("n") > SHARD_PASSAGES).drop("n"))
+    return written(others.unionByName(runs.join(frequent, "anchor", "left_semi").withColumn("crowded", F.lit(True))), "shared-runs")
+
 
-    ``runs`` says which of a document's anchors, counted from 0, are meant.
+def first_of_equals(rows: DataFrame, *same: str) -> tuple[DataFrame, DataFrame]:
+    """The first of the ``rows`` (doc_id, start) equal in the columns ``same``, and all later ones.
+
+    Equal rows are combined where they are read, and parted by their place in the corpus, so any number may be equal.
     """
-    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("count", pa.int32()), ("passage", pa.string())])
+    firsts = (rows.groupBy(*same).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start")).alias("first"))
+              .select(*[F.col(name).alias(f"{name}_first") for name in same], F.col("first.doc_id").alias("first_id"),
+                      F.col("first.start").alias("first_start")))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("start") == F.col("first_start"))
+    for name in same:
+        is_first &= F.col(name) == F.col(f"{name}_first")
+    return rows.join(firsts, is_first, "left_semi"), rows.join(firsts, is_first, "left_anti")
+
+
+def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The words of each of ``runs``: anchor, doc_id, start, count, crowded, passage (text)."""
+    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("count", pa.int32()),
+                        ("crowded", pa.bool_()), ("passage", pa.string())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches, 500):
             rows = []
-            for doc_id, known, found, text, hashes in zip(*(batch.column(k).to_pylist() for k in range(4)), split_words(batch.column(3))):
-                if digest(hashes) == known:
-                    words, (anchors, counts) = words_of(text), anchor_runs(hashes)
-                    anchors, starts, counts = anchors.view(np.int64).tolist(), (np.cumsum(counts) - counts).tolist(), counts.tolist()
-                    rows += [(anchors[at], doc_id, starts[at], counts[at],
-                              " ".join(words[starts[at]:starts[at] + counts[at] + WINDOW_WORDS - 1])) for at in found]
+            for doc_id, wanted, text, hashes in zip(*(batch.column(k).to_pylist() for k in range(3)), split_words(batch.column(2))):
+                words, (_, same, starts, _) = words_of(text), anchor_runs(hashes)
+                known = dict(zip(starts.tolist(), same.tolist()))
+                rows += [(run["anchor"], doc_id, run["start"], run["count"], run["crowded"],
+                          " ".join(words[run["start"]:run["start"] + run["count"] + WINDOW_WORDS - 1]))
+                         for run in wanted if known.get(run["start"]) == run["same"]]  # an id may stand for several texts
             if rows:
                 yield pa.record_batch([pa.array(x, field.type) for x, field in zip(zip(*rows), schema)], schema=schema)
 
-    by_text = runs.groupBy("doc_id", "words_digest").agg(F.collect_list("at").alias("runs"))
+    by_text = runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "same", "start", "count", "crowded")).alias("runs"))
     texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), text_or_empty().alias("text"))
-    return (by_text.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("doc_id", "words_digest", "runs", "text")
-            .mapInArrow(cut, "anchor long, doc_id long, start int, count int, passage string"))
+    return (by_text.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("doc_id", "runs", "text")
+            .mapInArrow(cut, "anchor long, doc_id long, start int, count int, crowded boolean, passage string"))
 
 
 def shard_repeats(shard: pd.DataFrame) -> pd.DataFrame:
     """Windows of one shard's passages that start earlier in it, as doc_id, start and count."""
-    shard = shard.drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"], ignore_index=True)
+    shard = shard.drop_duplicates(["doc_id", "start", "passage"]).sort_values(["doc_id", "start"], ignore_index=True)
     split = [passage.split(" ") for passage in shard["passage"]]
     lengths = np.array([len(words) for words in split]) + 1
     codes = pd.factorize(np.array([word for words in split for word in (*words, "")], dtype=object))[0] + 1
@@ -134,10 +171,7 @@ def repeats_by_digest(passages: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(x, field.type) for x, field in zip(zip(*rows), schema)], schema=schema)
 
     windows = written(passages.select("doc_id", "start", "count", "passage").mapInArrow(cut, "window binary, doc_id long, start int"), "windows")
-    firsts = (windows.groupBy("window").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start")).alias("first"))
-              .select(F.col("window").alias("same"), F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")))
-    is_first = (F.col("window") == F.col("same")) & F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("start") == F.col("first_start"))
-    return windows.join(firsts, is_first, "left_anti").select("doc_id", "start", F.lit(1).alias("count"))
+    return first_of_equals(windows, "window")[1].select("doc_id", "start", F.lit(1).alias("count"))
 
 
 def repeated_windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -145,22 +179,16 @@ def repeated_windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
 
     ``anchors`` has the first document of each word sequence.
     """
-    occurrences = anchors.select("doc_id", "words_digest", F.posexplode("anchors").alias("at", "anchor"))
-    same_anchor = Window.partitionBy("anchor").orderBy("doc_id", "at")
-    shared = occurrences.withColumn("other", F.coalesce(F.lag("at").over(same_anchor), F.lead("at").over(same_anchor)))
-    found = passages(docs, shared.where("other is not null").select("doc_id", "words_digest", "at"))
-    same_passage = Window.partitionBy("anchor", F.xxhash64("passage"), "passage").orderBy(F.col("doc_id").asc_nulls_last(), "start")
-    ranked = written(found.withColumn("place", F.rank().over(same_passage))
-                     .withColumn("passage", F.when(F.col("place") == 1, F.col("passage"))), "passages")
-    firsts = ranked.where("place = 1").drop("place")
-    shards = -(-firsts.count() // SHARD_PASSAGES) or 1
-    firsts = firsts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    large = [row.shard for row in firsts.groupBy("shard").count().where(F.col("count") > 2 * SHARD_PASSAGES).collect()]
-    inside = (firsts.where(~F.col("shard").isin(large)).groupBy("shard")
-              .applyInPandas(shard_repeats, "doc_id long, start int, count int"))
-    if large:
-        inside = inside.union(repeats_by_digest(firsts.where(F.col("shard").isin(large))))
-    return ranked.where("place > 1").select("doc_id", "start", "count").union(inside)
+    firsts, later = first_of_equals(shared_runs(anchors), "anchor", "same")
+    firsts = written(firsts, "distinct-passages")
+    differing = (firsts.where("not crowded").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+                 .where("n > 1").drop("n"))
+    found = written(passages(docs, differing.unionByName(firsts.where("crowded"))), "passages")
+    inside = found.where("not crowded")
+    shards = -(-inside.count() // SHARD_PASSAGES) or 1
+    indexed = (inside.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
+               .applyInPandas(shard_repeats, "doc_id long, start int, count int"))
+    return later.select("doc_id", "start", "count").union(indexed).union(repeats_by_digest(found.where("crowded")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
