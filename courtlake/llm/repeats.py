@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtlake.llm.fmindex import earlier_matches
+from courtlake.llm.jaccard import may_be_in
 from courtlake.llm.tables import table, text_or_empty, written
 from courtlake.llm.words import FACTOR, mix, window_hashes, word_hashes
 
@@ -94,22 +95,8 @@ def text_anchors(docs: DataFrame) -> DataFrame:
     return written(found.withColumn("row", F.monotonically_increasing_id()), "text-anchors")
 
 
-def shared_runs(anchors: DataFrame) -> DataFrame:
-    """doc_id, anchor, same (the passage's hash), start, count and crowded of each run whose anchor occurs twice or more.
-
-    Anchors with a large share of all runs are known before the shuffle and stay out of it, so no task gets their rows.
-    """
-    runs = anchors.select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
-    top = runs.select(F.expr(f"approx_top_k(anchor, {FREQUENT_ANCHORS}, {TRACKED_ANCHORS})").alias("top")).first()["top"]
-    frequent = F.broadcast(anchors.sparkSession.createDataFrame(
-        [(item["item"],) for item in top or () if item["count"] > SHARD_PASSAGES], "anchor long"))
-    others = (runs.join(frequent, "anchor", "left_anti").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-              .where("n > 1").withColumn("crowded", F.col("n") > SHARD_PASSAGES).drop("n"))
-    return written(others.unionByName(runs.join(frequent, "anchor", "left_semi").withColumn("crowded", F.lit(True))), "shared-runs")
-
-
-def first_of_equals(rows: DataFrame, *same: str) -> tuple[DataFrame, DataFrame]:
-    """The first of the ``rows`` (doc_id, start) equal in the columns ``same``, and all later ones.
+def with_first(rows: DataFrame, *same: str) -> DataFrame:
+    """``rows`` (doc_id, start) with ``first``: whether none that is equal in the columns ``same`` comes earlier.
 
     Equal rows are combined where they are read, and parted by their place in the corpus, so any number may be equal.
     """
@@ -119,7 +106,27 @@ def first_of_equals(rows: DataFrame, *same: str) -> tuple[DataFrame, DataFrame]:
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("start") == F.col("first_start"))
     for name in same:
         is_first &= F.col(name) == F.col(f"{name}_first")
-    return rows.join(firsts, is_first, "left_semi"), rows.join(firsts, is_first, "left_anti")
+    return rows.join(firsts, is_first, "left").select(*rows.columns, F.col("first_start").isNotNull().alias("first"))
+
+
+def shared_runs(anchors: DataFrame) -> DataFrame:
+    """The runs whose anchor occurs more than once: doc_id, anchor, same (the passage's hash), start, count, crowded and first.
+
+    Runs that are first of their passage are left out where their anchor has no other passage.  Anchors with a large
+    share of all runs are known before the shuffle and stay out of it, so no task gets all their rows.
+    """
+    runs = anchors.select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
+    top = runs.select(F.expr(f"approx_top_k(anchor, {FREQUENT_ANCHORS}, {TRACKED_ANCHORS})").alias("top")).first()["top"]
+    frequent = F.broadcast(anchors.sparkSession.createDataFrame(
+        [(item["item"],) for item in top or () if item["count"] > SHARD_PASSAGES], "anchor long"))
+    same_anchor = Window.partitionBy("anchor")
+    same_passage = Window.partitionBy("anchor", "same").orderBy(F.col("doc_id").asc_nulls_last(), "start")
+    others = (runs.join(frequent, "anchor", "left_anti").withColumn("n", F.count(F.lit(1)).over(same_anchor)).where("n > 1")
+              .withColumn("first", F.rank().over(same_passage) == 1)
+              .withColumn("passages", F.count_if("first").over(same_anchor)).where("passages > 1 or not first")
+              .withColumn("crowded", F.col("n") > SHARD_PASSAGES).drop("n", "passages"))
+    crowded = with_first(runs.join(frequent, "anchor", "left_semi"), "anchor", "same").withColumn("crowded", F.lit(True))
+    return written(others.unionByName(crowded), "shared-runs")
 
 
 def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -140,7 +147,8 @@ def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(x, field.type) for x, field in zip(zip(*rows), schema)], schema=schema)
 
     by_text = runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "same", "start", "count", "crowded")).alias("runs"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), text_or_empty().alias("text"))
+    needed = may_be_in(runs)
+    texts = docs.where(needed(F.col("doc_id"))).select(F.col("doc_id").cast("long").alias("text_id"), text_or_empty().alias("text"))
     return (by_text.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("doc_id", "runs", "text")
             .mapInArrow(cut, "anchor long, doc_id long, start int, count int, crowded boolean, passage string"))
 
@@ -171,7 +179,7 @@ def repeats_by_digest(passages: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(x, field.type) for x, field in zip(zip(*rows), schema)], schema=schema)
 
     windows = written(passages.select("doc_id", "start", "count", "passage").mapInArrow(cut, "window binary, doc_id long, start int"), "windows")
-    return first_of_equals(windows, "window")[1].select("doc_id", "start", F.lit(1).alias("count"))
+    return with_first(windows, "window").where("not first").select("doc_id", "start", F.lit(1).alias("count"))
 
 
 def repeated_windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -179,16 +187,13 @@ def repeated_windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
 
     ``anchors`` has the first document of each word sequence.
     """
-    firsts, later = first_of_equals(shared_runs(anchors), "anchor", "same")
-    firsts = written(firsts, "distinct-passages")
-    differing = (firsts.where("not crowded").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-                 .where("n > 1").drop("n"))
-    found = written(passages(docs, differing.unionByName(firsts.where("crowded"))), "passages")
+    runs = shared_runs(anchors)
+    found = written(passages(docs, runs.where("first")), "passages")
     inside = found.where("not crowded")
     shards = -(-inside.count() // SHARD_PASSAGES) or 1
     indexed = (inside.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard")
                .applyInPandas(shard_repeats, "doc_id long, start int, count int"))
-    return later.select("doc_id", "start", "count").union(indexed).union(repeats_by_digest(found.where("crowded")))
+    return runs.where("not first").select("doc_id", "start", "count").union(indexed).union(repeats_by_digest(found.where("crowded")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -226,9 +231,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                              [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]))
             yield pa.record_batch([pa.array(x, field.type) for x, field in zip(zip(*rows), schema)], schema=schema)
 
-    return (docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-            .join(changes, F.col("doc_id").eqNullSafe(F.col("changed_id")), "left").select("doc_id", "text", "spans", "copies")
-            .mapInArrow(rewrite, "doc_id long, n_words long, n_removed long, kept string, removed array<struct<start:int,end:int>>"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    may_change = may_be_in(changes.select(F.col("changed_id").alias("doc_id")))(F.col("doc_id"))
+    changed = (texts.where(may_change).join(changes, F.col("doc_id").eqNullSafe(F.col("changed_id")), "left")
+               .select("doc_id", "text", "spans", "copies"))
+    whole = texts.where(~may_change).select("doc_id", "text", *[F.lit(None).cast(changes.schema[name].dataType).alias(name)
+                                                                for name in ("spans", "copies")])
+    return changed.union(whole).mapInArrow(
+        rewrite, "doc_id long, n_words long, n_removed long, kept string, removed array<struct<start:int,end:int>>")
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
