@@ -30,9 +30,9 @@ from courtlake.llm.words import FACTOR, mix, window_hashes, word_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
-#: Distinct passages per shard on average.  An anchor that occurs more often than this is crowded.
+#: Distinct passages per shard on average.  An anchor with more than this is crowded.
 SHARD_PASSAGES = 20_000
-#: Crowded anchors that are found before any shuffle at most, and counters kept to find them.
+#: Anchors that are kept out of the shuffle as frequent at most, and counters kept to find them.
 FREQUENT_ANCHORS, TRACKED_ANCHORS = 1_000, 10_000
 BLANK_BYTES = " \t\n\x0b\x0c\r"
 
@@ -98,15 +98,14 @@ def text_anchors(docs: DataFrame) -> DataFrame:
 def with_first(rows: DataFrame, *same: str) -> DataFrame:
     """``rows`` (doc_id, start) with ``first``: whether none that is equal in the columns ``same`` comes earlier.
 
-    Equal rows are combined where they are read, and parted by their place in the corpus, so any number may be equal.
+    Equal rows are combined where they are read.  The join needs only what occurs twice: one row each, written first so
+    that Spark broadcasts them while they are few, and otherwise can split a task that many equal rows would fill.
     """
-    firsts = (rows.groupBy(*same).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start")).alias("first"))
-              .select(*[F.col(name).alias(f"{name}_first") for name in same], F.col("first.doc_id").alias("first_id"),
-                      F.col("first.start").alias("first_start")))
+    repeated = written(rows.groupBy(*same).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start")).alias("first"),
+                                               F.count(F.lit(1)).alias("n")).where("n > 1")
+                       .select(*same, F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")), "repeated")
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("start") == F.col("first_start"))
-    for name in same:
-        is_first &= F.col(name) == F.col(f"{name}_first")
-    return rows.join(firsts, is_first, "left").select(*rows.columns, F.col("first_start").isNotNull().alias("first"))
+    return rows.join(repeated, list(same), "left").select(*rows.columns, (F.col("first_start").isNull() | is_first).alias("first"))
 
 
 def shared_runs(anchors: DataFrame) -> DataFrame:
@@ -123,10 +122,11 @@ def shared_runs(anchors: DataFrame) -> DataFrame:
     same_passage = Window.partitionBy("anchor", "same").orderBy(F.col("doc_id").asc_nulls_last(), "start")
     others = (runs.join(frequent, "anchor", "left_anti").withColumn("n", F.count(F.lit(1)).over(same_anchor)).where("n > 1")
               .withColumn("first", F.rank().over(same_passage) == 1)
-              .withColumn("passages", F.count_if("first").over(same_anchor)).where("passages > 1 or not first")
-              .withColumn("crowded", F.col("n") > SHARD_PASSAGES).drop("n", "passages"))
-    crowded = with_first(runs.join(frequent, "anchor", "left_semi"), "anchor", "same").withColumn("crowded", F.lit(True))
-    return written(others.unionByName(crowded), "shared-runs")
+              .withColumn("passages", F.count_if("first").over(same_anchor)).drop("n"))
+    split = written(with_first(runs.join(frequent, "anchor", "left_semi"), "anchor", "same"), "frequent-runs")
+    passages_of = split.where("first").groupBy("anchor").agg(F.count(F.lit(1)).alias("passages"))  # FREQUENT_ANCHORS rows at most
+    return written(others.unionByName(split.join(F.broadcast(passages_of), "anchor")).where("passages > 1 or not first")
+                   .withColumn("crowded", F.col("passages") > SHARD_PASSAGES).drop("passages"), "shared-runs")
 
 
 def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
