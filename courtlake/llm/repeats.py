@@ -32,8 +32,8 @@ WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 #: Distinct passages per shard on average.  An anchor with more than this is crowded.
 SHARD_PASSAGES = 20_000
-#: Anchors that are kept out of the shuffle as frequent at most, and counters kept to find them.
-FREQUENT_ANCHORS, TRACKED_ANCHORS = 1_000, 10_000
+#: An anchor with more than one in this many runs is frequent and stays out of the shuffle; counters kept to find them.
+FREQUENT_ANCHORS, TRACKED_ANCHORS = 100, 10_000
 BLANK_BYTES = " \t\n\x0b\x0c\r"
 
 
@@ -115,9 +115,9 @@ def shared_runs(anchors: DataFrame) -> DataFrame:
     share of all runs are known before the shuffle and stay out of it, so no task gets all their rows.
     """
     runs = anchors.select("doc_id", F.explode("runs").alias("run")).select("doc_id", "run.*")
-    top = runs.select(F.expr(f"approx_top_k(anchor, {FREQUENT_ANCHORS}, {TRACKED_ANCHORS})").alias("top")).first()["top"]
+    top, n_runs = runs.select(F.expr(f"approx_top_k(anchor, {FREQUENT_ANCHORS}, {TRACKED_ANCHORS})"), F.count(F.lit(1))).first()
     frequent = F.broadcast(anchors.sparkSession.createDataFrame(
-        [(item["item"],) for item in top or () if item["count"] > SHARD_PASSAGES], "anchor long"))
+        [(item["item"],) for item in top or () if item["count"] * FREQUENT_ANCHORS > n_runs], "anchor long"))
     same_anchor = Window.partitionBy("anchor")
     same_passage = Window.partitionBy("anchor", "same").orderBy(F.col("doc_id").asc_nulls_last(), "start")
     others = (runs.join(frequent, "anchor", "left_anti").withColumn("n", F.count(F.lit(1)).over(same_anchor)).where("n > 1")
