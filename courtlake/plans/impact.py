@@ -1,29 +1,27 @@
 """Each player's effect on the score while on court, adjusted for the nine others there.
 
 The ratings are a ridge regression of the margin gained at each chance on who was on court.  Spark
-reduces the chances to sums per pair of players who met.  That system has one row per player, so its
-size depends on the league and not on the number of games, and one task solves it.
+reduces the chances to sums per pair of players who met, and solves that system where the sums are
+stored.  Only one number per player passes through the driver, never the pairs.
 """
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.functions.stats import split_score
 from courtlake.plans.lineups import UNIT_SIZE, on_court
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no installed copy of the package
+from courtlake.warehouse.store import materialize
 
 #: Event types at which a side had a chance to score: made and missed shots, free throws, turnovers.
 CHANCE_TYPES = (1, 2, 3, 5)
 #: Stands for the home advantage among the player ids.
 HOME_ADVANTAGE = -1
+#: How far any rating may be from the exact solution.
+TOLERANCE = 1e-9
 
 
 def chances(lineup_changes: DataFrame, events: DataFrame) -> DataFrame:
@@ -58,16 +56,45 @@ def shared_chances(met: DataFrame) -> DataFrame:
     return pairs.groupBy("player", "other").agg(F.sum(sign * F.col("n")).alias("n"), F.sum(sign * F.col("margin")).alias("margin"))
 
 
-def solve_impact(pairs: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    """The ratings that fit the margins best, with ``penalty`` on their squares but not on the home advantage."""
-    players, row = np.unique(pairs["player"], return_inverse=True)
-    matrix, margins = np.zeros((len(players), len(players))), np.zeros(len(players))
-    matrix[row, np.searchsorted(players, pairs["other"])] = pairs["n"]
-    with_home = (pairs["other"] == HOME_ADVANTAGE).to_numpy()
-    margins[row[with_home]] = pairs["margin"][with_home]
-    counts, rated = matrix.diagonal().astype(np.int64), players != HOME_ADVANTAGE
-    ratings = np.linalg.solve(matrix + np.diag(penalty * rated), margins)
-    return pd.DataFrame({"player_id": players[rated].astype(str), "chances": counts[rated], "impact": 100 * ratings[rated]})
+def solve_impact(pairs: DataFrame, penalty: float) -> DataFrame:
+    """The ratings that fit the margins best, with ``penalty`` on their squares but not on the home advantage.
+
+    Conjugate gradients need the sums per pair only to multiply them with a vector, which Spark does where they
+    are stored.  The home advantage is eliminated first.  Every eigenvalue is then at least ``penalty``, so the
+    remaining residual bounds the error.
+    """
+    spark = pairs.sparkSession
+    pairs = materialize(pairs).repartition("player").persist()
+    try:
+        own, home = F.col("player") == F.col("other"), F.col("other") == HOME_ADVANTAGE
+        known = (pairs.where(own | home).groupBy("player")
+                 .agg(F.max(F.when(own, F.col("n"))).alias("chances"), F.sum(F.when(home, F.col("n"))).alias("at_home"),
+                      F.sum(F.when(home, F.col("margin"))).alias("margin")).orderBy("player").toArrow())
+        players, chances, at_home, margin = (column.to_numpy() for column in known.columns)
+        total, total_margin = chances[:1], margin[:1]  # HOME_ADVANTAGE is the smallest id
+        players, chances, at_home, margin = players[1:], chances[1:], at_home[1:].astype(float), margin[1:]
+        between = pairs.where((F.col("player") != HOME_ADVANTAGE) & (F.col("other") != HOME_ADVANTAGE))
+
+        def product(ratings: np.ndarray) -> np.ndarray:
+            factors = F.broadcast(spark.createDataFrame(pa.table({"other": players, "rating": ratings})))
+            sums = between.join(factors, "other").groupBy("player").agg(F.sum(F.col("n") * F.col("rating")).alias("sum")).toArrow()
+            found = np.empty(len(players))
+            found[np.searchsorted(players, sums["player"].to_numpy())] = sums["sum"].to_numpy()
+            return found + penalty * ratings - at_home * (at_home @ ratings / total)
+
+        ratings = np.zeros(len(players))
+        residual = margin - at_home * total_margin / total if len(players) else ratings
+        scale = 1 / (chances + penalty)
+        direction, size = scale * residual, residual @ (scale * residual)
+        while np.linalg.norm(residual) > TOLERANCE * penalty:
+            change = product(direction)
+            step = size / (direction @ change)
+            ratings, residual = ratings + step * direction, residual - step * change
+            size, before = residual @ (scale * residual), size
+            direction = scale * residual + size / before * direction
+    finally:
+        pairs.unpersist()
+    return spark.createDataFrame(pa.table({"player_id": pa.array(players).cast(pa.string()), "chances": chances, "impact": 100 * ratings}))
 
 
 def impact_ratings(lineup_changes: DataFrame, events: DataFrame, penalty: float = 1000.0) -> DataFrame:
@@ -77,8 +104,4 @@ def impact_ratings(lineup_changes: DataFrame, events: DataFrame, penalty: float
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
-    def solve(pairs: pd.DataFrame) -> pd.DataFrame:
-        return solve_impact(pairs, penalty)
-
-    return (shared_chances(chances(lineup_changes, events)).groupBy()
-            .applyInPandas(solve, "player_id string, chances long, impact double"))
+    return solve_impact(shared_chances(chances(lineup_changes, events)), penalty)

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
 from courtlake import jobs, schemas
@@ -73,6 +74,18 @@ def test_impact_without_chances(spark):
         impact.impact_ratings(changes, events, penalty=0)
 
 
+def test_impact_of_many_players(spark):
+    """Pairs are never laid out as a table of all players by all players, which would take 29 GB here."""
+    games = 6_000
+    players = lambda side: F.transform(F.sequence(F.lit(0), F.lit(4)), lambda place: F.col("id") * 10 + 5 * side + place)
+    met = spark.range(games).select(players(0).alias("home"), players(1).alias("visiting"), (F.col("id") % 3).cast("int").alias("margin"))
+    rated = {int(row.player_id): row.impact for row in impact.solve_impact(impact.shared_chances(met), 40.0).collect()}
+    assert len(rated) == 10 * games
+    for player, value in rated.items():
+        sign = 1 if player % 10 < 5 else -1
+        assert abs(value - sign * 100 * (player // 10 % 3 - 1) / (10 + 40)) < 1e-6
+
+
 def test_shooting_change_matches_result_sql(spark, sf_dir):
     assert_matches_sql(jobs.player_shooting_change(spark, sf_dir), sf_dir, seasons.PLAYER_SHOOTING_CHANGE_SQL)
 
