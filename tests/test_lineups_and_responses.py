@@ -135,6 +135,20 @@ def test_an_append_reads_only_the_blocks_it_touches(spark, tmp_path):
     assert wh.count("star", "game_players") == 11
 
 
+def test_a_write_of_many_games_makes_few_files(spark, tmp_path):
+    wh, ddl = Warehouse(spark, str(tmp_path)), "game_id string, player_id string"
+    many = spark.range(0, 20_000, 50).select(F.format_string("00224%05d", "id").alias("game_id"), F.lit("1").alias("player_id"))
+    wh.append_new(many, "star", "game_players")
+    assert len(spark.read.parquet(wh.path("star", "game_players")).inputFiles()) <= 25
+    late = spark.createDataFrame([("0022400450", "1"), ("0022400451", "1"), ("0022419950", "1")], ddl)
+    wh.append_new(late, "star", "game_players")  # two of them are held in large blocks
+    assert wh.count("star", "game_players") == 401
+    wh.append_new(many.union(late), "star", "game_players")  # one is held in a small block
+    assert wh.count("star", "game_players") == 401
+    wh.replace(spark.createDataFrame([("0022400450", "2")], ddl), late, "star", "game_players")
+    assert wh.count("star", "game_players") == 399
+
+
 def test_replaced_games_hold_only_their_new_rows(spark, tmp_path):
     wh, ddl = Warehouse(spark, str(tmp_path)), "game_id string, player_id string"
     wh.append_new(spark.createDataFrame([("0022400001", "1"), ("0022400001", "2"), ("0022400002", "1")], ddl), "star", "game_players")
