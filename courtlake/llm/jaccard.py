@@ -8,9 +8,9 @@ pigeonhole principle any a / 3 + 1 of them contain one that does.  Each document
 within a band of sizes; pairs that meet are verified on their whole shingle sets.  In bands of large sets, the
 sketch covers the shingles in a fixed fraction of the hash space, with wider bounds.
 
-Documents with equal sets count as one.  Links are sought first between each document and those that it
-shares most parts with.  Then only documents that are still in different groups are compared, so a group of
-thousands of near copies never becomes all its pairs.
+Documents with equal sets count as one.  Links are sought first between each document and the central ones of its
+parts: those with the fewest shingles of their own, which are nearest to all others.  Then only documents that are
+still in different groups are compared, so a group of thousands of near copies never becomes all its pairs.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ SAMPLE_LEAST = 256
 PARITY_BITS = 1024
 #: Turns in which each document is first compared with its likeliest partners, and how many these are.
 TURNS, LEADERS = 2, 2
+#: Documents of a part that share one central document, on average.
+CIRCLE = 64
 #: Bits of the map that tells which texts can be needed again (8 MB, whatever the number of texts).
 MAP_BITS = 1 << 26
 
@@ -193,15 +195,17 @@ def shared_parts(parts: DataFrame) -> DataFrame:
     """The parts by which documents are looked up: the rarest ones, where others have them too.
 
     ``differing`` is how many shingles two documents differ in at least, as a multiple of the share allowed, if this is the first
-    part in which they agree: all rarer ones then differ.
+    part in which they agree: all rarer ones then differ.  ``alone`` is the share of a document's parts that no other has.
     """
     by_key = Window.partitionBy("key")
     counted = (parts.select("*", F.lag("row").over(by_key.orderBy("row")).alias("previous"), F.count(F.lit(1)).over(by_key).alias("n"))
                .where("n > 1 and not row <=> previous"))
     by_row = Window.partitionBy("row", "band")
-    rarer = F.col("n_parts") - F.count(F.lit(1)).over(by_row) + F.row_number().over(by_row.orderBy("n", "key")) - 1
+    alone = F.col("n_parts") - F.count(F.lit(1)).over(by_row)
+    rarer = alone + F.row_number().over(by_row.orderBy("n", "key")) - 1
     sampled = F.col("covered") < F.col("size")
     return written(counted.select("key", "row", "size", "covered", (rarer * F.when(sampled, 4.5).otherwise(7.0)).alias("differing"),
+                                  (alone / F.col("n_parts")).alias("alone"),
                                   (F.pow(F.lit(4 / 3), BAND_STEPS * (F.col("band") + 1) + 1) < SMALL_SET).alias("spread"),
                                   F.when(sampled, 2.7).otherwise(7 / 3 + 1e-9).alias("reach"))
                    .where("differing <= reach * covered").drop("reach"), "shared-parts")
@@ -248,25 +252,27 @@ def may_link(other: str) -> Column:
 
 
 def likely_pairs(parts: DataFrame, turn: int) -> DataFrame:
-    """For each row, the LEADERS others of another group that it meets most often, of those next to it in a part.
+    """For each row, the LEADERS central ones of another group that it meets most often.
 
-    Each turn puts the rows of a part in another order.
+    Each turn deals the rows of a part into other circles, so that no central row meets all rows of a crowded part.
     """
     names = ["row", "size", "covered", "differing", "spread", "label"]
-    order = Window.partitionBy("key").orderBy(F.xxhash64("row", F.lit(turn)), "row")
-    met = (parts.withColumn("last", F.lag(F.struct(*names)).over(order))
-           .select(*names, *[F.col(f"last.{name}").alias(f"{name}_last") for name in names]).where(may_link("_last"))
-           .groupBy("row", "row_last").agg(F.count(F.lit(1)).alias("n")))
-    best = Window.partitionBy("row").orderBy(F.desc("n"), "row_last")
+    circles = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("key")) / CIRCLE)
+    order = Window.partitionBy("key", "circle").orderBy("alone", "row")
+    met = (parts.withColumn("circle", F.pmod(F.xxhash64("row", F.lit(turn)), circles))
+           .withColumn("central", F.first(F.struct(*names)).over(order))
+           .select(*names, *[F.col(f"central.{name}").alias(f"{name}_central") for name in names]).where(may_link("_central"))
+           .groupBy("row", "row_central").agg(F.count(F.lit(1)).alias("n")))
+    best = Window.partitionBy("row").orderBy(F.desc("n"), "row_central")
     return (met.withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS)
-            .select(F.least("row", "row_last").alias("a"), F.greatest("row", "row_last").alias("b")).distinct())
+            .select(F.least("row", "row_central").alias("a"), F.greatest("row", "row_central").alias("b")).distinct())
 
 
 def still_apart(parts: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``parts`` in which rows of different ``groups`` meet, with the group as ``label``."""
     by_key = Window.partitionBy("key")
     return written(parts.drop("label").join(groups, F.col("row") == F.col("node"), "left")
-                   .select("key", "row", "size", "covered", "differing", "spread", F.coalesce("component", "row").alias("label"))
+                   .select("key", "row", "size", "covered", "differing", "spread", "alone", F.coalesce("component", "row").alias("label"))
                    .withColumn("mixed", F.min("label").over(by_key) != F.max("label").over(by_key))
                    .where("mixed").drop("mixed"), "mixed-parts")
 

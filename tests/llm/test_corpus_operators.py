@@ -86,6 +86,29 @@ def test_short_texts_link_to_longer_near_copies(spark):
     assert {tuple(row) for row in got} == {(n, 42 if n % 2 else 32, n - n % 2) for n in range(400)}
 
 
+def test_loose_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up copies of one text with 0 to 11 words replaced: only those with few replacements are similar."""
+    chance = random.Random(7)
+    base = [f"w{chance.randrange(10**9)}" for _ in range(180)]
+    rows = []
+    for n in range(600):
+        words = list(base)
+        for at in chance.sample(range(180), n % 12):
+            words[at] = f"v{chance.randrange(10**9)}"
+        rows.append((n, " ".join(words)))
+    compared, near_pairs = [], jaccard.near_pairs
+
+    def counted(parts, sets):
+        pairs = near_pairs(parts, sets)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "near_pairs", counted)
+    got = jaccard.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.component_id for row in got if row.doc_id % 12 <= 4} == {0}
+    assert compared[0] <= len(rows)
+
+
 def scanned_for_repeats(rows) -> Counter:
     seen, expected = {}, Counter()
     for row in rows:
