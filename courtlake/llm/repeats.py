@@ -95,6 +95,17 @@ def text_anchors(docs: DataFrame) -> DataFrame:
     return written(found.withColumn("row", F.monotonically_increasing_id()), "text-anchors")
 
 
+def without_copies(anchors: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rows of ``anchors`` that are in ``firsts`` (row).
+
+    Most are, and their runs are long: only rows that may be copies go through a join, once, and all others stay where they are read.
+    """
+    copies = written(anchors.select("row").join(firsts.select("row"), "row", "left_anti"), "text-copies")
+    may_be_copy = may_be_in(copies.select(F.col("row").alias("doc_id")))(F.col("row"))
+    return anchors.where(~may_be_copy).unionByName(
+        written(anchors.where(may_be_copy).join(copies, "row", "left_anti").select(anchors.columns), "first-anchors"))
+
+
 def with_first(rows: DataFrame, *same: str) -> DataFrame:
     """``rows`` (doc_id, start) with ``first``: whether none that is equal in the columns ``same`` comes earlier.
 
@@ -206,7 +217,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("words_digest", "first.doc_id", "first.row"), "first-texts")
     summaries = (anchors.select("doc_id", "n_words", "words_digest").join(firsts.withColumnRenamed("doc_id", "first_id"), "words_digest")
                  .withColumn("copy", ~F.col("doc_id").eqNullSafe(F.col("first_id"))))
-    windows = repeated_windows(docs, anchors.join(firsts.select("row"), "row", "left_semi"))
+    windows = repeated_windows(docs, without_copies(anchors, firsts))
     spans = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
     copies = (summaries.where(f"copy and n_words >= {WINDOW_WORDS}").groupBy("doc_id")
               .agg(F.collect_set("words_digest").alias("copies")).withColumnRenamed("doc_id", "copy_id"))

@@ -145,6 +145,23 @@ def test_no_index_outgrows_its_task_where_texts_share_a_passage(spark, monkeypat
     assert Counter((row.doc_id, row.n_words, row.n_removed, row.kept) for row in got) == scanned_for_repeats(docs.collect())
 
 
+def test_runs_of_first_texts_are_not_shuffled_to_leave_out_copies(spark, docs, monkeypatch):
+    plans, shared_runs = [], repeats.shared_runs
+
+    def seen(anchors):
+        plans.append(anchors._jdf.queryExecution().toString())
+        return shared_runs(anchors)
+
+    monkeypatch.setattr(repeats, "shared_runs", seen)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        repeats.remove_repeats(docs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plans and "Exchange" not in plans[0]
+
+
 def test_word_index_finds_all_but_the_first_window():
     codes = np.array([1, 2, 3, 1, 2, 0, 1, 2, 3, 0, 3, 1, 2, 0])
     assert sorted(fmindex.earlier_matches(codes, 2)) == [3, 6, 7, 10, 11]
