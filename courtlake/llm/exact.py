@@ -8,6 +8,7 @@ is settled by an ordinary shuffle on the digest.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ def frequent_winners(digests: DataFrame) -> DataFrame:
     spark = digests.sparkSession
     named = digests.select(
         F.expr(f"approx_top_k(text_sha256, {FREQUENT_DIGESTS}, {TRACKED_DIGESTS})").alias("top")).first()
-    frequent = [(item["item"],) for item in (named["top"] or []) if item["count"] > 1]
-    names = spark.createDataFrame(frequent, "text_sha256 string")
+    frequent = [item["item"] for item in (named["top"] or []) if item["count"] > 1]
+    names = spark.createDataFrame(pa.table({"text_sha256": pa.array(frequent, pa.string())}))
     return (digests.join(F.broadcast(names), "text_sha256")
             .groupBy("text_sha256")
             .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))

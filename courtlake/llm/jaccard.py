@@ -127,7 +127,10 @@ def may_be_in(ids: DataFrame) -> Callable[[Column], Column]:
 
 
 def shingles_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """row, size, sorted shingle hashes and parity sketch of the ``chosen`` documents."""
+    """row, size, sorted shingle hashes and parity sketch of the ``chosen`` documents.
+
+    The merge join puts the test of ids and the hashing into stages of their own, so a task never holds two Python workers.
+    """
     schema = pa.schema([("row", pa.int64()), ("size", pa.int32()), ("shingles", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +145,7 @@ def shingles_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     needed = may_be_in(chosen)
     texts = docs.where(needed(F.col("doc_id"))).select(F.col("doc_id").cast("long").alias("text_id"), text_or_empty().alias("text"))
-    matched = chosen.select("row", "doc_id", "set_digest").join(texts, F.col("doc_id").eqNullSafe(F.col("text_id"))).select("row", "set_digest", "text")
+    matched = chosen.select("row", "doc_id", "set_digest").join(texts.hint("merge"), F.col("doc_id").eqNullSafe(F.col("text_id"))).select("row", "set_digest", "text")
     return written(matched.mapInArrow(collect, "row long, size int, shingles array<long>, parity array<long>"), "shingle-sets")
 
 

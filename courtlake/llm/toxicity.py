@@ -8,10 +8,11 @@ of labelled texts in one task.  Scoring reads every text whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ MODEL_GRAMS = 1_500
 THRESHOLD = 0.7
 #: Characters handled at once, so that a very long text needs no more memory than this many.
 BLOCK_CHARS = 1_000_000
+#: Buckets weighed at once when the model's n-grams are picked.
+BLOCK_BUCKETS = 1 << 18
 
 MODEL_SCHEMA = "bucket int, weight double"
 
@@ -52,9 +55,36 @@ def text_features(text: str, chosen: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.int32)
 
 
-def fit_weights(texts: list[str], toxic: np.ndarray) -> pd.DataFrame:
+def log_ratio(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much more often each n-gram occurs in toxic texts than in others, and how much that tells.
+
+    ``counts`` has the texts with each n-gram, others first, and ``totals`` all texts.
+    """
+    with_gram = (counts.astype(float) + 0.5) / (totals[:, None] + 1.0)
+    ratio = np.log(with_gram[1] / with_gram[0])
+    return ratio, np.abs(with_gram[1] - with_gram[0]) * np.abs(ratio)
+
+
+def telling_grams(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The sorted buckets of the MODEL_GRAMS n-grams that tell most, of those in three texts or more.
+
+    Each block of buckets first gives its own best ones, so the ratios of all buckets are never held at once.
+    """
+    best, gains = np.empty(0, np.int64), np.empty(0)
+    for start in range(0, counts.shape[1], BLOCK_BUCKETS):
+        block = counts[:, start:start + BLOCK_BUCKETS]
+        here = np.flatnonzero(block.sum(axis=0) >= 3)
+        best = np.append(best, here + start)
+        gains = np.append(gains, log_ratio(block[:, here], totals)[1])
+        kept = np.sort(np.argsort(-gains, kind="stable")[:MODEL_GRAMS])
+        best, gains = best[kept], gains[kept]
+    return best[gains > 0]
+
+
+def fit_weights(texts: Sequence[str | pa.StringScalar], toxic: np.ndarray) -> pd.DataFrame:
     """Weight per n-gram bucket, and the intercept under bucket -1.
 
+    Texts may be Arrow values, which become Python strings one at a time.
     With labels of one class only, no n-gram tells the classes apart: the intercept alone gives
     that class's smoothed share.
     """
@@ -64,24 +94,22 @@ def fit_weights(texts: list[str], toxic: np.ndarray) -> pd.DataFrame:
     if not positives or not negatives:
         return pd.DataFrame({"bucket": [-1], "weight": [prior]}).astype({"bucket": "int32"})
     every = np.ones(1 << BUCKET_BITS, bool)
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    counts = np.zeros((2, 1 << BUCKET_BITS), np.min_scalar_type(len(texts)))
     for text, label in zip(texts, toxic):
-        counts[int(label)][text_features(text, every)] += 1
-    with_gram = (counts + 0.5) / (np.array([[negatives], [positives]]) + 1.0)
-    ratio = np.log(with_gram[1] / with_gram[0])
-    gain = np.abs(with_gram[1] - with_gram[0]) * np.abs(ratio)
-    gain[counts.sum(axis=0) < 3] = 0
-    picked = np.sort(np.argsort(-gain, kind="stable")[:MODEL_GRAMS])
-    picked = picked[gain[picked] > 0]
+        counts[int(label)][text_features(str(text), every)] += 1
+    totals = np.array([negatives, positives])
+    picked = telling_grams(counts, totals)
+    ratio = log_ratio(counts[:, picked], totals)[0]
+    del counts
     chosen = np.zeros(1 << BUCKET_BITS, bool)
     chosen[picked] = True
     scaled = np.zeros((len(texts), len(picked)), np.float32)
     for row, text in enumerate(texts):
-        at = np.searchsorted(picked, text_features(text, chosen))
-        scaled[row, at] = ratio[picked[at]]
+        at = np.searchsorted(picked, text_features(str(text), chosen))
+        scaled[row, at] = ratio[at]
     weights, intercept = logistic(scaled, toxic.astype(np.float32), prior)
     return pd.DataFrame({"bucket": np.append(picked, -1).astype(np.int32),
-                         "weight": np.append(weights * ratio[picked], intercept)})
+                         "weight": np.append(weights * ratio, intercept)})
 
 
 def logistic(features: np.ndarray, labels: np.ndarray, start: float, penalty: float = 1e-4,
@@ -115,14 +143,14 @@ def fit(labelled: DataFrame) -> pd.DataFrame:
               .select(F.xxhash64("doc_id").alias("place"), text_or_empty().alias("text"), "toxic")
               .orderBy("place", "toxic", "text").limit(TRAINING_TEXTS))
 
-    def train(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def train(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic = [], []
         for part in parts:
-            texts += part["text"].tolist()
-            toxic += part["toxic"].tolist()
-        yield fit_weights(texts, np.array(toxic, dtype=int) > 0)
+            texts += part["text"]
+            toxic += part["toxic"].to_pylist()
+        yield pa.RecordBatch.from_pandas(fit_weights(texts, np.array(toxic, dtype=int) > 0), preserve_index=False)
 
-    model = sample.coalesce(1).mapInPandas(train, MODEL_SCHEMA).toPandas()
+    model = sample.coalesce(1).mapInArrow(train, MODEL_SCHEMA).toPandas()
     return model.sort_values("bucket", ignore_index=True)
 
 
@@ -131,14 +159,14 @@ def with_score(docs: DataFrame, model: pd.DataFrame) -> DataFrame:
     buckets = model["bucket"].to_numpy()
     weights = model["weight"].to_numpy()
 
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chosen = np.zeros(1 << BUCKET_BITS, bool)
         chosen[buckets[1:]] = True
         for part in parts:
-            sums = [weights[0] + weights[np.searchsorted(buckets, text_features(text or "", chosen))].sum()
+            sums = [weights[0] + weights[np.searchsorted(buckets, text_features(text.as_py() or "", chosen))].sum()
                     for text in part]
-            yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, float), -500, 500))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float), -500, 500))))
 
     return docs.withColumn("score", score(F.col("text")))
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -262,6 +263,32 @@ def test_toxicity_learns_and_handles_one_class(spark):
     assert len(toxicity.fit_weights(["a"], np.array([False]))) == 1
 
 
+def test_toxicity_fits_in_little_memory():
+    """Made-up texts; the n-grams that tell most are the same as by weighing all buckets at once."""
+    texts = [f"text {n} of {n * n} {'awfulword' if n % 4 == 0 else 'fine day'}" for n in range(80)]
+    tracemalloc.start()
+    try:
+        model = toxicity.fit_weights(texts, np.arange(80) % 4 == 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 64e6
+    counts = np.zeros((2, 1 << toxicity.BUCKET_BITS), int)
+    for n, text in enumerate(texts):
+        counts[int(n % 4 == 0)][np.unique(np.concatenate(list(toxicity.gram_buckets(text))))] += 1
+    gain = toxicity.log_ratio(counts, np.array([60, 20]))[1] * (counts.sum(axis=0) >= 3)
+    best = np.argsort(-gain, kind="stable")[:toxicity.MODEL_GRAMS]
+    assert model["bucket"].tolist() == [*np.sort(best[gain[best] > 0]), -1]
+
+
+def test_near_copies_hash_texts_in_a_stage_of_their_own(docs, monkeypatch):
+    """However few texts are chosen, no task tests ids and hashes texts at once, each in a Python worker."""
+    monkeypatch.setattr(jaccard, "written", lambda df, name: df)
+    chosen = docs.select("doc_id", F.lit(1).alias("row"), F.lit(b"").alias("set_digest")).limit(3)
+    plan = jaccard.shingles_of(docs, chosen)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_held_out_toxicity_accuracy(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
